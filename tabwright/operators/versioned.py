@@ -1,0 +1,80 @@
+"""Keyed upserts into a Parquet table kept as numbered versions.
+
+Plain Parquet cannot be rewritten in place, so each merge writes a complete new version
+``<path>/version=<n>`` and readers take the highest committed one.  A merge keeps the rows
+whose key is absent from the updates and replaces the others; ``keep`` can instead choose,
+per key, between the stored row and the update (for example the newer of the two).  A
+version that is already committed is never rewritten, so replaying the same merge (a
+restarted stream re-running a batch) changes nothing.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabwright.session import path_exists
+
+_VERSION = re.compile(r"/version=(\d+)/")
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Committed version numbers under ``path`` (those with a ``_SUCCESS`` marker)."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("version="):
+            m = _VERSION.search(f"/{name}/")
+            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(m.group(1)))
+    return sorted(out)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest committed version, or None when nothing is committed yet."""
+    versions = committed_versions(spark, path)
+    if not versions:
+        return None
+    return spark.read.parquet(f"{path}/version={versions[-1]}")
+
+
+def upsert_by_key(
+    spark: SparkSession,
+    path: str,
+    updates: DataFrame,
+    key: str,
+    version: int | None = None,
+    keep: Callable[[DataFrame, str], DataFrame] | None = None,
+) -> DataFrame:
+    """Merge ``updates`` into the table at ``path`` by ``key`` and return the new version.
+
+    ``version`` numbers the merge (a stream passes its batch id); by default it follows the
+    latest committed one.  ``keep(candidates, key)`` reduces the stored and updated rows of
+    each key to one; without it the update wins.
+    """
+    versions = committed_versions(spark, path)
+    if version is None:
+        version = (versions[-1] + 1) if versions else 0
+    target = f"{path}/version={version}"
+    if version in versions:
+        return spark.read.parquet(target)
+    earlier = [v for v in versions if v < version]
+    if earlier:
+        current = spark.read.parquet(f"{path}/version={earlier[-1]}")
+        if keep is None:
+            untouched = current.join(updates.select(key), on=key, how="left_anti")
+            merged = untouched.unionByName(updates)
+        else:
+            merged = keep(current.unionByName(updates), key)
+    else:
+        merged = updates if keep is None else keep(updates, key)
+    merged.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
