@@ -17,7 +17,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     (one task reads one file), which suits manifests of a few thousand lines; a carriage
     return before a line feed belongs to the line end.  ``file_name`` is the base name.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"), "value"
     )
     # A final line feed ends the last line rather than starting an empty one.
