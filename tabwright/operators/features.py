@@ -9,7 +9,10 @@ Fitting takes two passes over the training rows, however many slots there are:
 
 1. one grouped count of ``(column, value)`` pairs gives every categorical column's
    categories (partial aggregation keeps the shuffle to a few rows per task);
-2. one global aggregate gives every slot's mean and every pairwise sample covariance.
+2. one global aggregate of plain sums (row count, slot sums, pairwise products) gives
+   every slot's mean and every pairwise sample covariance.  This is the Gram-matrix form
+   of the covariance; it loses precision only when a slot's mean dwarfs its deviation by
+   many orders of magnitude, which model inputs of this kind never approach.
 
 The covariance of the standardised slots is the covariance divided by the product of
 deviations, so standardising and principal components share that second pass.  Only the
@@ -68,7 +71,11 @@ class FeatureModel:
         return expr.cast("double")
 
     def _checked(self, value: Column) -> Column:
-        """Fail the job on a category absent from the training rows (``unseen='error'``)."""
+        """Fail the job on a category absent from the training rows (``unseen='error'``).
+
+        The check wraps one slot rather than the whole array, so the array stays a plain
+        constructor and later ``scaled[i]`` / ``pcs[k]`` lookups fold into the slots.
+        """
         if self.unseen != "error":
             return value
         out = None
@@ -76,10 +83,11 @@ class FeatureModel:
             c = F.col(column).cast("string")
             bad = c.isNotNull() & ~c.isin(cats)
             message = F.concat(F.lit(f"category unseen in training rows, column {column}: '"), c, F.lit("'"))
-            out = (F.when(bad, F.raise_error(message)) if out is None else out.when(bad, F.raise_error(message)))
+            failure = F.raise_error(message).cast("double")
+            out = F.when(bad, failure) if out is None else out.when(bad, failure)
         return value if out is None else out.otherwise(value)
 
-    def features_expr(self) -> Column:
+    def slot_exprs(self) -> list[Column]:
         slots: list[Column] = []
         for kind, column in self.layout:
             if kind == "num":
@@ -88,7 +96,12 @@ class FeatureModel:
                 cats = self.categories[column]
                 c = F.col(column).cast("string")
                 slots += [F.when(c == F.lit(v), 1.0).otherwise(0.0) for v in cats[:-1]]
-        return self._checked(F.array(*slots).cast("array<double>"))
+        if slots:
+            slots[0] = self._checked(slots[0])
+        return slots
+
+    def features_expr(self) -> Column:
+        return F.array(*self.slot_exprs()).cast("array<double>")
 
     @property
     def width(self) -> int:
@@ -213,16 +226,20 @@ def fit_feature_model(
     d = model.width
     f = model.features_expr()
     slots = df.select(f.alias("f")).select(*[F.get("f", i).alias(f"x{i}") for i in range(d)])
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(f"x{i}").alias(f"m{i}") for i in range(d)]
-    aggs += [F.covar_samp(f"x{i}", f"x{j}").alias(f"c{i}_{j}") for i in range(d) for j in range(i, d)]
+    # Plain sums (one buffer field each) keep the aggregate inside generated code however
+    # many slots there are; the covariance follows from the Gram matrix on the driver.
+    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(f"x{i}").alias(f"s{i}") for i in range(d)]
+    aggs += [F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"g{i}_{j}") for i in range(d) for j in range(i, d)]
     row = slots.agg(*aggs).first()
-    if row["n"] < 2:
+    n = row["n"]
+    if n < 2:
         raise ValueError("at least two training rows are needed to fit the feature stages")
-    mean = np.array([row[f"m{i}"] for i in range(d)], dtype=float)
-    cov = np.zeros((d, d))
+    mean = np.array([row[f"s{i}"] for i in range(d)], dtype=float) / n
+    gram = np.zeros((d, d))
     for i in range(d):
         for j in range(i, d):
-            cov[i, j] = cov[j, i] = row[f"c{i}_{j}"]
+            gram[i, j] = gram[j, i] = row[f"g{i}_{j}"]
+    cov = (gram - n * np.outer(mean, mean)) / (n - 1)
     std = np.sqrt(np.clip(np.diag(cov), 0.0, None))
     inv = np.where(std > 0, 1.0 / np.where(std > 0, std, 1.0), 0.0)
     scaled_cov = cov * np.outer(inv, inv)

@@ -160,13 +160,15 @@ def cross_validate(
     candidates: Sequence[tuple[float, float]],
     folds: Sequence[int] | None = None,
     parallelism: int = 8,
-) -> TuningResult:
+    also=None,
+) -> tuple[TuningResult, object]:
     """k-fold accuracy of each ``(reg_param, elastic_net)`` candidate.
 
     Each fold's model is fitted on the other folds' rows; fold accuracy is the share of
     the fold's rows whose prediction equals the label, and a candidate's score is the
     unweighted mean over folds.  ``df`` should be persisted or freshly written, since every
-    fit passes over it several times.
+    fit passes over it several times.  ``also`` is an extra fit run in the same pool (for
+    example a refit whose candidate is known in advance); its result is returned second.
     """
     if folds is None:
         folds = sorted(r[0] for r in df.select(fold).distinct().collect())
@@ -176,11 +178,14 @@ def cross_validate(
     def fit(f, p):
         return fit_logistic(df.where(F.col(fold) != f), features, label, reg_param=p[0], elastic_net=p[1])
 
-    fitted = dict(zip(jobs, fit_many(jobs, fit, parallelism)))
+    runs = [(fit, j) for j in jobs] + ([(lambda: also(), ())] if also is not None else [])
+    done = fit_many(runs, lambda fn, args: fn(*args), parallelism)
+    fitted = dict(zip(jobs, done[: len(jobs)]))
+    extra = done[len(jobs)] if also is not None else None
     acc = fold_accuracies(df, fitted, features, label, fold)
     per_candidate = [[acc[(f, effective_penalty(r, e))] for f in folds] for r, e in candidates]
     means = [sum(a) / len(a) for a in per_candidate]
-    return TuningResult(list(candidates), means, per_candidate)
+    return TuningResult(list(candidates), means, per_candidate), extra
 
 
 def accuracy_of(df: DataFrame, model: LinearModel, features: str, label: str) -> float:

@@ -138,13 +138,17 @@ def approx_quantiles(
 
 
 def approx_distinct(df: DataFrame, columns: Mapping[str, Column], rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null values per named expression (HyperLogLog++ sketches)."""
-    aggs = [F.approx_count_distinct(expr, rsd).alias(_alias(i, "d")) for i, expr in enumerate(columns.values())]
-    rows = [
-        F.struct(F.lit(name).alias("column_name"), F.col(_alias(i, "d")).cast("double").alias("distinct"))
-        for i, name in enumerate(columns)
-    ]
-    return _long(df.agg(*aggs), rows)
+    """Estimated distinct non-null values per named expression (HyperLogLog++ sketches).
+
+    The values are stacked as ``(column_name, value)`` and one sketch is kept per name, so
+    each task holds one sketch per column and ships one partial row per column.
+    """
+    stacked = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(n).alias("column_name"), e.cast("string").alias("value")) for n, e in columns.items()])
+        ).alias("p")
+    ).select("p.column_name", "p.value")
+    return stacked.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).cast("double").alias("distinct"))
 
 
 def column_mean(df: DataFrame, column: str, name: str = "mean") -> DataFrame:

@@ -4,9 +4,9 @@ Training set T: training rows with no missing model column (label and seven inpu
 repeats kept.  Hold-out set H: hold-out rows left-joined to their label records (one row
 per record), kept when no model column is missing.  Every fitted stage learns from T only.
 
-The model input of T (features, scaled features and components) is written once to the
-shared folder and persisted while the model is tuned, so the many passes of the fits read
-that table rather than re-running the scan, the filters and the feature expressions.
+The model input of T (features, scaled features and components) is persisted while the
+model is tuned, so the many passes of the fits read it rather than re-running the scan,
+the filters and the feature expressions.
 """
 
 from __future__ import annotations
@@ -84,7 +84,7 @@ def fit_features(t: DataFrame, unseen: str = "error") -> FeatureModel:
 @dataclass
 class ChosenModel:
     features: FeatureModel
-    train: DataFrame  # T with features, scaled, pcs (written, persisted)
+    train: DataFrame  # T with features, scaled, pcs (persisted)
     tuning: TuningResult
     chosen: int
     model: LinearModel
@@ -94,22 +94,36 @@ class ChosenModel:
 
 
 def model_input_train(spark: SparkSession, t: DataFrame, fm: FeatureModel) -> DataFrame:
-    table = written(spark, fm.transform(t, keep=[KEY, "Survived", "Pclass", "fold"]), "model_input")
-    return table.persist(StorageLevel.MEMORY_AND_DISK)
+    """T's model input, persisted for the fits.  Its lineage is one narrow scan, filter and
+    projection, so a partition lost with an executor is recomputed cheaply."""
+    return fm.transform(t, keep=[KEY, "Survived", "Pclass", "fold"]).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def tune(
     spark: SparkSession, folder: str, grid=MIXING_GRID, parallelism: int = PARALLELISM
 ) -> ChosenModel:
     """Fit the feature stages on T, score the grid by 5-fold accuracy, refit the first
-    best candidate on all of T."""
+    best candidate on all of T.
+
+    When every candidate has the same effective penalty the winner is known before the
+    folds are scored, so the refit runs alongside the fold fits.
+    """
     t = training_rows(spark, folder)
     fm = fit_features(t)
     train = model_input_train(spark, t, fm)
-    result = cross_validate(train, "pcs", "Survived", "fold", grid, FOLDS, parallelism)
+    penalties = {effective_penalty(r, e) for r, e in grid}
+    refit = None
+    if len(penalties) == 1:
+
+        def refit():
+            return fit_logistic(train, "pcs", "Survived", reg_param=grid[0][0], elastic_net=grid[0][1])
+
+    result, early = cross_validate(
+        train, "pcs", "Survived", "fold", grid, FOLDS, parallelism, also=refit
+    )
     best = result.best_index()
     reg, mix = grid[best]
-    model = fit_logistic(train, "pcs", "Survived", reg_param=reg, elastic_net=mix)
+    model = early if early is not None else fit_logistic(train, "pcs", "Survived", reg_param=reg, elastic_net=mix)
     return ChosenModel(fm, train, result, best, model)
 
 
@@ -206,7 +220,7 @@ def param_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     t = training_rows(spark, folder)
     fm = fit_features(t)
     train = model_input_train(spark, t, fm)
-    result = cross_validate(train, "pcs", "Survived", "fold", MIXING_GRID, FOLDS, PARALLELISM)
+    result, _ = cross_validate(train, "pcs", "Survived", "fold", MIXING_GRID, FOLDS, PARALLELISM)
     train.unpersist()
     return tuning_table(spark, result)
 
@@ -242,7 +256,7 @@ def tune_regularization(spark: SparkSession, folder: str) -> DataFrame:
     t = training_rows(spark, folder)
     fm = fit_features(t)
     train = model_input_train(spark, t, fm)
-    result = cross_validate(train, "pcs", "Survived", "fold", PENALTY_GRID, FOLDS, PARALLELISM)
+    result, _ = cross_validate(train, "pcs", "Survived", "fold", PENALTY_GRID, FOLDS, PARALLELISM)
     train.unpersist()
     best = result.best_index()  # the grid is ordered by strength, then mixing
     rows = [
