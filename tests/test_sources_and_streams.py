@@ -111,4 +111,5 @@ def test_lines_stream_equals_batch_after_restarts(spark, scratch):
     got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/t").collect())
     assert got == want
     rejected = spark.read.parquet(f"{scratch}/q").count()
-    assert rejected == 6  # header, blank, spaces, negative id, leading space ... and nothing twice
+    # header, blank line, line of spaces, negative id, leading space: each quarantined once
+    assert rejected == 5
