@@ -114,14 +114,12 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
 def conflicting_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys that occur with two or more distinct versions of their row.
 
-    The rows are hash-partitioned by ``key`` once; both the per-version and the per-key
-    aggregate then run on that partitioning, so the plan has a single shuffle.
+    Two partial-then-final aggregates: copies of a row collapse on the executors before
+    the first shuffle (keyed by the whole row), and each task sends one partial row per key
+    to the second.  A key holding a large share of the rows therefore never gathers its
+    rows in one task.
     """
-    versions = (
-        df.repartition(key)
-        .groupBy(*df.columns)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
+    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         versions.groupBy(key)
         .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("versions"))

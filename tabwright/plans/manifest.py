@@ -383,3 +383,53 @@ def prepare_table(spark: SparkSession, folder: str) -> DataFrame:
     ).withColumn("Survived", F.col("Survived").cast("int"))
     write_parquet(cleaned, f"{out}/cleaned")
     return spark.read.parquet(f"{out}/cleaned")
+
+
+# --- domain profiles ----------------------------------------------------------------------------
+
+# The title: the text after the name's first comma up to and including the first period.
+TITLE_PATTERN = r"^[^,]*,\s*([^.]*\.)"
+
+SURVIVAL_BY_TITLE_SQL = f"""
+SELECT NULLIF(regexp_extract(Name, '{TITLE_PATTERN}', 1), '') AS title, COUNT(*) AS "rows",
+       COUNT(*) FILTER (WHERE Survived = 1) AS survivors,
+       COUNT(*) FILTER (WHERE Survived = 1) / COUNT(*) AS rate
+FROM passengers GROUP BY 1
+"""
+
+
+def survival_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Survival rate per title taken from the name (``Mr.``, ``Mrs.``, ``Miss.``, ...);
+    names without a recognisable title form the null group."""
+    df = passengers(spark, folder).withColumn(
+        "title", F.nullif(F.regexp_extract("Name", TITLE_PATTERN, 1), F.lit(""))
+    )
+    return profiling.rate_by_group(df, ["title"], "Survived")
+
+
+TICKET_GROUPS_SQL = """
+SELECT Ticket, COUNT(*) AS "rows", COUNT(DISTINCT PassengerId) AS passengers,
+       COUNT(*) FILTER (WHERE Survived = 1) AS survivors,
+       MIN(Fare) AS min_fare, MAX(Fare) AS max_fare, AVG(Fare) AS mean_fare
+FROM passengers GROUP BY Ticket HAVING COUNT(DISTINCT PassengerId) >= 2
+"""
+
+
+def ticket_group_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets shared by two or more passengers: rows, distinct passengers, survivors and
+    fare range.  The distinct count is planned as a two-level aggregate keyed first by
+    (ticket, passenger), so one ticket shared by a large share of the rows is spread over
+    many tasks before its final row is formed."""
+    return (
+        passengers(spark, folder)
+        .groupBy("Ticket")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct(KEY).alias("passengers"),
+            F.count_if(F.col("Survived") == 1).alias("survivors"),
+            F.min("Fare").alias("min_fare"),
+            F.max("Fare").alias("max_fare"),
+            F.avg("Fare").alias("mean_fare"),
+        )
+        .where(F.col("passengers") >= 2)
+    )

@@ -84,7 +84,7 @@ def fit_features(t: DataFrame, unseen: str = "error") -> FeatureModel:
 @dataclass
 class ChosenModel:
     features: FeatureModel
-    train: DataFrame  # T with features, scaled, pcs (persisted)
+    train: DataFrame  # T's key, label, class, fold and components (persisted)
     tuning: TuningResult
     chosen: int
     model: LinearModel
@@ -94,9 +94,11 @@ class ChosenModel:
 
 
 def model_input_train(spark: SparkSession, t: DataFrame, fm: FeatureModel) -> DataFrame:
-    """T's model input, persisted for the fits.  Its lineage is one narrow scan, filter and
-    projection, so a partition lost with an executor is recomputed cheaply."""
-    return fm.transform(t, keep=[KEY, "Survived", "Pclass", "fold"]).persist(StorageLevel.MEMORY_AND_DISK)
+    """T's components with key, label, class and fold, persisted for the fits (only the
+    three components are kept, not the wider feature arrays).  Its lineage is one narrow
+    scan, filter and projection, so a partition lost with an executor is recomputed cheaply."""
+    keep = [KEY, "Survived", "Pclass", "fold"]
+    return fm.transform(t, keep=keep).select(*keep, "pcs").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def tune(

@@ -28,6 +28,8 @@ CASES = {
     "extract_label": (manifest.extract_label, manifest.EXTRACT_LABEL_SQL),
     "assign_folds": (manifest.assign_folds, manifest.ASSIGN_FOLDS_SQL),
     "prepare_table": (manifest.prepare_table, manifest.PREPARE_TABLE_SQL),
+    "survival_by_title": (manifest.survival_by_title, manifest.SURVIVAL_BY_TITLE_SQL),
+    "ticket_group_profile": (manifest.ticket_group_profile, manifest.TICKET_GROUPS_SQL),
     "latest_labels": (labels.latest_labels, labels.LATEST_LABELS_SQL),
     "label_coverage": (labels.label_coverage, labels.LABEL_COVERAGE_SQL),
     "attach_labels": (labels.attach_labels, labels.ATTACH_LABELS_SQL),
