@@ -20,62 +20,103 @@ def _long(row_df: DataFrame, rows: list[Column]) -> DataFrame:
     return row_df.select(F.inline(F.array(*rows)))
 
 
-def _alias(i: int, stat: str) -> str:
-    return f"_c{i}_{stat}"
+def _alias(i: int, stat: str, prefix: str = "") -> str:
+    return f"_{prefix}c{i}_{stat}"
 
 
-def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """count, mean, sample stddev, min and max of numeric columns (nulls ignored)."""
-    aggs = []
+Parts = tuple[list[Column], list[Column]]
+
+
+def _namer(i: int, prefix: str):
+    def name(stat: str) -> str:
+        return _alias(i, stat, prefix)
+
+    return name
+
+
+def numeric_summary_parts(columns: Sequence[str], prefix: str = "") -> Parts:
+    """Aggregates and output rows of describe_numeric, for sharing one pass."""
+    aggs, rows = [], []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(_alias(i, "n")),
-            F.avg(x).alias(_alias(i, "mean")),
-            F.stddev_samp(x).alias(_alias(i, "sd")),
-            F.min(x).alias(_alias(i, "min")),
-            F.max(x).alias(_alias(i, "max")),
-        ]
-    rows = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(_alias(i, "n")).alias("count"),
-            F.col(_alias(i, "mean")).alias("mean"),
-            F.col(_alias(i, "sd")).alias("stddev"),
-            F.col(_alias(i, "min")).alias("min"),
-            F.col(_alias(i, "max")).alias("max"),
-        )
-        for i, c in enumerate(columns)
-    ]
-    return _long(df.agg(*aggs), rows)
+        a = _namer(i, prefix)
+        aggs += [F.count(x).alias(a("n")), F.avg(x).alias(a("mean")), F.stddev_samp(x).alias(a("sd")),
+                 F.min(x).alias(a("min")), F.max(x).alias(a("max"))]
+        rows.append(_summary_row(c, a))
+    return aggs, rows
 
 
-def describe_string(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """count and binary-order min/max of text columns, plus the mean and sample stddev of
-    the values that read as a decimal number once spaces are trimmed."""
-    aggs = []
+def text_summary_parts(columns: Sequence[str], prefix: str = "") -> Parts:
+    """Aggregates and output rows of describe_string, for sharing one pass."""
+    aggs, rows = [], []
     for i, c in enumerate(columns):
         s = F.col(c).cast("string")
         t = F.trim(s)
         num = F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
-        aggs += [
-            F.count(s).alias(_alias(i, "n")),
-            F.avg(num).alias(_alias(i, "mean")),
-            F.stddev_samp(num).alias(_alias(i, "sd")),
-            F.min(s).alias(_alias(i, "min")),
-            F.max(s).alias(_alias(i, "max")),
-        ]
+        a = _namer(i, prefix)
+        aggs += [F.count(s).alias(a("n")), F.avg(num).alias(a("mean")), F.stddev_samp(num).alias(a("sd")),
+                 F.min(s).alias(a("min")), F.max(s).alias(a("max"))]
+        rows.append(_summary_row(c, a))
+    return aggs, rows
+
+
+def _summary_row(column: str, a) -> Column:
+    return F.struct(
+        F.lit(column).alias("column_name"),
+        F.col(a("n")).alias("count"),
+        F.col(a("mean")).alias("mean"),
+        F.col(a("sd")).alias("stddev"),
+        F.col(a("min")).alias("min"),
+        F.col(a("max")).alias("max"),
+    )
+
+
+def schema_parts(df: DataFrame, prefix: str = "") -> Parts:
+    """Aggregates and output rows of schema_profile, for sharing one pass."""
+    fields = df.schema.fields
+    aggs = [F.count_if(F.col(f.name).isNull()).alias(_alias(i, "nulls", prefix)) for i, f in enumerate(fields)]
     rows = [
         F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(_alias(i, "n")).alias("count"),
-            F.col(_alias(i, "mean")).alias("mean"),
-            F.col(_alias(i, "sd")).alias("stddev"),
-            F.col(_alias(i, "min")).alias("min"),
-            F.col(_alias(i, "max")).alias("max"),
+            F.lit(i + 1).alias("position"),
+            F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.lit(f.nullable).alias("nullable"),
+            F.col(_alias(i, "nulls", prefix)).alias("null_count"),
         )
-        for i, c in enumerate(columns)
+        for i, f in enumerate(fields)
+    ]
+    return aggs, rows
+
+
+def code_count_parts(expr: Column, codes: Sequence[int], name: str, prefix: str = "") -> Parts:
+    """Rows per code of a recoded column whose codes are a fixed, known set."""
+    aggs = [F.count_if(expr == F.lit(code)).alias(_alias(i, "k", prefix)) for i, code in enumerate(codes)]
+    rows = [
+        F.struct(F.lit(code).cast("int").alias(name), F.col(_alias(i, "k", prefix)).alias("count"))
+        for i, code in enumerate(codes)
     ]
+    return aggs, rows
+
+
+def shared_profiles(df: DataFrame, parts: Mapping[str, Parts]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Several global profiles from one pass: all aggregates are computed together into one
+    cached row, and each profile is read out of it.  Returns the profiles and the cached
+    row (unpersist it when the profiles have been used)."""
+    aggs = [a for part_aggs, _ in parts.values() for a in part_aggs]
+    row = df.agg(*aggs).cache()
+    return {name: row.select(F.inline(F.array(*rows))) for name, (_, rows) in parts.items()}, row
+
+
+def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """count, mean, sample stddev, min and max of numeric columns (nulls ignored)."""
+    aggs, rows = numeric_summary_parts(columns)
+    return _long(df.agg(*aggs), rows)
+
+
+def describe_string(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """count and binary-order min/max of text columns, plus the mean and sample stddev of
+    the values that read as a decimal number once spaces are trimmed."""
+    aggs, rows = text_summary_parts(columns)
     return _long(df.agg(*aggs), rows)
 
 
@@ -176,18 +217,7 @@ def class_balance(df: DataFrame, label: str) -> DataFrame:
 
 def schema_profile(df: DataFrame) -> DataFrame:
     """Each column's position, name, SQL type, declared nullability and null count."""
-    fields = df.schema.fields
-    aggs = [F.count_if(F.col(f.name).isNull()).alias(_alias(i, "nulls")) for i, f in enumerate(fields)]
-    rows = [
-        F.struct(
-            F.lit(i + 1).alias("position"),
-            F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.lit(f.nullable).alias("nullable"),
-            F.col(_alias(i, "nulls")).alias("null_count"),
-        )
-        for i, f in enumerate(fields)
-    ]
+    aggs, rows = schema_parts(df)
     return _long(df.agg(*aggs), rows)
 
 

@@ -356,15 +356,27 @@ def clean_manifest(df: DataFrame) -> DataFrame:
     return prepare.fill_missing(coded, {"Age": AGE_FILL})
 
 
-def prepare_reports(train: DataFrame) -> dict[str, DataFrame]:
-    """The profile of the training rows that precedes cleaning."""
-    return {
-        "schema": profiling.schema_profile(train),
-        "preview": profiling.preview_rows(train, [KEY], 5),
-        "describe_sex": profiling.describe_string(train, ["Sex"]),
-        "describe_age": profiling.describe_numeric(train, ["Age"]),
-        "embarked_counts": profiling.value_counts(train, recode("Embarked", EMBARKED_CODES), "Embarked"),
-    }
+def prepare_reports(train: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The profile of the training rows that precedes cleaning.
+
+    Schema with null counts, the summaries of Sex and Age and the rows per recoded port
+    (a fixed set of three codes) share one aggregate pass; the five-row preview is a
+    per-partition top-5.  Returns the reports and the cached aggregate row to release.
+    """
+    shared, row = profiling.shared_profiles(
+        train,
+        {
+            "schema": profiling.schema_parts(train, "s"),
+            "describe_sex": profiling.text_summary_parts(["Sex"], "x"),
+            "describe_age": profiling.numeric_summary_parts(["Age"], "a"),
+            "embarked_counts": profiling.code_count_parts(
+                recode("Embarked", EMBARKED_CODES), sorted(EMBARKED_CODES.values()), "Embarked", "e"
+            ),
+        },
+    )
+    shared["embarked_counts"] = shared["embarked_counts"].where(F.col("count") > 0)
+    shared["preview"] = profiling.preview_rows(train, [KEY], 5)
+    return shared, row
 
 
 def prepare_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,8 +388,10 @@ def prepare_table(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_path(spark, "prepare_table")
     train = passengers(spark, folder)
     holdout = holdout_passengers(spark, folder)
-    for name, report in prepare_reports(train).items():
+    reports, shared_row = prepare_reports(train)
+    for name, report in reports.items():
         write_parquet(report.coalesce(1), f"{out}/reports/{name}")
+    shared_row.unpersist()
     cleaned = prepare.label_splits(
         {"train": clean_manifest(train), "holdout": clean_manifest(holdout)}, PREPARED_COLUMNS
     ).withColumn("Survived", F.col("Survived").cast("int"))

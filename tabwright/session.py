@@ -2,8 +2,8 @@
 
 Written tables (outputs, stand-in files, streaming checkpoints) go under the shared folder
 the cluster names in ``spark.checkpoint.dir``, so every executor can reach them and a lost
-executor never loses a committed table.  The setting is read from the session; the library
-never invents a machine-local folder.
+executor never loses a committed table.  The setting is read from the session; only a
+local-mode session without it gets a temporary folder of its own.
 """
 
 from __future__ import annotations
