@@ -4,32 +4,76 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# Files up to this size are read whole (one task per file) so their text is kept byte for
+# byte; larger files are split across tasks by the line reader.
+WHOLE_FILE_BYTES = 64 << 20
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read every text file under ``path`` as ``(file_name, line_no, value)`` rows.
 
-    Each file is read whole and cut at line feeds, so line numbers are exact per file and
-    the text is kept byte for byte: Hadoop's line reader would silently drop a leading
-    byte-order mark, which is part of a header line's text.  Files are the unit of work
-    (one task reads one file), which suits manifests of a few thousand lines; a carriage
-    return before a line feed belongs to the line end.  ``file_name`` is the base name.
-    """
-    files = spark.read.text(path, wholetext=True).select(
+def _whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each file read whole and cut at line feeds: exact line numbers, and a leading
+    byte-order mark kept as part of the first line."""
+    files = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"), "value"
     )
     # A final line feed ends the last line rather than starting an empty one.
     body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
         F.col("value")
     )
-    lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(
-        F.split(body, "\r?\n", -1)
+    lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\r?\n", -1))
+    return files.select("file_name", F.posexplode(lines).alias("pos", "value")).select(
+        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "value"
+    )
+
+
+def _split_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Large files read by the splittable line reader, numbered exactly.
+
+    Each split's lines are consecutive in its task, so a line's number is the count of
+    lines in the file's earlier splits plus its position inside its split.  The per-split
+    counts form a table of one row per split, summed per file with a window.  (The line
+    reader drops a byte-order mark at the start of a file.)
+    """
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        "value",
+    )
+    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy("_path", "_block")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+        .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    )
+    return lines.join(blocks, ["_path", "_block"]).select(
+        "file_name", (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no"), "value"
     )
-    return files.select(
-        "file_name", F.posexplode(lines).alias("pos", "value")
-    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "value")
+
+
+def read_lines(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """Read every text file under ``path`` as ``(file_name, line_no, value)`` rows.
+
+    ``file_name`` is the base name and ``line_no`` counts from 1 in each file.  A carriage
+    return before a line feed belongs to the line end.  Files up to ``whole_file_bytes``
+    are read whole, which keeps a leading byte-order mark (Hadoop's line reader drops it);
+    larger files are split across tasks so that no single file lands in one task.  File
+    sizes come from the listing only, without reading content.
+    """
+    listing = spark.read.format("binaryFile").load(path).select("path", "length").collect()
+    small = [r.path for r in listing if r.length <= whole_file_bytes]
+    large = [r.path for r in listing if r.length > whole_file_bytes]
+    parts = []
+    if small:
+        parts.append(_whole_files(spark, small))
+    if large:
+        parts.append(_split_files(spark, large))
+    if not parts:
+        return spark.createDataFrame([], "file_name string, line_no int, value string")
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def _csv_field(c: Column) -> Column:

@@ -113,3 +113,23 @@ def test_lines_stream_equals_batch_after_restarts(spark, scratch):
     rejected = spark.read.parquet(f"{scratch}/q").count()
     # header, blank line, line of spaces, negative id, leading space: each quarantined once
     assert rejected == 5
+
+
+def test_large_files_are_split_and_numbered_exactly(spark, scratch):
+    os.makedirs(f"{scratch}/big")
+    text = "\n".join(f"{i},line number {i}" for i in range(1, 401)) + "\n"
+    with open(f"{scratch}/big/m.csv", "w") as f:
+        f.write(text)
+    with open(f"{scratch}/big/n.csv", "w") as f:
+        f.write("h\n1,x\n")
+    whole = sorted(tuple(r) for r in read_lines(spark, f"{scratch}/big").collect())
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        split = read_lines(spark, f"{scratch}/big", whole_file_bytes=100)
+        assert split.rdd.getNumPartitions() > 10
+        got = sorted(tuple(r) for r in split.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == whole
+    assert ("m.csv", 400, "400,line number 400") in got and len(got) == 402
