@@ -5,19 +5,17 @@ indicators without the last category, assembly into one ``array<double>``, stand
 each slot by its training mean and sample deviation, and projection on the top principal
 components of the standardised slots.
 
-Fitting takes two passes over the training rows, however many slots there are:
-
-1. one grouped count of ``(column, value)`` pairs gives every categorical column's
-   categories (partial aggregation keeps the shuffle to a few rows per task);
-2. one global aggregate of plain sums (row count, slot sums, pairwise products) gives
-   every slot's mean and every pairwise sample covariance.  This is the Gram-matrix form
-   of the covariance; it loses precision only when a slot's mean dwarfs its deviation by
-   many orders of magnitude, which model inputs of this kind never approach.
-
-The covariance of the standardised slots is the covariance divided by the product of
-deviations, so standardising and principal components share that second pass.  Only the
-fitted state (a few hundred numbers) reaches the driver, where the small symmetric
-eigenproblem is solved.  Applying the stages is a projection with no shuffle and no Python.
+Fitting takes one pass over the training rows: a grouped aggregate keyed by the
+categorical values holds, per combination, the row count and the sums and cross-product
+sums of the numeric inputs (partial aggregation keeps the shuffle to one row per
+combination per task).  Indicator slots are constant within a combination, so every
+category count, slot mean and pairwise covariance follows from those few rows.  The
+covariance of the standardised slots is the covariance divided by the product of
+deviations, so standardising and principal components share the pass.  This is the
+Gram-matrix form of the covariance; it loses precision only when a slot's mean dwarfs its
+deviation by many orders of magnitude.  Only the fitted state (a few hundred numbers)
+reaches the driver, where the small symmetric eigenproblem is solved.  Applying the stages
+is a projection with no shuffle and no Python.
 
 Components are oriented so that each one's entry of largest absolute value is positive,
 which makes the projection repeatable across runs and engines.
@@ -36,6 +34,9 @@ from pyspark.sql import functions as F
 # The fit refuses categorical columns with more distinct values than this, so the
 # category lists collected to the driver have a proven size bound.
 MAX_CATEGORIES = 10_000
+# The one-pass fit groups rows by their combination of categorical values and collects
+# one row of sums per combination; beyond this many combinations it takes two passes.
+MAX_GROUPS = 100_000
 
 
 @dataclass
@@ -207,38 +208,139 @@ def _orient(vectors: np.ndarray) -> np.ndarray:
     return out
 
 
+def _categories_from_counts(
+    totals: dict[str, dict[str, int]], max_categories: int
+) -> tuple[dict[str, list[str]], dict[str, list[int]]]:
+    cats: dict[str, list[str]] = {}
+    counts: dict[str, list[int]] = {}
+    for c, per_value in totals.items():
+        if not per_value:
+            raise ValueError(f"column {c} has no values in the training rows")
+        if len(per_value) > max_categories:
+            raise ValueError(f"more than {max_categories} categories in column {c}")
+        ordered = sorted(per_value, key=lambda v: (-per_value[v], _binary_key(v)))
+        cats[c] = ordered
+        counts[c] = [per_value[v] for v in ordered]
+    return cats, counts
+
+
+def _moments_by_group(
+    df: DataFrame, layout: Sequence[tuple[str, str]], max_categories: int, max_groups: int
+) -> tuple[dict, dict, int, np.ndarray, np.ndarray] | None:
+    """One grouped pass: per combination of categorical values, the row count and the sums
+    and cross-product sums of the numeric inputs.  Returns the categories and the slot sums
+    and Gram matrix, or None when there are more than ``max_groups`` combinations."""
+    cat_cols = [c for kind, c in layout if kind == "cat"]
+    num_cols = [c for kind, c in layout if kind == "num"]
+    pairs = [(a, b) for i, a in enumerate(num_cols) for b in num_cols[i:]]
+    exprs = ["count(1) AS `_n`"]
+    exprs += [f"sum(`_x{i}`) AS `_s{i}`" for i in range(len(num_cols))]
+    exprs += [
+        f"sum(`_x{num_cols.index(a)}` * `_x{num_cols.index(b)}`) AS `_p{num_cols.index(a)}_{num_cols.index(b)}`"
+        for a, b in pairs
+    ]
+    inputs = df.select(
+        *[F.col(c).cast("string").alias(f"_c{i}") for i, c in enumerate(cat_cols)],
+        *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(num_cols)],
+    ).where(" AND ".join([f"`_x{i}` IS NOT NULL" for i in range(len(num_cols))] or ["TRUE"]))
+    keys = [f"_c{i}" for i in range(len(cat_cols))]
+    grouped = inputs.groupBy(*keys).agg(*[F.expr(e) for e in exprs]) if keys else inputs.selectExpr(*exprs)
+    rows = grouped.limit(max_groups + 1).collect()
+    if len(rows) > max_groups:
+        return None
+    totals: dict[str, dict[str, int]] = {c: {} for c in cat_cols}
+    for r in rows:
+        for i, c in enumerate(cat_cols):
+            v = r[f"_c{i}"]
+            if v is not None:
+                totals[c][v] = totals[c].get(v, 0) + int(r["_n"])
+    cats, counts = _categories_from_counts(totals, max_categories)
+    model = FeatureModel(layout=list(layout), categories=cats, counts=counts)
+    d = model.width
+    # Slot descriptors: ("num", index into num_cols) or ("cat", index into cat_cols, value).
+    slots = []
+    for kind, c in layout:
+        if kind == "num":
+            slots.append(("num", num_cols.index(c)))
+        else:
+            slots += [("cat", cat_cols.index(c), v) for v in cats[c][:-1]]
+    total_n = 0
+    sums = np.zeros(d)
+    gram = np.zeros((d, d))
+    for r in rows:
+        n = int(r["_n"])
+        if n == 0:
+            continue
+        total_n += n
+        ind = np.array([1.0 if s[0] == "cat" and r[f"_c{s[1]}"] == s[2] else 0.0 for s in slots])
+        num_sum = {k: (r[f"_s{k}"] or 0.0) for k in range(len(num_cols))}
+        sums += np.array([num_sum[s[1]] if s[0] == "num" else n * ind[j] for j, s in enumerate(slots)])
+        for a in range(d):
+            for b in range(a, d):
+                sa, sb = slots[a], slots[b]
+                if sa[0] == "num" and sb[0] == "num":
+                    i, j = sorted((sa[1], sb[1]))
+                    v = r[f"_p{i}_{j}"] or 0.0
+                elif sa[0] == "num":
+                    v = num_sum[sa[1]] * ind[b]
+                elif sb[0] == "num":
+                    v = num_sum[sb[1]] * ind[a]
+                else:
+                    v = n * ind[a] * ind[b]
+                gram[a, b] += v
+                if a != b:
+                    gram[b, a] += v
+    return cats, counts, total_n, sums, gram
+
+
+def _moments_wide(df: DataFrame, model: FeatureModel) -> tuple[int, np.ndarray, np.ndarray]:
+    """Slot sums and Gram matrix from one global aggregate over the feature array."""
+    d = model.width
+    exprs = ["count(1) AS n"] + [f"sum(f[{i}]) AS s{i}" for i in range(d)]
+    exprs += [f"sum(f[{i}] * f[{j}]) AS g{i}_{j}" for i in range(d) for j in range(i, d)]
+    row = df.select(model.features_expr().alias("f")).selectExpr(*exprs).first()
+    sums = np.array([row[f"s{i}"] or 0.0 for i in range(d)], dtype=float)
+    gram = np.zeros((d, d))
+    for i in range(d):
+        for j in range(i, d):
+            gram[i, j] = gram[j, i] = row[f"g{i}_{j}"] or 0.0
+    return int(row["n"]), sums, gram
+
+
 def fit_feature_model(
     df: DataFrame,
     layout: Sequence[tuple[str, str]],
     k: int = 3,
     unseen: str = "error",
     max_categories: int = MAX_CATEGORIES,
+    max_groups: int = MAX_GROUPS,
 ) -> FeatureModel:
     """Fit indexes, indicators, standardisation and ``k`` principal components on ``df``.
 
-    ``unseen`` is what applying the model does with a category absent from ``df``:
-    ``"error"`` fails the job naming the column and value, ``"zeros"`` gives all-zero
-    indicators.
+    Rows with a missing numeric input are left out of the fit.  ``unseen`` is what applying
+    the model does with a category absent from ``df``: ``"error"`` fails the job naming the
+    column and value, ``"zeros"`` gives all-zero indicators.
+
+    Every moment the stages need comes from one grouped aggregate keyed by the categorical
+    values (see ``_moments_by_group``): an indicator slot is constant within a group, so
+    its sums and products follow from the group's row count and numeric sums.  When the
+    categorical columns have more than ``max_groups`` combinations, the categories are
+    counted first and the moments come from one wide aggregate over the feature array.
     """
-    cat_cols = [c for kind, c in layout if kind == "cat"]
-    cats, counts = fit_categories(df, cat_cols, max_categories) if cat_cols else ({}, {})
-    model = FeatureModel(layout=list(layout), categories=cats, counts=counts, unseen="zeros")
-    d = model.width
-    f = model.features_expr()
-    slots = df.select(f.alias("f")).select(*[F.get("f", i).alias(f"x{i}") for i in range(d)])
-    # Plain sums (one buffer field each) keep the aggregate inside generated code however
-    # many slots there are; the covariance follows from the Gram matrix on the driver.
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(f"x{i}").alias(f"s{i}") for i in range(d)]
-    aggs += [F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"g{i}_{j}") for i in range(d) for j in range(i, d)]
-    row = slots.agg(*aggs).first()
-    n = row["n"]
+    grouped = _moments_by_group(df, layout, max_categories, max_groups)
+    if grouped is not None:
+        cats, counts, n, sums, gram = grouped
+        model = FeatureModel(layout=list(layout), categories=cats, counts=counts, unseen="zeros")
+    else:
+        cat_cols = [c for kind, c in layout if kind == "cat"]
+        num_cols = [c for kind, c in layout if kind == "num"]
+        complete = df.where(" AND ".join([f"`{c}` IS NOT NULL" for c in num_cols] or ["TRUE"]))
+        cats, counts = fit_categories(complete, cat_cols, max_categories) if cat_cols else ({}, {})
+        model = FeatureModel(layout=list(layout), categories=cats, counts=counts, unseen="zeros")
+        n, sums, gram = _moments_wide(complete, model)
     if n < 2:
         raise ValueError("at least two training rows are needed to fit the feature stages")
-    mean = np.array([row[f"s{i}"] for i in range(d)], dtype=float) / n
-    gram = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            gram[i, j] = gram[j, i] = row[f"g{i}_{j}"]
+    mean = sums / n
     cov = (gram - n * np.outer(mean, mean)) / (n - 1)
     std = np.sqrt(np.clip(np.diag(cov), 0.0, None))
     inv = np.where(std > 0, 1.0 / np.where(std > 0, std, 1.0), 0.0)
