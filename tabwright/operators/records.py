@@ -32,10 +32,8 @@ def data_lines(df: DataFrame, value: str = "value") -> DataFrame:
 def tokenize(df: DataFrame, width: int, value: str = "value", sep: str = ",") -> DataFrame:
     """Add ``n_fields`` (the raw token count) and ``fields``: the tokens split at every
     separator (quotes ignored), padded with nulls to ``width``, empty tokens as null."""
-    raw = split_fields(value, sep)
-    return df.withColumn("n_fields", F.size(raw)).withColumn(
-        "fields", mark_missing(pad_fields(raw, width))
-    )
+    raw = parse_once(df, split_fields(value, sep), "_tokens").withColumn("n_fields", F.size("_tokens"))
+    return parse_once(raw, mark_missing(pad_fields("_tokens", width)), "fields").drop("_tokens")
 
 
 def complete_records(df: DataFrame, width: int, fields: str = "fields", n_fields: str = "n_fields",
@@ -68,6 +66,16 @@ def csv_fields(value: str | Column, names: Sequence[str], sep: str = ",") -> Col
     )
 
 
+def parse_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Add ``parsed`` as column ``name``, evaluated exactly once per row.
+
+    The value is produced by a generator (a one-element ``explode``), which the optimizer
+    never inlines: filters and expressions on its fields read the column instead of
+    repeating the parse for every field they touch.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def rejection_reason(
     value: str | Column,
     parsed: str | Column,

@@ -265,8 +265,8 @@ def typed_records(df: DataFrame) -> DataFrame:
     before the numeric columns are read, and a numeric column holding other text fails the
     job naming the column.
     """
-    parsed = records.data_lines(df).select(
-        "line_id", records.csv_fields("value", PASSENGER_COLUMNS).alias("r")
+    parsed = records.parse_once(
+        records.data_lines(df).select("line_id", "value"), records.csv_fields("value", PASSENGER_COLUMNS), "r"
     )
     name_parts = F.split(F.col("r.Name"), ",", 2)
     named = parsed.select(
@@ -291,11 +291,11 @@ def lines_to_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_rejection(df: DataFrame) -> DataFrame:
     """Lines with ``reason``: why each is not a well-formed record (null when it is)."""
-    parsed = records.csv_fields("value", PASSENGER_COLUMNS)
-    return df.withColumn(
+    parsed = records.parse_once(df, records.csv_fields("value", PASSENGER_COLUMNS), "_r")
+    return parsed.withColumn(
         "reason",
-        records.rejection_reason("value", parsed, len(PASSENGER_COLUMNS), WHOLE_COLUMNS, NUMBER_COLUMNS),
-    )
+        records.rejection_reason("value", "_r", len(PASSENGER_COLUMNS), WHOLE_COLUMNS, NUMBER_COLUMNS),
+    ).drop("_r")
 
 
 def quarantine(df: DataFrame) -> DataFrame:

@@ -99,3 +99,24 @@ def test_latest_label_wins_whatever_the_arrival_order(spark):
     assert got == {1: (0, 2), 2: (1, 2), 3: (1, 2)}
     shuffled = {r.PassengerId: (r.Survived, r.records) for r in current_labels(df.repartition(3).orderBy(F.rand(7))).collect()}
     assert shuffled == got
+
+
+def test_upsert_rerun_leaves_table_unchanged(spark):
+    import tempfile
+
+    from tabwright.operators.versioned import read_current, upsert_by_key
+
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/current"
+    t = dt.datetime(2026, 2, 1)
+    first = spark.createDataFrame([(1, 0, t), (2, 1, t)], "PassengerId bigint, Survived int, recorded_at timestamp")
+    upsert_by_key(spark, target, first, "PassengerId")
+    before = sorted(read_current(spark, target).collect())
+    upsert_by_key(spark, target, first, "PassengerId")
+    assert sorted(read_current(spark, target).collect()) == before
+    update = spark.createDataFrame([(2, 0, t), (3, 1, t)], "PassengerId bigint, Survived int, recorded_at timestamp")
+    upsert_by_key(spark, target, update, "PassengerId")
+    got = {r.PassengerId: r.Survived for r in read_current(spark, target).collect()}
+    assert got == {1: 0, 2: 0, 3: 1}
+    # Replaying an already committed version changes nothing.
+    upsert_by_key(spark, target, first, "PassengerId", version=2)
+    assert {r.PassengerId: r.Survived for r in read_current(spark, target).collect()} == got
