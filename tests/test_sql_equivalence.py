@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tabwright.plans import keyed, labels, lines, manifest
-from tests.oracle import assert_same, duck
+from tests.sql_compare import assert_same, duck
 
 CASES = {
     "dedupe_passengers": (manifest.dedupe_passengers, manifest.DISTINCT_PASSENGERS_SQL),
