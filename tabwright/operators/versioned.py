@@ -11,10 +11,9 @@ restarted stream re-running a batch) changes nothing.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabwright.session import path_exists
 
@@ -50,11 +49,12 @@ def upsert_by_key(
     spark: SparkSession,
     path: str,
     updates: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     version: int | None = None,
     keep: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> DataFrame:
-    """Merge ``updates`` into the table at ``path`` by ``key`` and return the new version.
+    """Merge ``updates`` into the table at ``path`` by ``key`` (one column or several) and
+    return the new version.
 
     ``version`` numbers the merge (a stream passes its batch id); by default it follows the
     latest committed one.  ``keep(candidates, key)`` reduces the stored and updated rows of
@@ -70,7 +70,8 @@ def upsert_by_key(
     if earlier:
         current = spark.read.parquet(f"{path}/version={earlier[-1]}")
         if keep is None:
-            untouched = current.join(updates.select(key), on=key, how="left_anti")
+            keys = [key] if isinstance(key, str) else list(key)
+            untouched = current.join(updates.select(*keys), on=keys, how="left_anti")
             merged = untouched.unionByName(updates)
         else:
             merged = keep(current.unionByName(updates), key)

@@ -42,6 +42,7 @@ from tabwright.plans.common import (
     written,
 )
 from tabwright.plans.labels import accuracy, current_labels
+from tabwright.plans.manifest import TITLE_PATTERN
 from tabwright.session import fresh_path
 
 # Slot order of the feature array: Pclass, Sex indicators, Age, SibSp, Parch, Fare,
@@ -268,30 +269,61 @@ def tune_regularization(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "reg_param double, elastic_net double, mean_accuracy double, chosen boolean")
 
 
-def leak_free_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """5-fold accuracy of the whole chain: indexes, scaling, components and the model are
-    all refitted on each fold's training part; unseen fold categories get zero indicators."""
-    t = training_rows(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    penalties = sorted({effective_penalty(r, e) for r, e in MIXING_GRID})
+def leak_free_scores(
+    t: DataFrame, layout, candidates, parallelism: int = PARALLELISM
+) -> dict[tuple[int, tuple[float, float]], float]:
+    """Fold accuracy per ``(fold, effective penalty)`` with the whole chain refitted inside
+    each fold: indexes, scaling and components are fitted on the other folds only, and a
+    category unseen there gets zero indicators.  ``t`` should be persisted."""
+    penalties = sorted({effective_penalty(r, e) for r, e in candidates})
 
     def run_fold(f):
-        fm = fit_features(t.where(F.col("fold") != f), unseen="zeros")
+        fm = fit_feature_model(t.where(F.col("fold") != f), layout, k=COMPONENTS, unseen="zeros")
         feats = fm.transform(t, keep=["Survived", "fold"])
         models = {(f, p): fit_logistic(feats.where(F.col("fold") != f), "pcs", "Survived", p[0], p[1]) for p in penalties}
         return fold_accuracies(feats.where(F.col("fold") == f), models, "pcs", "Survived", "fold")
 
     acc: dict = {}
-    for part in fit_many([(f,) for f in FOLDS], run_fold, PARALLELISM):
+    for part in fit_many([(f,) for f in FOLDS], run_fold, parallelism):
         acc.update(part)
+    return acc
+
+
+def _mean_over_folds(acc, reg: float, mix: float) -> float:
+    scores = [acc[(f, effective_penalty(reg, mix))] for f in FOLDS]
+    return float(sum(scores) / len(scores))
+
+
+def leak_free_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """5-fold accuracy of the whole chain: indexes, scaling, components and the model are
+    all refitted on each fold's training part; unseen fold categories get zero indicators."""
+    t = training_rows(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    acc = leak_free_scores(t, LAYOUT, MIXING_GRID)
     t.unpersist()
-    rows = []
-    for r, e in MIXING_GRID:
-        p = effective_penalty(r, e)
-        scores = [acc[(f, p)] for f in FOLDS]
-        rows.append((float(e), float(r), float(sum(scores) / len(scores))))
+    rows = [(float(e), float(r), _mean_over_folds(acc, r, e)) for r, e in MIXING_GRID]
     return spark.createDataFrame(rows, "elastic_net double, reg_param double, mean_accuracy double")
 
 
+# Slot layout with the name title as a third categorical input.
+TITLE_LAYOUT = LAYOUT + [("cat", "title")]
+
+
+def title_feature_gain(spark: SparkSession, folder: str) -> DataFrame:
+    """What the title in the name adds to the model: leak-free 5-fold accuracy of the
+    unpenalised model with the usual inputs, and with the title as an extra category."""
+    base = prepare.drop_missing_rows(passengers(spark, folder), [KEY] + MODEL_COLUMNS, project=False)
+    t = base.select(
+        KEY, *MODEL_COLUMNS, F.nullif(F.regexp_extract("Name", TITLE_PATTERN, 1), F.lit("")).alias("title")
+    ).withColumn("fold", fold_of()).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = []
+    for name, layout in (("model inputs", LAYOUT), ("model inputs and title", TITLE_LAYOUT)):
+        acc = leak_free_scores(t, layout, [(0.0, 0.0)])
+        slots = fit_feature_model(t, layout, k=COMPONENTS).width
+        rows.append((name, slots, _mean_over_folds(acc, 0.0, 0.0)))
+    t.unpersist()
+    return spark.createDataFrame(rows, "feature_set string, slots int, mean_accuracy double")
+
+
 # --- hold-out scoring -------------------------------------------------------------------------
 
 
