@@ -4,9 +4,9 @@ Training set T: training rows with no missing model column (label and seven inpu
 repeats kept.  Hold-out set H: hold-out rows left-joined to their label records (one row
 per record), kept when no model column is missing.  Every fitted stage learns from T only.
 
-The model input of T (features, scaled features and components) is persisted while the
-model is tuned, so the many passes of the fits read it rather than re-running the scan,
-the filters and the feature expressions.
+T's three components (with key, label, class and fold) are persisted while the model is
+tuned, so the many passes of the fits read them rather than re-running the scan, the
+filters and the feature expressions.
 """
 
 from __future__ import annotations
