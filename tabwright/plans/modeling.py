@@ -228,7 +228,7 @@ def param_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     return tuning_table(spark, result)
 
 
-def cross_validate_job(spark: SparkSession, folder: str) -> DataFrame:
+def choose_by_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The best grid candidate, its cross-validated accuracy and its accuracy over T
     after refitting on all of T."""
     run = tune(spark, folder)
