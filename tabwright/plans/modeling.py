@@ -58,6 +58,8 @@ MIXING_GRID = [(0.0, i / 10) for i in range(11)]
 # Penalty strengths crossed with mixing values.
 PENALTY_GRID = [(r, e) for r in (0.0, 0.001, 0.01, 0.1, 1.0) for e in (0.0, 0.5, 1.0)]
 PARALLELISM = 8
+# Functions below that build the model's input row sets rather than run a job.
+INPUT_SETS = ("training_rows", "holdout_rows", "scoring_rows")
 
 
 def training_rows(spark: SparkSession, folder: str) -> DataFrame:
