@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 WHOLE_FILE_BYTES = 64 << 20
 
 
-def _whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each file read whole and cut at line feeds: exact line numbers, and a leading
-    byte-order mark kept as part of the first line."""
-    files = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), "value"
+def _whole_files(spark: SparkSession, path: str, max_bytes: int) -> DataFrame:
+    """Files of at most ``max_bytes``, each read whole and cut at line feeds: exact line
+    numbers, and a leading byte-order mark kept as part of the first line."""
+    files = (
+        spark.read.text(path, wholetext=True)
+        .where(F.col("_metadata.file_size") <= max_bytes)
+        .select(F.col("_metadata.file_name").alias("file_name"), "value")
     )
     # A final line feed ends the last line rather than starting an empty one.
     body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
@@ -28,15 +30,15 @@ def _whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
-def _split_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Large files read by the splittable line reader, numbered exactly.
+def _split_files(spark: SparkSession, path: str, min_bytes: int) -> DataFrame:
+    """Files larger than ``min_bytes`` read by the splittable line reader, numbered exactly.
 
     Each split's lines are consecutive in its task, so a line's number is the count of
     lines in the file's earlier splits plus its position inside its split.  The per-split
     counts form a table of one row per split, summed per file with a window.  (The line
     reader drops a byte-order mark at the start of a file.)
     """
-    lines = spark.read.text(paths).select(
+    lines = spark.read.text(path).where(F.col("_metadata.file_size") > min_bytes).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -60,20 +62,11 @@ def read_lines(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FIL
     ``file_name`` is the base name and ``line_no`` counts from 1 in each file.  A carriage
     return before a line feed belongs to the line end.  Files up to ``whole_file_bytes``
     are read whole, which keeps a leading byte-order mark (Hadoop's line reader drops it);
-    larger files are split across tasks so that no single file lands in one task.  File
-    sizes come from the listing only, without reading content.
+    larger files are split across tasks so that no single file lands in one task.  The
+    choice is a filter on each file's size that Spark applies when it lists the files, so
+    neither reader opens the other's files and no file list passes through the driver.
     """
-    listing = spark.read.format("binaryFile").load(path).select("path", "length").collect()
-    small = [r.path for r in listing if r.length <= whole_file_bytes]
-    large = [r.path for r in listing if r.length > whole_file_bytes]
-    parts = []
-    if small:
-        parts.append(_whole_files(spark, small))
-    if large:
-        parts.append(_split_files(spark, large))
-    if not parts:
-        return spark.createDataFrame([], "file_name string, line_no int, value string")
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return _whole_files(spark, path, whole_file_bytes).unionByName(_split_files(spark, path, whole_file_bytes))
 
 
 def _csv_field(c: Column) -> Column:
