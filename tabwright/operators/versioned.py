@@ -1,48 +1,56 @@
 """Keyed upserts into a Parquet table kept as numbered versions.
 
 Plain Parquet cannot be rewritten in place, so each merge writes a complete new version
-``<path>/version=<n>`` and readers take the highest committed one.  A merge keeps the rows
-whose key is absent from the updates and replaces the others; ``keep`` can instead choose,
-per key, between the stored row and the update (for example the newer of the two).  A
-version that is already committed is never rewritten, so replaying the same merge (a
-restarted stream re-running a batch) changes nothing.
+``<path>/version=<n>-<attempt>`` and readers take the highest committed one (a version is
+committed once its folder holds Spark's ``_SUCCESS`` marker).  Every attempt writes its own
+folder, so an attempt interrupted half-way is never overwritten, only ignored.
+
+A merge keeps the rows whose key is absent from the updates and replaces the others;
+``keep`` can instead choose, per key, between the stored row and the update (for example
+the newer of the two).  A version that is already committed is never rewritten, so
+replaying the same merge (a restarted stream re-running a batch) changes nothing.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.session import path_exists
 
-_VERSION = re.compile(r"/version=(\d+)/")
+_VERSION = re.compile(r"^version=(\d+)-[0-9a-f]+$")
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed version numbers under ``path`` (those with a ``_SUCCESS`` marker)."""
+def _committed(spark: SparkSession, path: str) -> dict[int, str]:
+    """Committed version numbers under ``path`` and the folder holding each."""
     if not path_exists(spark, path):
-        return []
+        return {}
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
+    out: dict[int, str] = {}
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("version="):
-            m = _VERSION.search(f"/{name}/")
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(m.group(1)))
-    return sorted(out)
+        m = _VERSION.match(name)
+        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.setdefault(int(m.group(1)), f"{path}/{name}")
+    return out
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Committed version numbers under ``path``, in ascending order."""
+    return sorted(_committed(spark, path))
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     """The latest committed version, or None when nothing is committed yet."""
-    versions = committed_versions(spark, path)
-    if not versions:
+    committed = _committed(spark, path)
+    if not committed:
         return None
-    return spark.read.parquet(f"{path}/version={versions[-1]}")
+    return spark.read.parquet(committed[max(committed)])
 
 
 def upsert_by_key(
@@ -60,15 +68,15 @@ def upsert_by_key(
     latest committed one.  ``keep(candidates, key)`` reduces the stored and updated rows of
     each key to one; without it the update wins.
     """
-    versions = committed_versions(spark, path)
+    committed = _committed(spark, path)
+    versions = sorted(committed)
     if version is None:
         version = (versions[-1] + 1) if versions else 0
-    target = f"{path}/version={version}"
-    if version in versions:
-        return spark.read.parquet(target)
+    if version in committed:
+        return spark.read.parquet(committed[version])
     earlier = [v for v in versions if v < version]
     if earlier:
-        current = spark.read.parquet(f"{path}/version={earlier[-1]}")
+        current = spark.read.parquet(committed[earlier[-1]])
         if keep is None:
             keys = [key] if isinstance(key, str) else list(key)
             untouched = current.join(updates.select(*keys), on=keys, how="left_anti")
@@ -77,5 +85,6 @@ def upsert_by_key(
             merged = keep(current.unionByName(updates), key)
     else:
         merged = updates if keep is None else keep(updates, key)
-    merged.write.mode("overwrite").parquet(target)
+    target = f"{path}/version={version}-{uuid.uuid4().hex[:12]}"
+    merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
