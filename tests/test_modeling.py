@@ -170,3 +170,46 @@ def test_scoring_uses_no_python(spark, t_rows):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "Exchange" not in plan
     assert out.where(F.col("probability").isNull()).count() == 0
+
+
+def _numpy_stages(x: np.ndarray, k: int):
+    mean = x.mean(axis=0)
+    std = x.std(axis=0, ddof=1)
+    scaled = np.where(std > 0, (x - mean) / np.where(std > 0, std, 1), 0.0)
+    vals, vecs = np.linalg.eigh(np.cov(scaled, rowvar=False))
+    order = np.argsort(vals)[::-1][:k]
+    comps = vecs[:, order]
+    for j in range(k):
+        i = np.argmax(np.abs(comps[:, j]))
+        if comps[i, j] < 0:
+            comps[:, j] *= -1
+    return mean, std, comps.T
+
+
+def test_fit_handles_other_layouts_null_categories_and_fallback(spark):
+    rng = np.random.default_rng(7)
+    n = 200
+    a = rng.normal(10, 3, n)
+    b = 0.5 * a + rng.normal(0, 1, n)
+    c = rng.choice(["x", "y", "z", None], n, p=[0.5, 0.3, 0.15, 0.05])
+    rows = [(float(a[i]), float(b[i]), c[i]) for i in range(n)] + [(None, 1.0, "x")]
+    df = spark.createDataFrame(rows, "a double, b double, c string")
+    # Numeric inputs only; the row missing ``a`` is left out of the fit.
+    fm = fit_feature_model(df, [("num", "a"), ("num", "b")], k=2)
+    mean, std, comps = _numpy_stages(np.column_stack([a, b]), 2)
+    np.testing.assert_allclose(fm.mean, mean, atol=1e-9)
+    np.testing.assert_allclose(fm.std, std, atol=1e-9)
+    np.testing.assert_allclose(fm.components, comps, atol=1e-9)
+    # A category column with nulls (null rows get zero indicators), in both fitting paths.
+    layout = [("cat", "c"), ("num", "a")]
+    one_pass = fit_feature_model(df, layout, k=2)
+    two_pass = fit_feature_model(df, layout, k=2, max_groups=1)
+    present = pd.Series([v for v in c if v is not None]).value_counts()
+    order = sorted(present.index, key=lambda v: (-present[v], v))
+    assert one_pass.categories["c"] == order == two_pass.categories["c"]
+    x = np.column_stack([(c == v).astype(float) for v in order[:-1]] + [a])
+    mean, std, comps = _numpy_stages(x, 2)
+    for fm in (one_pass, two_pass):
+        np.testing.assert_allclose(fm.mean, mean, atol=1e-9)
+        np.testing.assert_allclose(fm.std, std, atol=1e-9)
+        np.testing.assert_allclose(fm.components, comps, atol=1e-8)
