@@ -1,0 +1,8 @@
+"""End-to-end jobs over the passenger tables, one function ``(spark, folder)`` per job.
+
+* ``manifest`` -- the training manifest: cleaning, profiles, imputation, de-duplication.
+* ``labels``   -- hold-out labels: current labels, coverage, label joins, stand-in accuracy.
+* ``keyed``    -- key/value pairs: sums, scaled sums, means, text output.
+* ``lines``    -- raw manifest lines: tokens, typed records, features, quarantine.
+* ``modeling`` -- feature stages, logistic regression tuning, hold-out scoring.
+"""
