@@ -379,18 +379,28 @@ def prepare_reports(train: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     return shared, row
 
 
+def write_reports(reports: dict[str, DataFrame], path: str) -> None:
+    """Write small reports of different shapes in one job: each row as a JSON line, in a
+    text table partitioned by ``report``."""
+    rows = None
+    for name, report in reports.items():
+        lines = report.select(F.lit(name).alias("report"), F.to_json(F.struct(*report.columns)).alias("value"))
+        rows = lines if rows is None else rows.unionByName(lines)
+    rows.coalesce(1).write.mode("errorifexists").partitionBy("report").text(path)
+
+
 def prepare_table(spark: SparkSession, folder: str) -> DataFrame:
     """Profile the training rows, then clean both manifests into one written table.
 
     The reports (schema with null counts, a five-row preview, summaries of Sex and Age,
-    rows per recoded port before filling) are written beside the cleaned table.
+    rows per recoded port before filling) are written beside the cleaned table as JSON
+    lines, one folder per report.
     """
     out = fresh_path(spark, "prepare_table")
     train = passengers(spark, folder)
     holdout = holdout_passengers(spark, folder)
     reports, shared_row = prepare_reports(train)
-    for name, report in reports.items():
-        write_parquet(report.coalesce(1), f"{out}/reports/{name}")
+    write_reports(reports, f"{out}/reports")
     shared_row.unpersist()
     cleaned = prepare.label_splits(
         {"train": clean_manifest(train), "holdout": clean_manifest(holdout)}, PREPARED_COLUMNS
