@@ -116,8 +116,10 @@ def fold_accuracies(
     features: str,
     label: str,
     fold: str,
+    sizes: dict[int, int] | None = None,
 ) -> dict[tuple[int, tuple[float, float]], float]:
-    """Accuracy of each ``(fold, penalty)`` model on its fold's rows, in one pass."""
+    """Accuracy of each ``(fold, penalty)`` model on its fold's rows, in one pass.  When
+    ``sizes`` is given it receives each fold's row count from the same pass."""
     y = F.col(label).cast("double")
     aggs = []
     keys = list(models)
@@ -128,6 +130,8 @@ def fold_accuracies(
         m = models[keys[i]]
         aggs.append(F.count_if((F.col(fold) == f) & (m.prediction(features) == y)).alias(f"k{i}"))
     row = df.agg(*aggs).first()
+    if sizes is not None:
+        sizes.update({f: int(row[f"n{f}"]) for f in folds})
     out = {}
     for i, (f, p) in enumerate(keys):
         n = row[f"n{f}"]
@@ -142,6 +146,7 @@ class TuningResult:
     candidates: list[tuple[float, float]]
     mean_accuracy: list[float]
     fold_accuracy: list[list[float]]
+    fold_rows: list[int]
 
     def best_index(self, tolerance: float = 1e-9) -> int:
         """The first candidate (in the given order) within ``tolerance`` of the best."""
@@ -182,10 +187,11 @@ def cross_validate(
     done = fit_many(runs, lambda fn, args: fn(*args), parallelism)
     fitted = dict(zip(jobs, done[: len(jobs)]))
     extra = done[len(jobs)] if also is not None else None
-    acc = fold_accuracies(df, fitted, features, label, fold)
+    sizes: dict[int, int] = {}
+    acc = fold_accuracies(df, fitted, features, label, fold, sizes)
     per_candidate = [[acc[(f, effective_penalty(r, e))] for f in folds] for r, e in candidates]
     means = [sum(a) / len(a) for a in per_candidate]
-    return TuningResult(list(candidates), means, per_candidate), extra
+    return TuningResult(list(candidates), means, per_candidate, [sizes[f] for f in folds]), extra
 
 
 def accuracy_of(df: DataFrame, model: LinearModel, features: str, label: str) -> float:

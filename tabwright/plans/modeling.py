@@ -42,7 +42,7 @@ from tabwright.plans.common import (
     written,
 )
 from tabwright.plans.labels import accuracy, current_labels
-from tabwright.plans.manifest import TITLE_PATTERN
+from tabwright.plans.manifest import TITLE_PATTERN, write_reports
 from tabwright.session import fresh_path
 
 # Slot order of the feature array: Pclass, Sex indicators, Age, SibSp, Parch, Fare,
@@ -396,14 +396,20 @@ def build_model_input(spark: SparkSession, folder: str) -> DataFrame:
 def train_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """From the three inputs to a tuned model and its hold-out accuracy.
 
-    Writes the explained variance of the components and the chosen model's weights beside
-    the one-row result: training rows, hold-out rows and hold-out accuracy.
+    Writes the explained variance of the components and the chosen model's weights (JSON
+    lines, one folder per report) beside the one-row result: training rows, hold-out rows
+    and hold-out accuracy.
     """
     out = fresh_path(spark, "train_and_evaluate")
     run = tune(spark, folder)
-    write_parquet(explained_variance_table(spark, run.features), f"{out}/explained_variance")
-    write_parquet(coefficients_table(spark, run.model), f"{out}/coefficients")
-    train_rows = run.train.count()
+    write_reports(
+        {
+            "explained_variance": explained_variance_table(spark, run.features),
+            "coefficients": coefficients_table(spark, run.model),
+        },
+        f"{out}/reports",
+    )
+    train_rows = sum(run.tuning.fold_rows)  # every row of T lies in exactly one fold
     run.release()
     h = scored(holdout_rows(spark, folder), run.features, run.model, [KEY, "Survived"])
     result = accuracy(h, "Survived", "prediction").select(
