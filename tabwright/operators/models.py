@@ -6,7 +6,8 @@ column expression (``intercept + w . x`` through the logistic function): scoring
 in whole-stage code generation and needs no model object on the executors.
 
 Tuning runs every fold's fits concurrently from driver threads (Spark schedules the jobs
-side by side) and scores all folds and candidates in one aggregate pass.  Candidates whose
+side by side) over one persisted, fold-weighted copy of the input, and scores all folds and
+candidates in one aggregate pass.  Candidates whose
 objective is identical share one fit: with ``reg_param = 0`` the mixing parameter weights
 no penalty, so all such candidates are the same unpenalised model.
 """
@@ -22,6 +23,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 
 @dataclass
@@ -62,22 +64,8 @@ class LinearModel:
         return cls.from_json(spark.read.text(path).first()[0])
 
 
-def fit_logistic(
-    df: DataFrame,
-    features: str,
-    label: str,
-    reg_param: float = 0.0,
-    elastic_net: float = 0.0,
-    standardization: bool = True,
-    max_iter: int = 100,
-    tol: float = 1e-6,
-) -> LinearModel:
-    """Fit ``P(label = 1) = 1 / (1 + exp(-(b + w . x)))`` with an intercept.
-
-    The penalty is ``reg_param * (elastic_net * |w|_1 + (1 - elastic_net) / 2 * |w|_2^2)``
-    on standardised inputs (never on the intercept), added to the mean log-loss.
-    """
-    data = df.select(array_to_vector(F.col(features)).alias("_x"), F.col(label).cast("double").alias("_y"))
+def _estimator(reg_param: float, elastic_net: float, weight: str | None, standardization: bool,
+               max_iter: int, tol: float) -> LogisticRegression:
     lr = LogisticRegression(
         featuresCol="_x",
         labelCol="_y",
@@ -88,7 +76,10 @@ def fit_logistic(
         tol=tol,
         family="binomial",
     )
-    fitted = lr.fit(data)
+    return lr.setWeightCol(weight) if weight else lr
+
+
+def _linear(fitted, reg_param: float, elastic_net: float) -> LinearModel:
     return LinearModel(
         intercept=float(fitted.intercept),
         weights=[float(w) for w in fitted.coefficients.toArray()],
@@ -97,6 +88,53 @@ def fit_logistic(
     )
 
 
+def fit_logistic(
+    df: DataFrame,
+    features: str,
+    label: str,
+    reg_param: float = 0.0,
+    elastic_net: float = 0.0,
+    standardization: bool = True,
+    max_iter: int = 100,
+    tol: float = 1e-6,
+) -> LinearModel:
+    """Fit ``P(label = 1) = 1 / (1 + exp(-(b + w . x)))`` with an intercept.
+
+    The penalty is ``reg_param * (elastic_net * |w|_1 + (1 - elastic_net) / 2 * |w|_2^2)``
+    on standardised inputs (never on the intercept), added to the mean log-loss.
+    """
+    data = df.select(array_to_vector(F.col(features)).alias("_x"), F.col(label).cast("double").alias("_y"))
+    fitted = _estimator(reg_param, elastic_net, None, standardization, max_iter, tol).fit(data)
+    return _linear(fitted, reg_param, elastic_net)
+
+
+def fold_weighted_input(df: DataFrame, features: str, label: str, fold: str, folds: Sequence[int]) -> DataFrame:
+    """Feature vectors, labels and one weight column per fold (0 on the fold's own rows,
+    1 elsewhere), persisted once for all fold fits.
+
+    A zero weight removes a row from the objective exactly, so fitting with weight column
+    ``_w<f>`` equals fitting on the other folds' rows.  Every fit reads this one persisted
+    table directly, instead of each concurrent fit caching its own copy of four folds.
+    """
+    cols = [array_to_vector(F.col(features)).alias("_x"), F.col(label).cast("double").alias("_y")]
+    cols += [F.when(F.col(fold) != f, 1.0).otherwise(0.0).alias(f"_w{f}") for f in folds]
+    return df.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def fit_prepared(
+    data: DataFrame,
+    weight: str | None = None,
+    reg_param: float = 0.0,
+    elastic_net: float = 0.0,
+    standardization: bool = True,
+    max_iter: int = 100,
+    tol: float = 1e-6,
+) -> LinearModel:
+    """Fit on a table from ``fold_weighted_input`` (optionally weighted by one fold's column)."""
+    fitted = _estimator(reg_param, elastic_net, weight, standardization, max_iter, tol).fit(data)
+    return _linear(fitted, reg_param, elastic_net)
+
+
 def effective_penalty(reg_param: float, elastic_net: float) -> tuple[float, float]:
     """Candidates with equal effective penalties have the same objective and optimum."""
     return (float(reg_param), float(elastic_net) if reg_param > 0 else 0.0)
@@ -165,28 +203,27 @@ def cross_validate(
     candidates: Sequence[tuple[float, float]],
     folds: Sequence[int] | None = None,
     parallelism: int = 8,
-    also=None,
-) -> tuple[TuningResult, object]:
+    refit_first: bool = False,
+) -> tuple[TuningResult, LinearModel | None]:
     """k-fold accuracy of each ``(reg_param, elastic_net)`` candidate.
 
-    Each fold's model is fitted on the other folds' rows; fold accuracy is the share of
-    the fold's rows whose prediction equals the label, and a candidate's score is the
-    unweighted mean over folds.  ``df`` should be persisted or freshly written, since every
-    fit passes over it several times.  ``also`` is an extra fit run in the same pool (for
-    example a refit whose candidate is known in advance); its result is returned second.
+    Each fold's model is fitted on the other folds' rows (through zero weights on the
+    fold's own rows, see ``fold_weighted_input``); fold accuracy is the share of the fold's
+    rows whose prediction equals the label, and a candidate's score is the unweighted mean
+    over folds.  With ``refit_first`` and a single effective penalty among the candidates,
+    the refit on all rows runs in the same pool and is returned second.
     """
     if folds is None:
         folds = sorted(r[0] for r in df.select(fold).distinct().collect())
     penalties = sorted({effective_penalty(r, e) for r, e in candidates})
-    jobs = [(f, p) for f in folds for p in penalties]
-
-    def fit(f, p):
-        return fit_logistic(df.where(F.col(fold) != f), features, label, reg_param=p[0], elastic_net=p[1])
-
-    runs = [(fit, j) for j in jobs] + ([(lambda: also(), ())] if also is not None else [])
-    done = fit_many(runs, lambda fn, args: fn(*args), parallelism)
-    fitted = dict(zip(jobs, done[: len(jobs)]))
-    extra = done[len(jobs)] if also is not None else None
+    data = fold_weighted_input(df, features, label, fold, folds)
+    jobs = [(f"_w{f}", p) for f in folds for p in penalties]
+    if refit_first and len(penalties) == 1:
+        jobs.append((None, penalties[0]))
+    done = fit_many(jobs, lambda w, p: fit_prepared(data, w, p[0], p[1]), parallelism)
+    data.unpersist()
+    fitted = {(f, p): m for (w, p), m in zip(jobs, done) if w is not None for f in [int(w[2:])]}
+    extra = done[-1] if jobs[-1][0] is None else None
     sizes: dict[int, int] = {}
     acc = fold_accuracies(df, fitted, features, label, fold, sizes)
     per_candidate = [[acc[(f, effective_penalty(r, e))] for f in folds] for r, e in candidates]

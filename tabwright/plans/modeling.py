@@ -116,16 +116,7 @@ def tune(
     t = training_rows(spark, folder)
     fm = fit_features(t)
     train = model_input_train(spark, t, fm)
-    penalties = {effective_penalty(r, e) for r, e in grid}
-    refit = None
-    if len(penalties) == 1:
-
-        def refit():
-            return fit_logistic(train, "pcs", "Survived", reg_param=grid[0][0], elastic_net=grid[0][1])
-
-    result, early = cross_validate(
-        train, "pcs", "Survived", "fold", grid, FOLDS, parallelism, also=refit
-    )
+    result, early = cross_validate(train, "pcs", "Survived", "fold", grid, FOLDS, parallelism, refit_first=True)
     best = result.best_index()
     reg, mix = grid[best]
     model = early if early is not None else fit_logistic(train, "pcs", "Survived", reg_param=reg, elastic_net=mix)
