@@ -133,3 +133,35 @@ def test_large_files_are_split_and_numbered_exactly(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == whole
     assert ("m.csv", 400, "400,line number 400") in got and len(got) == 402
+
+
+def test_hourly_counts_close_hours_after_the_allowance_and_drop_later_rows(spark, scratch):
+    from tabwright.streaming.labels import start_hourly_label_counts
+
+    day = dt.datetime(2026, 3, 1)
+
+    def at(h, m):
+        return day + dt.timedelta(hours=h, minutes=m)
+
+    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/hourly", f"{scratch}/ckpt"
+    arrivals = [
+        [(1, 1, at(10, 5)), (2, 0, at(10, 20)), (3, 1, at(12, 30))],  # watermark 10:30
+        [(4, 1, at(14, 10)), (5, 1, at(9, 30))],  # 09:30 is older than the watermark: dropped
+        [(6, 0, at(15, 0))],
+    ]
+    for rows in arrivals:
+        _land(spark, rows, LABELS, landing)
+        run_until_caught_up(start_hourly_label_counts(spark, landing, table, ckpt))
+    got = {r.hour_start: (r.labels, r.positives) for r in spark.read.parquet(table).collect()}
+    assert got[at(10, 0)] == (2, 1)
+    assert at(9, 0) not in got
+    # Hours whose end is after the final watermark (15:00 - 2h = 13:00) stay open.
+    assert at(14, 0) not in got and at(15, 0) not in got
+
+
+def test_command_line_lists_jobs_but_not_row_sets():
+    from tabwright.__main__ import jobs
+
+    names = set(jobs())
+    assert {"train_and_evaluate", "lines_to_table", "prepare_table", "sum_by_key"} <= names
+    assert not {"training_rows", "holdout_rows", "scoring_rows"} & names
