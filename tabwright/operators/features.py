@@ -31,12 +31,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The fit refuses categorical columns with more distinct values than this, so the
-# category lists collected to the driver have a proven size bound.
-MAX_CATEGORIES = 10_000
+# The fit refuses categorical columns with more distinct values than this: the category
+# lists collected to the driver have a proven size bound, and each category becomes one
+# slot expression, so the applied projection stays small.
+MAX_CATEGORIES = 1_000
 # The one-pass fit groups rows by their combination of categorical values and collects
 # one row of sums per combination; beyond this many combinations it takes two passes.
-MAX_GROUPS = 100_000
+MAX_GROUPS = 10_000
 
 
 @dataclass
