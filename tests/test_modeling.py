@@ -213,3 +213,22 @@ def test_fit_handles_other_layouts_null_categories_and_fallback(spark):
         np.testing.assert_allclose(fm.mean, mean, atol=1e-9)
         np.testing.assert_allclose(fm.std, std, atol=1e-9)
         np.testing.assert_allclose(fm.components, comps, atol=1e-8)
+
+
+def test_fitted_state_survives_repartitioning(spark, t_rows):
+    t, _ = t_rows
+    base = M.fit_features(t)
+    for n in (1, 5, 13):
+        other = M.fit_features(t.repartition(n))
+        assert other.categories == base.categories and other.counts == base.counts
+        np.testing.assert_allclose(other.mean, base.mean, atol=1e-9)
+        np.testing.assert_allclose(other.std, base.std, atol=1e-9)
+        np.testing.assert_allclose(other.components, base.components, atol=1e-8)
+    train = base.transform(t.repartition(9), keep=["Survived", "fold"]).cache()
+    moved, _ = cross_validate(train, "pcs", "Survived", "fold", [(0.0, 0.0)], M.FOLDS, 4)
+    train.unpersist()
+    train = base.transform(t, keep=["Survived", "fold"]).cache()
+    kept, _ = cross_validate(train, "pcs", "Survived", "fold", [(0.0, 0.0)], M.FOLDS, 4)
+    train.unpersist()
+    assert moved.fold_rows == kept.fold_rows
+    assert moved.mean_accuracy[0] == pytest.approx(kept.mean_accuracy[0], abs=1e-3)
