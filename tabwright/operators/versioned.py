@@ -40,11 +40,6 @@ def _committed(spark: SparkSession, path: str) -> dict[int, str]:
     return out
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed version numbers under ``path``, in ascending order."""
-    return sorted(_committed(spark, path))
-
-
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     """The latest committed version, or None when nothing is committed yet."""
     committed = _committed(spark, path)

@@ -232,3 +232,12 @@ def test_fitted_state_survives_repartitioning(spark, t_rows):
     train.unpersist()
     assert moved.fold_rows == kept.fold_rows
     assert moved.mean_accuracy[0] == pytest.approx(kept.mean_accuracy[0], abs=1e-3)
+
+
+def test_row_index_follows_the_category_order(spark, t_rows):
+    t, pdf = t_rows
+    fm = M.fit_features(t)
+    got = fm.transform(t, keep=ORDER).select(*ORDER, fm.index_expr("Sex").alias("i")).toPandas()
+    got = got.sort_values(ORDER).reset_index(drop=True)
+    want = pdf["Sex"].map({v: float(i) for i, v in enumerate(fm.categories["Sex"])})
+    assert (got["i"].to_numpy() == want.to_numpy()).all()
