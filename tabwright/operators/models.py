@@ -217,12 +217,17 @@ def cross_validate(
         folds = sorted(r[0] for r in df.select(fold).distinct().collect())
     penalties = sorted({effective_penalty(r, e) for r, e in candidates})
     data = fold_weighted_input(df, features, label, fold, folds)
-    jobs = [(f"_w{f}", p) for f in folds for p in penalties]
+    # One job per (fold, penalty); a fold of None is the refit on all rows.
+    jobs = [(f, p) for f in folds for p in penalties]
     if refit_first and len(penalties) == 1:
         jobs.append((None, penalties[0]))
-    done = fit_many(jobs, lambda w, p: fit_prepared(data, w, p[0], p[1]), parallelism)
+
+    def fit(f, p):
+        return fit_prepared(data, None if f is None else f"_w{f}", p[0], p[1])
+
+    done = fit_many(jobs, fit, parallelism)
     data.unpersist()
-    fitted = {(f, p): m for (w, p), m in zip(jobs, done) if w is not None for f in [int(w[2:])]}
+    fitted = {job: model for job, model in zip(jobs, done) if job[0] is not None}
     extra = done[-1] if jobs[-1][0] is None else None
     sizes: dict[int, int] = {}
     acc = fold_accuracies(df, fitted, features, label, fold, sizes)
