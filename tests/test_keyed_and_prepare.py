@@ -120,3 +120,19 @@ def test_upsert_rerun_leaves_table_unchanged(spark):
     # Replaying an already committed version changes nothing.
     upsert_by_key(spark, target, first, "PassengerId", version=2)
     assert {r.PassengerId: r.Survived for r in read_current(spark, target).collect()} == got
+
+
+def test_reports_of_different_shapes_are_written_in_one_table(spark):
+    import tempfile
+
+    from tabwright.plans.manifest import write_reports
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/reports"
+    # Two made-up reports with different columns.
+    a = spark.createDataFrame([("Age", 3, 1.5)], "column_name string, count bigint, mean double")
+    b = spark.createDataFrame([(0, 7), (2, 1)], "Embarked int, count bigint")
+    write_reports({"describe": a, "ports": b}, out)
+    got_a = spark.read.json(f"{out}/report=describe").collect()
+    got_b = sorted((r.Embarked, r["count"]) for r in spark.read.json(f"{out}/report=ports").collect())
+    assert (got_a[0].column_name, got_a[0]["count"], got_a[0].mean) == ("Age", 3, 1.5)
+    assert got_b == [(0, 7), (2, 1)]
