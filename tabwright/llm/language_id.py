@@ -168,14 +168,17 @@ def has_letters(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
-    """``docs`` without its text, with ``lang_pred`` and ``score``.
+def identify_languages(
+    docs: DataFrame, model: LanguageModel | None, text: str = "text", keep_text: bool = False
+) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``, and without its text unless ``keep_text``.
 
     A text that is null or has no letters gets ``und`` with score 0, and so does every text if
     there is no model.  Every row is kept.
     """
     others = [c for c in docs.columns if c != text]
-    schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in others)
+    passed = [*others, text] if keep_text else others
+    schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in passed)
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a few machines, whatever the data
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +193,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str =
                     language[letters] = np.concatenate([f[0] for f in found])[letters]
                     score[letters] = np.concatenate([f[1] for f in found])[letters]
             made = [pa.array(language, pa.string()), pa.array(np.clip(score, 0, 1))]
-            yield pa.RecordBatch.from_arrays([*b.columns[:-2], *made], [*others, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*b.columns[: len(passed)], *made], [*passed, "lang_pred", "score"])
 
     rows = docs.select(*others, text, has_letters(F.col(text)).alias("_letters"))
     return rows.mapInArrow(identify, f"{schema}, lang_pred string, score double")

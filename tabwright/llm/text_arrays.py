@@ -82,6 +82,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         return spread((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(_U))
 
 
+def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the ``length`` bytes from every position that has so many after it."""
+    starts = np.arange(max(0, len(data) - length + 1))
+    return span_hashes(data, starts, starts + length)
+
+
 #: A fixed random-looking value for every byte.
 _BYTES = spread((np.arange(256, dtype=np.uint64) + _U(1)) * _U(_BASE >> 1))
 

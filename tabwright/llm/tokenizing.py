@@ -9,7 +9,7 @@ encodes whole texts.  Either way the ids are those that the tokenizers library g
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,11 @@ class TextEncoder:
         self._store: dict[str, bytes] = {}
         mark = self._direct([MARK])[0]
         self._mark = int(mark[0]) if len(mark) == 1 else None
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends = None
+        if suffix:
+            self._ends = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
+            self._ends[[i for word, i in self._tokenizer.get_vocab().items() if word.endswith(suffix)]] = True
         self.by_word = self._mark is not None and all(
             np.array_equal(self._direct([p])[0], np.concatenate(self._direct(p.split()))) for p in _PROBES
         )
@@ -50,24 +55,38 @@ class TextEncoder:
         return "<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
     def _direct(self, texts: list[str]) -> list[np.ndarray]:
-        found = self._tokenizer.encode_batch(texts, add_special_tokens=False)
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype=np.uint32) for x in found]
 
     def _learn(self, words: list[str]) -> None:
-        """Store the ids of ``words``, many to a call, cut apart at the marks between them."""
-        plain = [w for w in words if MARK not in w]
+        """Store the ids of ``words``, encoded many to a call.
+
+        A word of letters alone ends at its only end-of-word id, so such words need no mark
+        between them; that halves the work for most words.
+        """
+        letters = [w for w in words if self._ends is not None and w.isalpha()]
+        taken = set(letters)
+        self._learn_joined(letters, " ", lambda ids: np.flatnonzero(self._ends[ids]) + 1)
+        others = [w for w in words if w not in taken and MARK not in w]
+        self._learn_joined(others, f" {MARK} ", lambda ids: np.flatnonzero(np.append(ids, self._mark) == self._mark))
         odd = [w for w in words if MARK in w]
-        self._store.update(zip(odd, (x.tobytes() for x in self._direct(odd)), strict=True) if odd else ())
-        for i in range(0, len(plain), 500):
-            group = plain[i : i + 500]
-            ids = self._direct([f" {MARK} ".join(group)])[0]
-            cuts = np.flatnonzero(ids == self._mark)
-            if len(cuts) != len(group) - 1:  # a word's own ids hold the mark's id
-                parts = self._direct(group)
-            else:
-                starts, ends = np.append(0, cuts + 1), np.append(cuts, len(ids))
-                parts = [ids[a:b] for a, b in zip(starts, ends, strict=True)]
-            self._store.update(zip(group, (x.tobytes() for x in parts), strict=True))
+        if odd:
+            self._keep(odd, self._direct(odd))
+
+    def _learn_joined(self, words: list[str], between: str, ends_of: Callable[[np.ndarray], np.ndarray]) -> None:
+        skipped = 0 if between == " " else 1
+        for i in range(0, len(words), 500):
+            group = words[i : i + 500]
+            ids = self._direct([between.join(group)])[0]
+            ends = ends_of(ids)
+            if len(ends) == len(group):
+                starts = np.append(0, ends[:-1] + skipped)
+                self._keep(group, [ids[a:b] for a, b in zip(starts, ends, strict=True)])
+            else:  # some word holds such an id itself
+                self._keep(group, self._direct(group))
+
+    def _keep(self, words: list[str], ids: list[np.ndarray]) -> None:
+        self._store.update(zip(words, (x.tobytes() for x in ids), strict=True))
 
     def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         """Per text where its words start, per word the number of its distinct form, and their ids."""
@@ -116,7 +135,7 @@ class TextEncoder:
                 ends = np.append(0, np.cumsum(sizes[codes]))
                 out[row : row + len(run)] += ends[offsets[1:]] - ends[offsets[:-1]]
             else:
-                found = self._tokenizer.encode_batch(run.to_pylist(), add_special_tokens=False)
+                found = self._tokenizer.encode_batch_fast(run.to_pylist(), add_special_tokens=False)
                 out[row : row + len(run)] += [len(x) for x in found]
         return out
 
