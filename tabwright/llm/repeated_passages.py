@@ -238,7 +238,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     rows equal in key and text are treated alike; every row stays, if need be with an empty text.
     """
     spanned = _with_spans(docs, key, text, length, keep_first=True)
-    at = spanned.columns.index(text)
+    at, names = spanned.columns.index(text), docs.columns
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -247,7 +247,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                 for t, s in zip(b.column(at).to_pylist(), b.column(b.num_columns - 1).to_pylist(), strict=True)
             ]
             columns = [*b.columns[:at], pa.array(texts, pa.string()), *b.columns[at + 1 : -1]]
-            yield pa.RecordBatch.from_arrays(columns, docs.columns)
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     return spanned.mapInArrow(clean, docs.schema)
 
