@@ -104,7 +104,11 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
     all_pairs = side(short, "a").join(side(short, "b"), "value").where("a < b")
     typical = Window.partitionBy("value").orderBy("own", "doc")
     hubs = long.withColumn("place", F.row_number().over(typical)).where(F.col("place") <= TYPICAL)
-    with_hubs = side(long, "a").join(side(hubs, "b"), "value").where("a <> b")
+    hubs = side(hubs, "b").groupBy("value").agg(F.collect_list(F.struct("b", "n_b")).alias("hubs"))
+    # The lists of one group have much the same hubs, so each class gathers its own once.
+    met_hubs = side(long, "a").join(hubs, "value").groupBy("a", "n_a").agg(F.collect_set("hubs").alias("hubs"))
+    hub = F.explode(F.array_distinct(F.flatten("hubs"))).alias("hub")
+    with_hubs = met_hubs.select("a", "n_a", hub).select("a", "n_a", "hub.b", "hub.n_b")
 
     def beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last: pa.RecordBatch | None = None
