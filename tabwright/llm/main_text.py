@@ -5,7 +5,7 @@ into a wrapper: a tree of slots that knows, for each slot, how many pages have i
 text ever changes, and how much of it is links.  Slots with the same text on every page are
 template; slots that vary are content, unless their element or its names say that they are
 menus, notices, adverts, comments or the like.  Where pages mark their article, content is
-taken from inside it.
+taken from inside it, all of it.
 
 Wrappers merge in any order, so each task sends one small wrapper per host and no host's pages
 ever have to meet in one place.
@@ -122,7 +122,7 @@ def content_slots(page: Page, wrapper: Wrapper | None) -> set[int]:
             return set(), set()
         inside = inside or slot.tag in ("article", "main") or bool(MAIN_NAMES.search(slot.names))
         w = partner.get(i)
-        template = varied and w is not None and w[2] is not None and w[1] >= TEMPLATE_PAGES
+        template = not inside and varied and w is not None and w[2] is not None and w[1] >= TEMPLATE_PAGES
         links = not inside and w is not None and w[4] > w[3] / 2
         mine = set() if template or links else {i}
         marked, other = (mine, set()) if inside else (set(), mine)
