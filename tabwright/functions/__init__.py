@@ -15,7 +15,6 @@ from tabwright.functions.records import (
     join_fields,
     mark_missing,
     pad_fields,
-    quote_aware_field_count,
     split_fields,
     starts_with_digit,
     strict_number,
@@ -34,7 +33,6 @@ __all__ = [
     "join_fields",
     "mark_missing",
     "pad_fields",
-    "quote_aware_field_count",
     "split_fields",
     "starts_with_digit",
     "strict_number",

@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# A double-quoted CSV field with doubled inner quotes.
-QUOTED_FIELD = r'"([^"]|"")*"'
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -69,12 +66,6 @@ def join_fields(fields: str | Column, start: int, sep: str = ",", missing: str =
     return F.array_join(F.slice(f, start + 1, F.greatest(F.lit(0), F.size(f) - start)), sep, missing)
 
 
-def quote_aware_field_count(value: str | Column, sep: str = ",") -> Column:
-    """Number of CSV fields when double-quoted sections (with doubled quotes) are one field."""
-    unquoted = F.regexp_replace(_col(value), QUOTED_FIELD, "")
-    return F.size(F.split(unquoted, re.escape(sep), -1))
-
-
 def strict_number(text: str | Column, name: str, dtype: str = "double") -> Column:
     """Trim and cast to ``dtype``; text that is not a number fails the job naming ``name``.
 

@@ -18,7 +18,6 @@ from tabwright.functions.records import (
     is_blank,
     mark_missing,
     pad_fields,
-    quote_aware_field_count,
     split_fields,
     starts_with_digit,
 )
@@ -28,6 +27,9 @@ def data_lines(df: DataFrame, value: str = "value") -> DataFrame:
     """Lines that begin with an ASCII digit (drops headers, blanks, signs, stray text)."""
     return df.where(starts_with_digit(value))
 
+#: The parsed field that tells lines with too many or too few fields.
+MISCOUNTED = "_miscounted"
+
 
 def tokenize(df: DataFrame, width: int, value: str = "value", sep: str = ",") -> DataFrame:
     """Add ``n_fields`` (the raw token count) and ``fields``: the tokens split at every
@@ -49,8 +51,9 @@ def csv_fields(value: str | Column, names: Sequence[str], sep: str = ",") -> Col
     """Parse a line as CSV with double-quote quoting into a struct of string ``names``.
 
     Missing trailing fields and empty fields are null; fields beyond ``names`` are ignored.
+    The extra field ``MISCOUNTED`` holds the line if it has more or fewer fields than ``names``.
     """
-    ddl = ", ".join(f"`{n}` STRING" for n in names)
+    ddl = ", ".join(f"`{n}` STRING" for n in [*names, MISCOUNTED])
     v = F.col(value) if isinstance(value, str) else value
     return F.from_csv(
         v,
@@ -60,6 +63,7 @@ def csv_fields(value: str | Column, names: Sequence[str], sep: str = ",") -> Col
             "quote": '"',
             "escape": '"',
             "mode": "PERMISSIVE",
+            "columnNameOfCorruptRecord": MISCOUNTED,
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
         },
@@ -79,15 +83,13 @@ def parse_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
 def rejection_reason(
     value: str | Column,
     parsed: str | Column,
-    width: int,
     whole_fields: Sequence[str],
     number_fields: Sequence[str],
-    sep: str = ",",
 ) -> Column:
     """Why a line is not a well-formed data record, or null when it is.
 
     Reasons, first that applies: ``empty`` (only spaces), ``no_digit`` (does not begin with
-    an ASCII digit), ``field_count`` (CSV gives other than ``width`` fields), ``bad_number``
+    an ASCII digit), ``field_count`` (CSV gives other than the expected fields), ``bad_number``
     (a ``whole_fields`` value is not a whole number, or a non-empty ``number_fields`` value
     is not a number).
     """
@@ -101,6 +103,6 @@ def rejection_reason(
     return (
         F.when(is_blank(v), F.lit("empty"))
         .when(~starts_with_digit(v), F.lit("no_digit"))
-        .when(quote_aware_field_count(v, sep) != width, F.lit("field_count"))
+        .when(p[MISCOUNTED].isNotNull(), F.lit("field_count"))
         .when(bad, F.lit("bad_number"))
     )

@@ -7,8 +7,9 @@ folder, so an attempt interrupted half-way is never overwritten, only ignored.
 
 A merge keeps the rows whose key is absent from the updates and replaces the others;
 ``keep`` can instead choose, per key, between the stored row and the update (for example
-the newer of the two).  A version that is already committed is never rewritten, so
-replaying the same merge (a restarted stream re-running a batch) changes nothing.
+the newer of the two).  Every merge writes the next version on top of the latest one.  Both kinds
+of merge give the same table when they are repeated, so replaying a merge (a restarted stream
+re-running a batch) changes nothing, and a new stream into an old table loses nothing.
 """
 
 from __future__ import annotations
@@ -53,25 +54,18 @@ def upsert_by_key(
     path: str,
     updates: DataFrame,
     key: str | Sequence[str],
-    version: int | None = None,
     keep: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> DataFrame:
     """Merge ``updates`` into the table at ``path`` by ``key`` (one column or several) and
     return the new version.
 
-    ``version`` numbers the merge (a stream passes its batch id); by default it follows the
-    latest committed one.  ``keep(candidates, key)`` reduces the stored and updated rows of
-    each key to one; without it the update wins.
+    ``keep(candidates, key)`` reduces the stored and updated rows of each key to one; without it
+    the update wins.
     """
     committed = _committed(spark, path)
-    versions = sorted(committed)
-    if version is None:
-        version = (versions[-1] + 1) if versions else 0
-    if version in committed:
-        return spark.read.parquet(committed[version])
-    earlier = [v for v in versions if v < version]
-    if earlier:
-        current = spark.read.parquet(committed[earlier[-1]])
+    version = max(committed, default=-1) + 1
+    if committed:
+        current = spark.read.parquet(committed[version - 1])
         if keep is None:
             keys = [key] if isinstance(key, str) else list(key)
             untouched = current.join(updates.select(*keys), on=keys, how="left_anti")

@@ -294,7 +294,7 @@ def with_rejection(df: DataFrame) -> DataFrame:
     parsed = records.parse_once(df, records.csv_fields("value", PASSENGER_COLUMNS), "_r")
     return parsed.withColumn(
         "reason",
-        records.rejection_reason("value", "_r", len(PASSENGER_COLUMNS), WHOLE_COLUMNS, NUMBER_COLUMNS),
+        records.rejection_reason("value", "_r", WHOLE_COLUMNS, NUMBER_COLUMNS),
     ).drop("_r")
 
 

@@ -117,8 +117,8 @@ def test_upsert_rerun_leaves_table_unchanged(spark):
     upsert_by_key(spark, target, update, "PassengerId")
     got = {r.PassengerId: r.Survived for r in read_current(spark, target).collect()}
     assert got == {1: 0, 2: 0, 3: 1}
-    # Replaying an already committed version changes nothing.
-    upsert_by_key(spark, target, first, "PassengerId", version=2)
+    # Replaying the last merge changes nothing.
+    upsert_by_key(spark, target, update, "PassengerId")
     assert {r.PassengerId: r.Survived for r in read_current(spark, target).collect()} == got
 
 

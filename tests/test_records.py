@@ -119,3 +119,16 @@ def test_no_shuffle_in_line_parsing(spark):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan
         assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def test_long_and_unclosed_quoted_fields_are_counted(spark):
+    from tabwright.plans.lines import quarantine
+
+    # Made-up lines: a very long name, a name whose quote never closes, and one field too few.
+    long_name = '1,0,3,"' + "x" * 50_000 + ', Mr. A",male,22,1,0,A 1,7.25,,S'
+    unclosed = '2,0,3,"Doe, Mr. B,male,22,1,0,A 1,7.25,,S'
+    short = '3,0,3,"Doe, Mr. C",male,22,1,0,A 1,7.25,'
+    rows = [(i, "f.csv", i, v) for i, v in enumerate((long_name, unclosed, short))]
+    lines = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no int, value string")
+    lines = lines.selectExpr("*", "timestamp'2026-01-05' as received_at")
+    assert {r.line_no: r.reason for r in quarantine(lines).collect()} == {1: "field_count", 2: "field_count"}

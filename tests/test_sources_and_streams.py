@@ -165,3 +165,16 @@ def test_command_line_lists_jobs_but_not_row_sets():
     names = set(jobs())
     assert {"train_and_evaluate", "lines_to_table", "prepare_table", "sum_by_key"} <= names
     assert not {"training_rows", "holdout_rows", "scoring_rows"} & names
+
+
+def test_a_new_checkpoint_keeps_the_rows_of_an_old_table(spark):
+    from tabwright.operators.versioned import read_current
+    from tabwright.streaming.labels import start_label_upsert
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = "PassengerId bigint, Survived int, recorded_at timestamp"
+    for run, passenger in enumerate((1, 2)):
+        row = spark.sql(f"select {passenger}L as PassengerId, 1 as Survived, timestamp'2026-01-05' as recorded_at")
+        row.to(spark.createDataFrame([], schema).schema).write.parquet(f"{root}/landing-{run}")
+        start_label_upsert(spark, f"{root}/landing-{run}", f"{root}/labels", f"{root}/checkpoint-{run}").awaitTermination()
+    assert {r.PassengerId for r in read_current(spark, f"{root}/labels").collect()} == {1, 2}
