@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.staging import running_total, written
-from tabwright.llm.tokenizing import DEFAULT_TOKENIZER, TextEncoder
+from tabwright.llm.tokenizing import DEFAULT_TOKENIZER, encoder_for
 from tabwright.sources.tables import read_table
 
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -32,9 +32,8 @@ def encoded(docs: DataFrame, key: str, source: str, text: str, tokenizer: str, e
     kind = docs.schema[key].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for b in batches:
-            encoder = encoder or TextEncoder(tokenizer)
+            encoder = encoder_for(tokenizer)
             sizes, held = [], []
             for ids in encoder.ids(b.column(3)):
                 sizes.append(len(ids) + 1)

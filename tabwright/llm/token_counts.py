@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.llm.tokenizing import DEFAULT_TOKENIZER, TextEncoder
+from tabwright.llm.tokenizing import DEFAULT_TOKENIZER, encoder_for
 from tabwright.sources.tables import read_table
 
 
@@ -28,9 +28,8 @@ def count_tokens(
     kind = docs.schema[key].dataType.simpleString()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for b in batches:
-            encoder = encoder or TextEncoder(tokenizer)
+            encoder = encoder_for(tokenizer)
             texts = b.column(1)
             n = encoder.lengths(texts)
             size = pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64())

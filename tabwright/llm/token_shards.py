@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.perfect_hash import PerfectHash, mixed
-from tabwright.llm.tokenizing import DEFAULT_TOKENIZER, TextEncoder
+from tabwright.llm.tokenizing import DEFAULT_TOKENIZER, encoder_for
 from tabwright.session import fresh_path
 from tabwright.sources.tables import read_table
 
@@ -107,10 +107,10 @@ def write_shards(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, done = None, None, []
+        shard, done = None, []
         closing = np.array([] if end_id is None else [end_id], dtype=np.uint32)
         for b in batches:
-            encoder = encoder or TextEncoder(tokenizer)
+            encoder = encoder_for(tokenizer)
             for k, ids in zip(b.column(0).to_pylist(), encoder.ids(b.column(1)), strict=True):
                 if shard and shard.n_ids >= shard_ids:
                     done.append(shard.close())

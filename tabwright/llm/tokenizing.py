@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ _PROBES = ("a b", "ab \n cd", "don't stop", "x  1 2\t!? y")
 
 
 class TextEncoder:
-    """Encodes Arrow arrays of texts with one tokenizer file; build it inside the task."""
+    """Encodes Arrow arrays of texts with one tokenizer file; tasks get theirs from ``encoder_for``."""
 
     def __init__(self, path: str = DEFAULT_TOKENIZER) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
@@ -169,3 +170,9 @@ class TextEncoder:
         picked = flat[np.repeat(starts[codes] - ends[:-1], taken) + np.arange(ends[-1])]
         bounds = ends[offsets]
         return [picked[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
+@lru_cache(maxsize=2)
+def encoder_for(path: str) -> TextEncoder:
+    """The process's encoder for a file.  A worker's later tasks find the words of its earlier ones."""
+    return TextEncoder(path)
