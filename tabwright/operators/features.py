@@ -5,17 +5,14 @@ indicators without the last category, assembly into one ``array<double>``, stand
 each slot by its training mean and sample deviation, and projection on the top principal
 components of the standardised slots.
 
-Fitting takes one pass over the training rows: a grouped aggregate keyed by the
-categorical values holds, per combination, the row count and the sums and cross-product
-sums of the numeric inputs (partial aggregation keeps the shuffle to one row per
-combination per task).  Indicator slots are constant within a combination, so every
-category count, slot mean and pairwise covariance follows from those few rows.  The
-covariance of the standardised slots is the covariance divided by the product of
-deviations, so standardising and principal components share the pass.  This is the
-Gram-matrix form of the covariance; it loses precision only when a slot's mean dwarfs its
-deviation by many orders of magnitude.  Only the fitted state (a few hundred numbers)
-reaches the driver, where the small symmetric eigenproblem is solved.  Applying the stages
-is a projection with no shuffle and no Python.
+Fitting takes two jobs over the training rows.  The first finds each numeric input's mean,
+minimum and maximum.  The second sums the numeric inputs and their products, taken from
+their means, per combination of categorical values, and then adds these sums up per pair of
+categories.  Indicator slots are constant within a pair, so every count, mean and covariance
+follows from those sums.  They are never more numbers than the covariance matrix itself, which
+is all that reaches the driver, where the symmetric eigenproblem is solved.  A numeric input
+with one value has a deviation of exactly 0.  Applying the stages is a projection with no
+shuffle and no Python.
 
 Components are oriented so that each one's entry of largest absolute value is positive,
 which makes the projection repeatable across runs and engines.
@@ -31,14 +28,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The fit refuses categorical columns with more distinct values than this: the category
-# lists collected to the driver have a proven size bound, and each category becomes one
-# slot expression, so the applied projection stays small.
-MAX_CATEGORIES = 1_000
-# The one-pass fit groups rows by their combination of categorical values and collects
-# one row of sums per combination; beyond this many combinations it takes two passes.
-MAX_GROUPS = 10_000
-
 
 @dataclass
 class FeatureModel:
@@ -181,24 +170,6 @@ def _binary_key(value: str) -> bytes:
     return value.encode("utf-8")
 
 
-def fit_categories(
-    df: DataFrame, columns: Sequence[str], max_categories: int = MAX_CATEGORIES
-) -> tuple[dict[str, list[str]], dict[str, list[int]]]:
-    """Categories of each column, most frequent first, equal counts in binary value order."""
-    rows = category_counts(df, columns).limit(max_categories + 1).collect()
-    if len(rows) > max_categories:
-        raise ValueError(f"more than {max_categories} categories in {list(columns)}")
-    cats: dict[str, list[str]] = {c: [] for c in columns}
-    counts: dict[str, list[int]] = {c: [] for c in columns}
-    for r in sorted(rows, key=lambda r: (r["column_name"], -r["count"], _binary_key(r["value"]))):
-        cats[r["column_name"]].append(r["value"])
-        counts[r["column_name"]].append(int(r["count"]))
-    for c in columns:
-        if not cats[c]:
-            raise ValueError(f"column {c} has no values in the training rows")
-    return cats, counts
-
-
 def _orient(vectors: np.ndarray) -> np.ndarray:
     """Flip each column so that its entry of largest absolute value is positive."""
     out = vectors.copy()
@@ -209,150 +180,120 @@ def _orient(vectors: np.ndarray) -> np.ndarray:
     return out
 
 
-def _categories_from_counts(
-    totals: dict[str, dict[str, int]], max_categories: int
-) -> tuple[dict[str, list[str]], dict[str, list[int]]]:
+def _ordered_categories(totals: dict[str, dict[str, int]]) -> tuple[dict[str, list[str]], dict[str, list[int]]]:
+    """Categories of each column, most frequent first, equal counts in binary value order."""
     cats: dict[str, list[str]] = {}
     counts: dict[str, list[int]] = {}
     for c, per_value in totals.items():
         if not per_value:
             raise ValueError(f"column {c} has no values in the training rows")
-        if len(per_value) > max_categories:
-            raise ValueError(f"more than {max_categories} categories in column {c}")
-        ordered = sorted(per_value, key=lambda v: (-per_value[v], _binary_key(v)))
-        cats[c] = ordered
-        counts[c] = [per_value[v] for v in ordered]
+        cats[c] = sorted(per_value, key=lambda v: (-per_value[v], _binary_key(v)))
+        counts[c] = [per_value[v] for v in cats[c]]
     return cats, counts
 
 
-def _moments_by_group(
-    df: DataFrame, layout: Sequence[tuple[str, str]], max_categories: int, max_groups: int
-) -> tuple[dict, dict, int, np.ndarray, np.ndarray] | None:
-    """One grouped pass: per combination of categorical values, the row count and the sums
-    and cross-product sums of the numeric inputs.  Returns the categories and the slot sums
-    and Gram matrix, or None when there are more than ``max_groups`` combinations."""
-    cat_cols = [c for kind, c in layout if kind == "cat"]
-    num_cols = [c for kind, c in layout if kind == "num"]
-    pairs = [(a, b) for i, a in enumerate(num_cols) for b in num_cols[i:]]
-    exprs = ["count(1) AS `_n`"]
-    exprs += [f"sum(`_x{i}`) AS `_s{i}`" for i in range(len(num_cols))]
-    exprs += [
-        f"sum(`_x{num_cols.index(a)}` * `_x{num_cols.index(b)}`) AS `_p{num_cols.index(a)}_{num_cols.index(b)}`"
-        for a, b in pairs
-    ]
-    inputs = df.select(
-        *[F.col(c).cast("string").alias(f"_c{i}") for i, c in enumerate(cat_cols)],
-        *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(num_cols)],
-    ).where(" AND ".join([f"`_x{i}` IS NOT NULL" for i in range(len(num_cols))] or ["TRUE"]))
-    keys = [f"_c{i}" for i in range(len(cat_cols))]
-    grouped = inputs.groupBy(*keys).agg(*[F.expr(e) for e in exprs]) if keys else inputs.selectExpr(*exprs)
-    rows = grouped.limit(max_groups + 1).collect()
-    if len(rows) > max_groups:
-        return None
-    totals: dict[str, dict[str, int]] = {c: {} for c in cat_cols}
-    for r in rows:
-        for i, c in enumerate(cat_cols):
-            v = r[f"_c{i}"]
-            if v is not None:
-                totals[c][v] = totals[c].get(v, 0) + int(r["_n"])
-    cats, counts = _categories_from_counts(totals, max_categories)
-    model = FeatureModel(layout=list(layout), categories=cats, counts=counts)
-    d = model.width
-    # Slot descriptors: ("num", index into num_cols) or ("cat", index into cat_cols, value).
-    slots = []
-    for kind, c in layout:
-        if kind == "num":
-            slots.append(("num", num_cols.index(c)))
-        else:
-            slots += [("cat", cat_cols.index(c), v) for v in cats[c][:-1]]
-    total_n = 0
-    sums = np.zeros(d)
-    gram = np.zeros((d, d))
-    for r in rows:
-        n = int(r["_n"])
-        if n == 0:
-            continue
-        total_n += n
-        ind = np.array([1.0 if s[0] == "cat" and r[f"_c{s[1]}"] == s[2] else 0.0 for s in slots])
-        num_sum = {k: (r[f"_s{k}"] or 0.0) for k in range(len(num_cols))}
-        sums += np.array([num_sum[s[1]] if s[0] == "num" else n * ind[j] for j, s in enumerate(slots)])
-        for a in range(d):
-            for b in range(a, d):
-                sa, sb = slots[a], slots[b]
-                if sa[0] == "num" and sb[0] == "num":
-                    i, j = sorted((sa[1], sb[1]))
-                    v = r[f"_p{i}_{j}"] or 0.0
-                elif sa[0] == "num":
-                    v = num_sum[sa[1]] * ind[b]
-                elif sb[0] == "num":
-                    v = num_sum[sb[1]] * ind[a]
-                else:
-                    v = n * ind[a] * ind[b]
-                gram[a, b] += v
-                if a != b:
-                    gram[b, a] += v
-    return cats, counts, total_n, sums, gram
-
-
-def _moments_wide(df: DataFrame, model: FeatureModel) -> tuple[int, np.ndarray, np.ndarray]:
-    """Slot sums and Gram matrix from one global aggregate over the feature array."""
-    d = model.width
-    exprs = ["count(1) AS n"] + [f"sum(f[{i}]) AS s{i}" for i in range(d)]
-    exprs += [f"sum(f[{i}] * f[{j}]) AS g{i}_{j}" for i in range(d) for j in range(i, d)]
-    row = df.select(model.features_expr().alias("f")).selectExpr(*exprs).first()
-    sums = np.array([row[f"s{i}"] or 0.0 for i in range(d)], dtype=float)
-    gram = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            gram[i, j] = gram[j, i] = row[f"g{i}_{j}"] or 0.0
-    return int(row["n"]), sums, gram
+def _sums_by_category_pair(rows: DataFrame, cats: int, centres: Sequence[float]) -> DataFrame:
+    """Counts and centred sums of ``_x<k>`` over all rows (``a = b = -1``), per category
+    (``a = b``) and per pair of categories of two columns (``a < b``).
+
+    Rows are first summed per combination of categories, before the shuffle, so that a frequent
+    category costs one row per task.
+    """
+    nums = range(len(centres))
+    centred = rows.select(
+        *[f"_c{i}" for i in range(cats)], *[(F.col(f"_x{k}") - F.lit(m)).alias(f"_x{k}") for k, m in enumerate(centres)]
+    )
+    sums = [F.sum(f"_x{k}").alias(f"s{k}") for k in nums]
+    sums += [F.sum(F.col(f"_x{k}") * F.col(f"_x{m}")).alias(f"p{k}_{m}") for k in nums for m in nums if k <= m]
+    groups = centred.groupBy(*[f"_c{i}" for i in range(cats)]).agg(F.count(F.lit(1)).alias("n"), *sums)
+
+    def pair(a: int, b: int):
+        value = [F.col(f"_c{i}") if i >= 0 else F.lit(None).cast("string") for i in (a, b)]
+        return F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), value[0].alias("va"), value[1].alias("vb"))
+
+    pairs = [pair(-1, -1)] + [pair(a, b) for a in range(cats) for b in range(a, cats)]
+    totals = [c for c in groups.columns if not c.startswith("_c")]
+    return (
+        groups.select(F.explode(F.array(*pairs)).alias("pair"), *totals)
+        .where("pair.a < 0 OR (pair.va IS NOT NULL AND pair.vb IS NOT NULL)")
+        .groupBy("pair")
+        .agg(*[F.sum(c).alias(c) for c in totals])
+        .select("pair.*", *totals)
+    )
 
 
 def fit_feature_model(
-    df: DataFrame,
-    layout: Sequence[tuple[str, str]],
-    k: int = 3,
-    unseen: str = "error",
-    max_categories: int = MAX_CATEGORIES,
-    max_groups: int = MAX_GROUPS,
+    df: DataFrame, layout: Sequence[tuple[str, str]], k: int = 3, unseen: str = "error"
 ) -> FeatureModel:
     """Fit indexes, indicators, standardisation and ``k`` principal components on ``df``.
 
     Rows with a missing numeric input are left out of the fit.  ``unseen`` is what applying
     the model does with a category absent from ``df``: ``"error"`` fails the job naming the
-    column and value, ``"zeros"`` gives all-zero indicators.
-
-    Every moment the stages need comes from one grouped aggregate keyed by the categorical
-    values (see ``_moments_by_group``): an indicator slot is constant within a group, so
-    its sums and products follow from the group's row count and numeric sums.  When the
-    categorical columns have more than ``max_groups`` combinations, the categories are
-    counted first and the moments come from one wide aggregate over the feature array.
+    column and value, ``"zeros"`` gives all-zero indicators.  The covariance matrix, one row
+    and column per slot, has to fit in the driver's memory.
     """
-    grouped = _moments_by_group(df, layout, max_categories, max_groups)
-    if grouped is not None:
-        cats, counts, n, sums, gram = grouped
-        model = FeatureModel(layout=list(layout), categories=cats, counts=counts, unseen="zeros")
-    else:
-        cat_cols = [c for kind, c in layout if kind == "cat"]
-        num_cols = [c for kind, c in layout if kind == "num"]
-        complete = df.where(" AND ".join([f"`{c}` IS NOT NULL" for c in num_cols] or ["TRUE"]))
-        cats, counts = fit_categories(complete, cat_cols, max_categories) if cat_cols else ({}, {})
-        model = FeatureModel(layout=list(layout), categories=cats, counts=counts, unseen="zeros")
-        n, sums, gram = _moments_wide(complete, model)
+    cat_cols = [c for kind, c in layout if kind == "cat"]
+    num_cols = [c for kind, c in layout if kind == "num"]
+    xs = [f"_x{i}" for i in range(len(num_cols))]
+    rows = df.select(
+        *[F.col(c).cast("string").alias(f"_c{i}") for i, c in enumerate(cat_cols)],
+        *[F.col(c).cast("double").alias(x) for x, c in zip(xs, num_cols)],
+    ).dropna(subset=xs)
+    ranges = rows.agg(F.count(F.lit(1)), *[f(x) for x in xs for f in (F.avg, F.min, F.max)]).first()
+    n = int(ranges[0])
     if n < 2:
         raise ValueError("at least two training rows are needed to fit the feature stages")
-    mean = sums / n
-    cov = (gram - n * np.outer(mean, mean)) / (n - 1)
+    low, high = np.array(ranges[2::3], float), np.array(ranges[3::3], float)
+    centres = np.where(low == high, low, np.array(ranges[1::3], float))
+
+    sums = _sums_by_category_pair(rows, len(cat_cols), centres.tolist()).collect()
+    totals: dict[str, dict[str, int]] = {c: {} for c in cat_cols}
+    for r in sums:
+        if r["a"] == r["b"] >= 0:
+            totals[cat_cols[r["a"]]][r["va"]] = int(r["n"])
+    cats, counts = _ordered_categories(totals)
+    model = FeatureModel(layout=list(layout), categories=cats, counts=counts, unseen=unseen)
+
+    # The slot of each numeric input and of each category but the last of its column.
+    num_slot: list[int] = []
+    cat_slot: list[dict[str, int]] = []
+    width = 0
+    for kind, c in layout:
+        if kind == "num":
+            num_slot.append(width)
+            width += 1
+        else:
+            cat_slot.append({v: width + i for i, v in enumerate(cats[c][:-1])})
+            width += len(cats[c]) - 1
+    total = np.zeros(width)
+    gram = np.zeros((width, width))
+    for r in sums:
+        if r["a"] < 0:
+            total[num_slot] = [r[f"s{i}"] for i in range(len(num_cols))]
+            for i, si in enumerate(num_slot):
+                for j, sj in enumerate(num_slot[i:], i):
+                    gram[si, sj] = gram[sj, si] = r[f"p{i}_{j}"]
+            continue
+        a, b = cat_slot[r["a"]].get(r["va"]), cat_slot[r["b"]].get(r["vb"])
+        if a is None or b is None:
+            continue
+        gram[a, b] = gram[b, a] = r["n"]
+        if a == b:
+            total[a] = r["n"]
+            gram[a, num_slot] = gram[num_slot, a] = [r[f"s{i}"] for i in range(len(num_cols))]
+
+    cov = (gram - np.outer(total, total) / n) / (n - 1)
+    mean = total / n
+    mean[num_slot] += centres
     std = np.sqrt(np.clip(np.diag(cov), 0.0, None))
-    inv = np.where(std > 0, 1.0 / np.where(std > 0, std, 1.0), 0.0)
+    std[np.array(num_slot, int)[low == high]] = 0.0
+    inv = np.divide(1.0, std, out=np.zeros(width), where=std > 0)
     scaled_cov = cov * np.outer(inv, inv)
     values, vectors = np.linalg.eigh(scaled_cov)
     order = np.argsort(values)[::-1][:k]
-    comps = _orient(vectors[:, order])
     model.mean = mean.tolist()
     model.std = std.tolist()
-    model.components = comps.T.tolist()
+    model.components = _orient(vectors[:, order]).T.tolist()
     model.eigenvalues = values[order].tolist()
     model.total_variance = float(np.trace(scaled_cov))
-    model.unseen = unseen
     return model

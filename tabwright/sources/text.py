@@ -7,68 +7,70 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Files up to this size are read whole (one task per file) so their text is kept byte for
-# byte; larger files are split across tasks by the line reader.
-WHOLE_FILE_BYTES = 64 << 20
-
-
-def _whole_files(spark: SparkSession, path: str, max_bytes: int) -> DataFrame:
-    """Files of at most ``max_bytes``, each read whole and cut at line feeds: exact line
-    numbers, and a leading byte-order mark kept as part of the first line."""
-    files = (
-        spark.read.text(path, wholetext=True)
-        .where(F.col("_metadata.file_size") <= max_bytes)
-        .select(F.col("_metadata.file_name").alias("file_name"), "value")
-    )
-    # A final line feed ends the last line rather than starting an empty one.
-    body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
-        F.col("value")
-    )
-    lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\r?\n", -1))
-    return files.select("file_name", F.posexplode(lines).alias("pos", "value")).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "value"
-    )
+from tabwright.session import fresh_path
+
+# Hadoop decompresses files with these endings, so their size says nothing about their text.
+COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read every text file under ``path`` as ``(file_name, line_no, value)`` rows.
 
+    ``file_name`` is the base name and ``line_no`` counts from 1 in each file.  Lines end at a
+    line feed, and a carriage return before it belongs to the line end; a lone carriage return is
+    text.  A final line feed ends the last line rather than starting an empty one.
 
-def _split_files(spark: SparkSession, path: str, min_bytes: int) -> DataFrame:
-    """Files larger than ``min_bytes`` read by the splittable line reader, numbered exactly.
+    Files are split across tasks whatever their size.  Each split's lines are consecutive in
+    its task, so a line's number is the count of lines in the file's earlier splits plus its
+    position inside its split.  The counts, one row per split, are written to the shared folder
+    first: Spark then knows their size and broadcasts them as long as they are small.
 
-    Each split's lines are consecutive in its task, so a line's number is the count of
-    lines in the file's earlier splits plus its position inside its split.  The per-split
-    counts form a table of one row per split, summed per file with a window.  (The line
-    reader drops a byte-order mark at the start of a file.)
+    The line reader drops a byte-order mark at the start of a file.  What the file's size exceeds
+    its lines by tells whether there was one, and the mark is put back on the first line (not
+    for compressed files).
     """
-    lines = spark.read.text(path).where(F.col("_metadata.file_size") > min_bytes).select(
+    lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_size").alias("_size"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
         "value",
     )
-    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        lines.groupBy("_path", "_block")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-        .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    file = Window.partitionBy("_path")
+    before = file.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # Bytes in the file beyond its lines and one line feed for each: 3 for a mark, -1 for a last
+    # line without a line feed.
+    beyond = F.col("_size") - F.sum("_bytes").over(file) - F.sum("_n").over(file)
+    plain = ~F.col("_path").rlike(COMPRESSED)
+    splits = (
+        lines.groupBy("_path", "_block", "_size")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum(F.octet_length("value")).alias("_bytes"),
+            F.min("_pos").alias("_first"),
+        )
+        .select(
+            "_path",
+            "_block",
+            (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"),
+            (plain & beyond.isin(2, 3)).alias("_marked"),
+            F.when(plain & beyond.isin(-1, 2), F.sum("_n").over(file)).alias("_open"),
+        )
     )
-    return lines.join(blocks, ["_path", "_block"]).select(
-        "file_name", (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no"), "value"
+    counts = fresh_path(spark, "line_counts")
+    splits.write.parquet(counts)
+    splits = spark.read.schema(splits.schema).parquet(counts)
+    line_no = F.col("_pos") + F.col("_shift")
+    # The last line keeps its carriage return when no line feed follows.
+    ended = F.col("value").endswith("\r") & ~line_no.eqNullSafe(F.col("_open"))
+    text = F.when(ended, F.expr("left(value, length(value) - 1)")).otherwise(F.col("value"))
+    marked = F.when(F.col("_marked") & (line_no == 1), F.concat(F.lit("\ufeff"), text)).otherwise(text)
+    return lines.join(splits, ["_path", "_block"]).select(
+        "file_name", line_no.cast("int").alias("line_no"), marked.alias("value")
     )
 
 
-def read_lines(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """Read every text file under ``path`` as ``(file_name, line_no, value)`` rows.
-
-    ``file_name`` is the base name and ``line_no`` counts from 1 in each file.  A carriage
-    return before a line feed belongs to the line end.  Files up to ``whole_file_bytes``
-    are read whole, which keeps a leading byte-order mark (Hadoop's line reader drops it);
-    larger files are split across tasks so that no single file lands in one task.  The
-    choice is a filter on each file's size that Spark applies when it lists the files, so
-    neither reader opens the other's files and no file list passes through the driver.
-    """
-    return _whole_files(spark, path, whole_file_bytes).unionByName(_split_files(spark, path, whole_file_bytes))
-
-
 def _csv_field(c: Column) -> Column:
     """Render one value as a CSV field: quoted when it holds a comma, quote or line break."""
     text = c.cast("string")

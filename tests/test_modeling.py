@@ -200,19 +200,41 @@ def test_fit_handles_other_layouts_null_categories_and_fallback(spark):
     np.testing.assert_allclose(fm.mean, mean, atol=1e-9)
     np.testing.assert_allclose(fm.std, std, atol=1e-9)
     np.testing.assert_allclose(fm.components, comps, atol=1e-9)
-    # A category column with nulls (null rows get zero indicators), in both fitting paths.
-    layout = [("cat", "c"), ("num", "a")]
-    one_pass = fit_feature_model(df, layout, k=2)
-    two_pass = fit_feature_model(df, layout, k=2, max_groups=1)
+    # A category column with nulls (null rows get zero indicators).
+    fm = fit_feature_model(df, [("cat", "c"), ("num", "a")], k=2)
     present = pd.Series([v for v in c if v is not None]).value_counts()
     order = sorted(present.index, key=lambda v: (-present[v], v))
-    assert one_pass.categories["c"] == order == two_pass.categories["c"]
+    assert fm.categories["c"] == order
     x = np.column_stack([(c == v).astype(float) for v in order[:-1]] + [a])
     mean, std, comps = _numpy_stages(x, 2)
-    for fm in (one_pass, two_pass):
-        np.testing.assert_allclose(fm.mean, mean, atol=1e-9)
-        np.testing.assert_allclose(fm.std, std, atol=1e-9)
-        np.testing.assert_allclose(fm.components, comps, atol=1e-8)
+    np.testing.assert_allclose(fm.mean, mean, atol=1e-9)
+    np.testing.assert_allclose(fm.std, std, atol=1e-9)
+    np.testing.assert_allclose(fm.components, comps, atol=1e-8)
+
+
+def test_constant_input_scales_to_zero_and_leaves_the_components(spark):
+    rng = np.random.default_rng(5)
+    rows = [(0.1, float(x), float(x + y)) for x, y in rng.normal(size=(3000, 2))]
+    df = spark.createDataFrame(rows, "flat double, x double, y double")
+    with_flat = fit_feature_model(df, [("num", "flat"), ("num", "x"), ("num", "y")], k=2)
+    without = fit_feature_model(df, [("num", "x"), ("num", "y")], k=2)
+    assert with_flat.std[0] == 0.0
+    assert {r[0] for r in with_flat.transform(df).select(F.col("scaled")[0]).distinct().collect()} == {0.0}
+    np.testing.assert_allclose(np.array(with_flat.components)[:, 1:], without.components, atol=1e-12)
+    np.testing.assert_allclose(with_flat.explained_variance(), without.explained_variance(), atol=1e-12)
+
+
+def test_many_categories_fit_like_the_plain_matrix(spark):
+    rows = [(f"a{i:03}", f"b{j:03}", float(i * j % 7)) for i in range(110) for j in range(110) if (i + j) % 3 or i < j]
+    df = spark.createDataFrame(rows, "a string, b string, x double")
+    fm = fit_feature_model(df, [("cat", "a"), ("num", "x"), ("cat", "b")], k=1)
+    a, b, x = (np.array(v) for v in zip(*rows))
+    slots = [a == v for v in fm.categories["a"][:-1]] + [x] + [b == v for v in fm.categories["b"][:-1]]
+    matrix = np.column_stack(slots).astype(float)
+    np.testing.assert_allclose(fm.mean, matrix.mean(axis=0), atol=1e-9)
+    np.testing.assert_allclose(fm.std, matrix.std(axis=0, ddof=1), atol=1e-9)
+    top = np.linalg.eigvalsh(np.corrcoef(matrix.T))[-1]
+    assert fm.eigenvalues[0] == pytest.approx(top, abs=1e-8)
 
 
 def test_fitted_state_survives_repartitioning(spark, t_rows):

@@ -115,24 +115,31 @@ def test_lines_stream_equals_batch_after_restarts(spark, scratch):
     assert rejected == 5
 
 
-def test_large_files_are_split_and_numbered_exactly(spark, scratch):
+def test_lines_are_the_same_however_files_are_split(spark, scratch):
     os.makedirs(f"{scratch}/big")
-    text = "\n".join(f"{i},line number {i}" for i in range(1, 401)) + "\n"
-    with open(f"{scratch}/big/m.csv", "w") as f:
-        f.write(text)
-    with open(f"{scratch}/big/n.csv", "w") as f:
-        f.write("h\n1,x\n")
-    whole = sorted(tuple(r) for r in read_lines(spark, f"{scratch}/big").collect())
+    files = {
+        "long": "".join(f"{i},line number {i}\n" for i in range(1, 401)),
+        "marked": "\ufeffh\r\nlone\rreturn\r\n" + "ü,1\n" * 200 + "\n",
+        "marked_open": "\ufeffh\n" + "x\n" * 300 + "last\r",
+        "open": "h\n" * 300 + "last",
+        "empty": "",
+    }
+    for name, text in files.items():
+        with open(f"{scratch}/big/{name}", "wb") as f:
+            f.write(text.encode("utf-8"))
+    want = []
+    for name, text in files.items():
+        lines = text.replace("\r\n", "\n").split("\n")
+        want += [(name, i, v) for i, v in enumerate(lines[:-1] if lines[-1] == "" else lines, 1)]
+    whole = [tuple(r) for r in read_lines(spark, f"{scratch}/big").collect()]
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
     try:
-        split = read_lines(spark, f"{scratch}/big", whole_file_bytes=100)
-        assert split.rdd.getNumPartitions() > 10
-        got = sorted(tuple(r) for r in split.collect())
+        split = [tuple(r) for r in read_lines(spark, f"{scratch}/big").collect()]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
-    assert got == whole
-    assert ("m.csv", 400, "400,line number 400") in got and len(got) == 402
+    assert sorted(whole) == sorted(want)
+    assert sorted(split) == sorted(want)
 
 
 def test_hourly_counts_close_hours_after_the_allowance_and_drop_later_rows(spark, scratch):
