@@ -25,6 +25,7 @@ BROADCAST_BYTES = 64 << 20
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+AFTER_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]*"
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -146,20 +147,19 @@ def remove_contamination(
     Clean documents stay exactly as they are.  Rows that share a key share their spans.
     """
     found = find_contamination(docs, benchmark, key, text).where(F.size("spans") > 0)
-    hit = written(found.groupBy(F.col(key).alias("_key")).agg(F.flatten(F.collect_list("spans")).alias("_spans")), "contaminated")
+    hit = written(found.groupBy(F.col(key).alias("_key")).agg(_merged(F.array_sort(F.flatten(F.collect_list("spans")))).alias("_spans")), "contaminated")
     same = docs[key].eqNullSafe(hit["_key"])
     if whole_documents:
         return docs.join(hit, same, "left_anti")
-    words = F.array_remove(F.split(text, BETWEEN_WORDS), "")
-    gaps = F.split(text, WORD)  # before the first word, after it, after the second, ...
-    kept = F.transform(
-        words,
-        lambda w, i: F.when(
-            F.exists("_spans", lambda s: (i >= s["start"]) & (i < s["stop"])), F.lit("")
-        ).otherwise(F.concat(w, F.get(gaps, i + 1))),
-    )
-    cleaned = F.when(F.col("_spans").isNull(), F.col(text)).otherwise(F.concat(F.get(gaps, F.lit(0)), F.array_join(kept, "")))
-    return docs.join(hit, same, "left").withColumn(text, cleaned).select(*docs.columns)
+    # Each word with what follows it, cut once per document: a one-element generator keeps the
+    # lambda below from repeating it.
+    pieces = F.when(F.col("_spans").isNotNull(), F.regexp_extract_all(text, F.lit(WORD + AFTER_WORD), F.lit(0)))
+    cut = docs.join(hit, same, "left").withColumn("_pieces", F.explode(F.array(pieces)))
+    starts = F.concat(F.array(F.lit(0)), F.col("_spans.stop"))
+    stops = F.concat(F.col("_spans.start"), F.array(F.size("_pieces")))
+    kept = F.zip_with(starts, stops, lambda a, b: F.array_join(F.slice("_pieces", a + 1, F.greatest(b - a, F.lit(0))), ""))
+    cleaned = F.concat(F.regexp_extract(text, "^" + AFTER_WORD, 0), F.array_join(kept, ""))
+    return cut.withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(cleaned)).select(*docs.columns)
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
