@@ -28,15 +28,26 @@ def current_labels(labels: DataFrame) -> DataFrame:
     )
 
 
-def latest_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the recorded labels into a current-label table keyed by PassengerId.
+def merge_labels(spark: SparkSession, labels: DataFrame, target: str) -> DataFrame:
+    """Merge label records into the current-label table at ``target`` and return the table.
 
-    The merge replaces the row of every id present in the input and keeps the others, so
-    running it again on the same input leaves the table as it is.
+    Per passenger the newest record wins, stored or new, so older labels that arrive late and
+    records merged before change nothing.  ``records`` belongs to the winning merge: it counts the
+    passenger's records among the labels given there.
     """
-    target = fresh_path(spark, "latest_labels")
-    merged = current_labels(holdout_labels(spark, folder))
-    return upsert_by_key(spark, target, merged, KEY)
+
+    def newest(rows: DataFrame, key: str) -> DataFrame:
+        return prepare.latest_per_key(rows, key, ["recorded_at", "Survived"], ["records"]).select(
+            key, "Survived", "recorded_at", "records"
+        )
+
+    return upsert_by_key(spark, target, current_labels(labels), KEY, keep=newest)
+
+
+def latest_labels(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge the folder's recorded labels into the current-label table at ``target``, or into a
+    new table."""
+    return merge_labels(spark, holdout_labels(spark, folder), target or fresh_path(spark, "latest_labels"))
 
 
 LABEL_COVERAGE_SQL = """

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.recode import EMBARKED_CODES, recode
 from tabwright.operators import keyed, prepare
-from tabwright.plans.labels import current_labels
+from tabwright.plans.labels import current_labels, merge_labels
 
 PAIRS = [
     ("a", 2), ("a", 4), ("a", 6), ("b", 5), ("c", -3), ("c", -4),
@@ -136,3 +136,16 @@ def test_reports_of_different_shapes_are_written_in_one_table(spark):
     got_b = sorted((r.Embarked, r["count"]) for r in spark.read.json(f"{out}/report=ports").collect())
     assert (got_a[0].column_name, got_a[0]["count"], got_a[0].mean) == ("Age", 3, 1.5)
     assert got_b == [(0, 7), (2, 1)]
+
+
+def test_current_labels_keep_the_newest_record_over_merges(spark, tmp_path):
+    schema = "PassengerId long, Survived int, recorded_at timestamp"
+    at = [dt.datetime(2024, 1, day) for day in range(1, 5)]
+    first = spark.createDataFrame([(1, 0, at[1]), (1, 1, at[2]), (2, 0, at[1]), (2, 1, at[1])], schema)
+    want = {(1, 1, at[2], 2), (2, 1, at[1], 2)}
+    older = spark.createDataFrame([(1, 0, at[0]), (2, 0, at[1])], schema)
+    for labels in (first, first, older):
+        assert {tuple(r) for r in merge_labels(spark, labels, f"{tmp_path}/labels").collect()} == want
+    newer = spark.createDataFrame([(2, 0, at[3]), (3, 1, at[0])], schema)
+    got = {tuple(r) for r in merge_labels(spark, newer, f"{tmp_path}/labels").collect()}
+    assert got == {(1, 1, at[2], 2), (2, 0, at[3], 1), (3, 1, at[0], 1)}
