@@ -25,8 +25,10 @@ BROADCAST_BYTES = 64 << 20
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-AFTER_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]*"
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: The same in texts as they are written, where A-Z belong to words.
+WRITTEN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+AFTER_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*"
 
 
 def words_of(text: Column) -> Column:
@@ -147,13 +149,14 @@ def remove_contamination(
     Clean documents stay exactly as they are.  Rows that share a key share their spans.
     """
     found = find_contamination(docs, benchmark, key, text).where(F.size("spans") > 0)
-    hit = written(found.groupBy(F.col(key).alias("_key")).agg(_merged(F.array_sort(F.flatten(F.collect_list("spans")))).alias("_spans")), "contaminated")
+    spans = _merged(F.array_sort(F.flatten(F.collect_list("spans"))))
+    hit = written(found.groupBy(F.col(key).alias("_key")).agg(spans.alias("_spans")), "contaminated")
     same = docs[key].eqNullSafe(hit["_key"])
     if whole_documents:
         return docs.join(hit, same, "left_anti")
     # Each word with what follows it, cut once per document: a one-element generator keeps the
     # lambda below from repeating it.
-    pieces = F.when(F.col("_spans").isNotNull(), F.regexp_extract_all(text, F.lit(WORD + AFTER_WORD), F.lit(0)))
+    pieces = F.when(F.col("_spans").isNotNull(), F.regexp_extract_all(text, F.lit(WRITTEN_WORD + AFTER_WORD), F.lit(0)))
     cut = docs.join(hit, same, "left").withColumn("_pieces", F.explode(F.array(pieces)))
     starts = F.concat(F.array(F.lit(0)), F.col("_spans.stop"))
     stops = F.concat(F.col("_spans.start"), F.array(F.size("_pieces")))

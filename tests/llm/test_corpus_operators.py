@@ -298,3 +298,19 @@ def test_empty_tables(spark, docs):
     ):
         assert df.count() == 0
     assert decontamination.find_contamination(docs, benchmark).count() == len(TEXTS)
+
+
+def test_cut_passages_leave_everything_else_as_it_was(spark):
+    item = [f"w{i}" for i in range(12)]
+    leak = ", ".join(item)
+    texts = {
+        1: f" (Start) {leak}; mid-way\n{leak.upper()}!  The end. ",
+        2: leak,
+        3: f"\t{leak}",
+        4: "  Clean,  text. ",
+        5: None,
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    cleaned = {r.doc_id: r.text for r in decontamination.remove_contamination(docs, benchmark).collect()}
+    assert cleaned == {1: " (Start) mid-way\nThe end. ", 2: "", 3: "\t", 4: texts[4], 5: None}
