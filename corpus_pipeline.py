@@ -20,6 +20,8 @@ from tabwright.sources.tables import read_table
 
 #: A document whose language is less sure than this isn't text of any language learned.
 LEAST_SCORE = 0.1
+#: Words in a row that two places must share to count as a repeated passage.
+REPEATED_WORDS = 51
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,8 +44,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut later copies of long passages; documents that held nothing else go."""
-    return _with_length(remove_repeats(docs)).where(F.col("text").isNull() | (F.col("text") != ""))
+    """Cut later copies of passages of over 50 words; documents that held nothing else go."""
+    cleaned = remove_repeats(docs, length=REPEATED_WORDS, by_words=True)
+    return _with_length(cleaned).where(F.col("text").isNull() | (F.col("text") != ""))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

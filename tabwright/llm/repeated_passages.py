@@ -14,6 +14,9 @@ No machine holds the whole corpus, so the order is built in parts that can't mis
 3. The text of the other runs meets by gram, and each task orders what it gets.
 4. A gram of very many runs is dealt out to several tasks.  Each settles the repeats within its
    share and passes on one fingerprint for every distinct window, which meet by fingerprint.
+
+Passages can also be measured in words.  The hashes of a text's words then take the place of its
+bytes in all of this, and white space makes no difference.
 """
 
 from __future__ import annotations
@@ -27,12 +30,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.staging import written
-from tabwright.llm.text_arrays import byte_runs, window_hashes
+from tabwright.llm.text_arrays import Words, byte_runs, split_words, window_hashes
 from tabwright.sources.tables import read_table
 
 LENGTH = 400
 #: Bytes of the grams whose hashes choose where windows meet.
 GRAM = 160
+#: The same for passages measured in words.
+GRAM_WORDS = 20
 #: Runs of one gram that go to one task.
 SHARE = 2_000
 #: Bytes of runs ordered at once.
@@ -77,6 +82,10 @@ def _runs(data: np.ndarray, bounds: np.ndarray, length: int, gram: int) -> tuple
     return owner, first - bounds[owner], after - bounds[owner], values, np.isin(values, again)
 
 
+def _words(held: bytes) -> Words:
+    return split_words(np.frombuffer(held, np.uint8), np.array([0, len(held)]))
+
+
 def _row_id(key: str, text: str) -> F.Column:
     """Tells rows apart; rows that are equal in key and text share it, and their fate."""
     return F.xxhash64(F.col(key), F.col(text))
@@ -84,21 +93,26 @@ def _row_id(key: str, text: str) -> F.Column:
 
 def repeated_spans(
     docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, keep_first: bool = True,
-    runs_per_task: int = SHARE,
+    runs_per_task: int = SHARE, by_words: bool = False,
 ) -> DataFrame:
     """``row`` and the byte spans ``begin`` to ``stop`` covered by repeated passages; spans may overlap.
 
     A passage is any string of ``length`` bytes that begins at two places, in one text or in two.
+    With ``by_words`` it is any ``length`` successive words, and spans count words.
     With ``keep_first`` its occurrence in the smallest key, and there the first, isn't reported.
     A gram with more than ``runs_per_task`` runs is dealt out; that changes no result.
     """
-    gram = min(GRAM, length // 2)
+    gram = min(GRAM_WORDS if by_words else GRAM, length // 2)
+    unit = np.dtype(np.uint64 if by_words else np.uint8)
     rows = docs.select(_row_id(key, text).alias("row"), F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             ids = b.column(0).to_numpy()
             for at, data, bounds in byte_runs(b.column(1)):
+                if by_words:
+                    words = split_words(data, bounds)
+                    data, bounds = words.hashes, words.bounds
                 if len(data) < length:
                     continue
                 owner, first, last, value, twice = _runs(data, bounds, length, gram)
@@ -123,9 +137,10 @@ def repeated_spans(
             out, size = [], 0
             for row, key_, text_, found in zip(*(c.to_pylist() for c in b.columns), strict=True):
                 held = text_.encode()
+                held = _words(held).hashes.tobytes() if by_words else held
                 for r in found:
                     share = row % -(-r["n"] // runs_per_task)
-                    part = held[r["first"] : r["last"] + length]
+                    part = held[r["first"] * unit.itemsize : (r["last"] + length) * unit.itemsize]
                     out.append((r["gram"], share, r["n"], key_, row, r["first"], part))
                     size += len(part)
                 if size > POOL_BYTES:
@@ -146,13 +161,13 @@ def repeated_spans(
             for r in b.to_pylist():
                 group = (r["gram"], r["share"])
                 if size > POOL_BYTES and group != last:
-                    yield _settled(held, length, keep_first, runs_per_task)
+                    yield _settled(held, length, keep_first, runs_per_task, unit)
                     held, size = [], 0
                 held.append(r)
                 size += len(r["bytes"])
                 last = group
         if held:
-            yield _settled(held, length, keep_first, runs_per_task)
+            yield _settled(held, length, keep_first, runs_per_task, unit)
 
     settled = written(met.mapInArrow(settle, f"{SPANS}, {LEFT_OVER.replace('row long, ', '')}"), "settled")
     here = settled.where("begin is not null").select("row", "begin", "stop")
@@ -165,11 +180,11 @@ def repeated_spans(
     return here.union(elsewhere.select("row", F.col("start").alias("begin"), (F.col("start") + length).alias("stop")))
 
 
-def _settled(runs: list[dict], length: int, keep_first: bool, runs_per_task: int) -> pa.RecordBatch:
+def _settled(runs: list[dict], length: int, keep_first: bool, runs_per_task: int, unit: np.dtype) -> pa.RecordBatch:
     """Spans of windows with an equal among ``runs``; of shared-out grams also what is left open."""
     runs.sort(key=lambda r: (r["key"] is not None, r["key"] or 0, r["row"], r["first"]))
-    data = np.frombuffer(b"".join(r["bytes"] for r in runs), np.uint8)
-    sizes = np.array([len(r["bytes"]) for r in runs])
+    data = np.frombuffer(b"".join(r["bytes"] for r in runs), unit)
+    sizes = np.array([len(r["bytes"]) // unit.itemsize for r in runs])
     ends = np.cumsum(sizes)
     begins = ends - sizes
     prints = window_hashes(data, length)
@@ -209,9 +224,9 @@ def _settled(runs: list[dict], length: int, keep_first: bool, runs_per_task: int
     return pa.RecordBatch.from_arrays(columns, ["row", "begin", "stop", "fingerprint", "key", "start", "n"])
 
 
-def _with_spans(docs: DataFrame, key: str, text: str, length: int, keep_first: bool) -> DataFrame:
+def _with_spans(docs: DataFrame, key: str, text: str, length: int, keep_first: bool, by_words: bool = False) -> DataFrame:
     """``docs`` with ``_spans``, the repeated spans of each row's text, or null."""
-    spans = repeated_spans(docs, key, text, length, keep_first)
+    spans = repeated_spans(docs, key, text, length, keep_first, by_words=by_words)
     per_row = spans.groupBy(F.col("row").alias("_row")).agg(F.collect_set(F.struct("begin", "stop")).alias("_spans"))
     return docs.join(written(per_row, "spans"), _row_id(key, text) == F.col("_row"), "left").drop("_row")
 
@@ -226,24 +241,37 @@ def _merged(spans: list[dict] | None) -> list[tuple[int, int]]:
     return out
 
 
+def _in_bytes(held: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans of words as spans of bytes, each with the white space up to the next word."""
+    starts = _words(held).starts.tolist()
+    starts = [0, *starts[1:], len(held)]
+    return [(starts[a], starts[b]) for a, b in spans]
+
+
 def _rest(held: bytes, spans: list[tuple[int, int]]) -> bytes:
     cuts = [0, *(x for s in spans for x in s), len(held)]
     return b"".join(held[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True))
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, by_words: bool = False
+) -> DataFrame:
     """``docs`` with later copies of repeated passages cut out of ``text``; the first copy stays.
 
+    A passage has ``length`` bytes or more, or with ``by_words`` so many words.
     A character that a cut would split goes with it.  Null, empty and short texts stay as they are;
     rows equal in key and text are treated alike; every row stays, if need be with an empty text.
     """
-    spanned = _with_spans(docs, key, text, length, keep_first=True)
+    spanned = _with_spans(docs, key, text, length, keep_first=True, by_words=by_words)
     at, names = spanned.columns.index(text), docs.columns
 
+    def cleaned(held: bytes, spans: list[tuple[int, int]]) -> str:
+        return _rest(held, _in_bytes(held, spans) if by_words else spans).decode("utf-8", "ignore")
+
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             texts = [
-                _rest(t.encode(), _merged(s)).decode("utf-8", "ignore") if s else t
+                cleaned(t.encode(), _merged(s)) if s else t
                 for t, s in zip(b.column(at).to_pylist(), b.column(b.num_columns - 1).to_pylist(), strict=True)
             ]
             columns = [*b.columns[:at], pa.array(texts, pa.string()), *b.columns[at + 1 : -1]]

@@ -74,16 +74,17 @@ def split_words(data: np.ndarray, bounds: np.ndarray) -> Words:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span, from running sums of a polynomial in an odd base."""
+    """A 64-bit hash of the bytes, or word hashes, of each span, from running sums of a polynomial in an odd base."""
+    values = _BYTES[data] if data.dtype == np.uint8 else data
     with np.errstate(over="ignore"):
         powers = np.cumprod(np.append(_U(1), np.full(len(data), _BASE, dtype=_U)), dtype=_U)
         back = np.cumprod(np.append(_U(1), np.full(len(data), pow(_BASE, -1, 1 << 64), dtype=_U)), dtype=_U)
-        sums = np.append(_U(0), np.cumsum(_BYTES[data] * powers[:-1], dtype=_U))
+        sums = np.append(_U(0), np.cumsum(values * powers[:-1], dtype=_U))
         return spread((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(_U))
 
 
 def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """The hash of the ``length`` bytes from every position that has so many after it."""
+    """The hash of the ``length`` bytes, or word hashes, from every position that has so many after it."""
     starts = np.arange(max(0, len(data) - length + 1))
     return span_hashes(data, starts, starts + length)
 

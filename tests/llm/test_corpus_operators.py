@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tabwright.llm import decontamination, language_id, main_text, near_duplicates, nearest, packing, quality
 from tabwright.llm import repeated_passages, token_counts, token_shards
 from tabwright.llm.tokenizing import DEFAULT_TOKENIZER
@@ -187,6 +188,19 @@ def test_the_first_copy_of_a_passage_stays(docs):
     assert cleaned[1] == TEXTS[1] and cleaned[2] == "" and cleaned[8] is None and cleaned[7] == TEXTS[7]
 
 
+def test_the_corpus_keeps_one_copy_of_short_worded_passages(spark):
+    shared, shorter = prose(50, 51), prose(51, 50)
+    assert len(shared) < 400
+    texts = {
+        1: f"{prose(52, 90)} {shared} end", 2: f"Other\n{shared.replace(' ', '  ')} words  stay", 3: shared, 4: f"a {shorter} b",
+        5: f"c {shorter} d", 6: None, 7: "",
+    }
+    rows = [(i, t, len(t or "")) for i, t in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert got == {1: texts[1], 2: "Other\nwords  stay", 4: texts[4], 5: texts[5], 6: None}
+
+
 def test_benchmark_passages(spark, docs):
     low = lambda t: re.findall(decontamination.WORD, (t or "").translate({c: c + 32 for c in range(65, 91)}))
     items = {1: " ".join(PASSAGE.split()[30:55]).upper(), 2: "Two, words!", 3: None, 4: "", 5: prose(1, 12), None: "lost id"}
