@@ -18,8 +18,6 @@ from tabwright.llm.repeated_passages import remove_repeats
 from tabwright.llm.staging import written
 from tabwright.sources.tables import read_table
 
-#: A document whose language is less sure than this isn't text of any language learned.
-LEAST_SCORE = 0.1
 #: Words in a row that two places must share to count as a repeated passage.
 REPEATED_WORDS = 51
 
@@ -29,12 +27,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     The model learns from the documents' own language tags; without any tag, all documents stay.
     """
-    model = fit_languages(docs)
+    model = fit_languages(docs, reject_unknown=True)
     if model is None:
         return docs
     found = identify_languages(docs, model, keep_text=True)
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE)
-    return found.where(known).select(*docs.columns)
+    return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

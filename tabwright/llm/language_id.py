@@ -4,12 +4,16 @@ Texts become hashed character n-gram profiles.  Linear support vector machines,
 rest, pick the language family.  Within the family one machine per pair of languages decides
 between those two alone, and the language with the most wins is chosen, so close relatives are
 told apart by what differs between them.
+
+Some machine always wins, so the winner says nothing about texts in languages never learned.  Those
+lie close to the machines' borders.  Where examples were set aside from the fit, their margins
+tell how far from the borders the texts of each language lie, and what falls short is undetermined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import combinations
 
 import numpy as np
@@ -99,6 +103,8 @@ class LanguageModel:
     languages: list[str]
     families: dict[str, np.ndarray]
     pairs: dict[tuple[str, str], np.ndarray]
+    #: Per language, the margin that a text needs; a language without one takes every text it wins.
+    least: dict[str, float] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, x: np.ndarray, labels: np.ndarray) -> LanguageModel:
@@ -113,9 +119,29 @@ class LanguageModel:
                 pairs[a, b] = fit_machine(x[either], labels[either] == a)
         return cls(languages, families, pairs)
 
+    def set_least_margins(self, x: np.ndarray, labels: np.ndarray) -> None:
+        """Ask two fifths of the margin that all but a hundredth of these examples, unseen in the fit, have."""
+        language, _, margin = self.judge(x)
+        for name in self.languages:
+            mine = margin[(labels == name) & (language == name)]
+            if len(mine) and np.isfinite(mine).all():
+                low = float(np.quantile(mine, 0.01))
+                self.least[name] = low - 0.6 * abs(low)
+
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The language of each profile and a score from 0 to 1: the family's probability times the
-        least probability by which the language won its pairs."""
+        """The language and score of each profile; undetermined with score 0 where the margin is too small."""
+        language, score, margin = self.judge(x)
+        unknown = margin < np.array([self.least.get(name, -np.inf) for name in language])
+        language[unknown], score[unknown] = UNDETERMINED, 0
+        return language, score
+
+    def judge(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The best language of each profile, a score from 0 to 1 and the margin.
+
+        The score is the family's probability times the least probability by which the language won
+        its pairs.  The margin is the mean of the family machine's and the closest pair's; it is
+        infinite where there is only one language to choose from.
+        """
         x = np.hstack([x, np.ones((len(x), 1), np.float32)])
         names = sorted({family_of(x) for x in self.languages})
         if self.families:
@@ -123,31 +149,39 @@ class LanguageModel:
             odds = np.exp(4 * (margins - margins.max(axis=1, keepdims=True)))
             odds /= odds.sum(axis=1, keepdims=True)
         else:
-            odds = np.ones((len(x), 1))
+            margins, odds = np.full((len(x), 1), np.inf), np.ones((len(x), 1))
         chosen = odds.argmax(axis=1)
         language, score = np.empty(len(x), dtype=object), odds.max(axis=1).astype(float)
+        margin = margins.max(axis=1).astype(float)
         for i, f in enumerate(names):
             mine = np.flatnonzero(chosen == i)
             members = [m for m in self.languages if family_of(m) == f]
             wins = np.zeros((len(mine), len(members)))
-            least = np.ones((len(mine), len(members)))
+            least = np.full((len(mine), len(members)), np.inf)
             for a, b in combinations(range(len(members)), 2):
-                p = 1 / (1 + np.exp(-4 * (x[mine] @ self.pairs[members[a], members[b]])))
-                for m, q in ((a, p), (b, 1 - p)):
-                    wins[:, m] += q >= 0.5
+                lead = x[mine] @ self.pairs[members[a], members[b]]
+                for m, q in ((a, lead), (b, -lead)):
+                    wins[:, m] += q >= 0
                     least[:, m] = np.minimum(least[:, m], q)
-            best = (wins + least).argmax(axis=1)  # ties go to the clearer winner
+            sure = 1 / (1 + np.exp(-4 * least))
+            best = (wins + sure).argmax(axis=1)  # ties go to the clearer winner
             language[mine] = np.array(members, dtype=object)[best]
-            score[mine] *= least[np.arange(len(mine)), best]
-        return language, score
+            score[mine] *= sure[np.arange(len(mine)), best]
+            closest = least[np.arange(len(mine)), best]
+            if len(members) > 1:
+                margin[mine] = (margin[mine] + closest) / 2 if self.families else closest
+        return language, score, margin
 
 
 def fit_languages(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE
+    docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE,
+    reject_unknown: bool = False,
 ) -> LanguageModel | None:
     """Fit on a sample of ``docs`` with about ``per_language`` documents of each language.
 
     Rows with a null language or without letters are no examples; without any there is no model.
+    With ``reject_unknown`` a fifth of the sample is set aside to learn which margins texts of each
+    language have, and texts that fit none are undetermined.  That takes two languages or more.
     """
     known = docs.select(key, text, lang).where(F.col(lang).isNotNull())
     sample = sample_per_label(known, key, lang, per_language).where(has_letters(F.col(text))).select(lang, text)
@@ -161,7 +195,17 @@ def fit_languages(
     if not len(found):
         return None
     x = np.frombuffer(b"".join(found["profile"].to_pylist()), np.float16).reshape(-1, BUCKETS).astype(np.float32)
-    return LanguageModel.fit(x, np.array(found["lang"].to_pylist()))
+    labels = np.array(found["lang"].to_pylist())
+    if not reject_unknown:
+        return LanguageModel.fit(x, labels)
+    # Every fifth example of each language, so that none is left without examples to learn from.
+    order = np.argsort(labels, kind="stable")
+    place = np.empty(len(labels), int)
+    place[order] = np.arange(len(labels)) - np.searchsorted(labels[order], labels[order])
+    aside = place % 5 == 4
+    model = LanguageModel.fit(x[~aside], labels[~aside])
+    model.set_least_margins(x[aside], labels[aside])
+    return model
 
 
 def has_letters(text: Column) -> Column:
@@ -173,8 +217,8 @@ def identify_languages(
 ) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, and without its text unless ``keep_text``.
 
-    A text that is null or has no letters gets ``und`` with score 0, and so does every text if
-    there is no model.  Every row is kept.
+    A text that is null, has no letters or fits no language of a model that rejects unknown ones gets
+    ``und`` with score 0, and so does every text if there is no model.  Every row is kept.
     """
     others = [c for c in docs.columns if c != text]
     passed = [*others, text] if keep_text else others

@@ -284,6 +284,16 @@ def test_languages_are_told_apart(spark):
     assert language_id.fit_languages(docs.limit(0)) is None
 
 
+def test_the_corpus_keeps_only_languages_it_knows(spark):
+    # Invented languages: two of one family, one of another, and letters that belong to none.
+    own = {"da": "ikke hvad meget og jeg", "sv": "inte vad mycket och jag", "fi": "ja ettei hyvin talossa"}
+    rng = random.Random(3)
+    rows = [(i, " ".join(rng.choice(own[lang].split()) for _ in range(25)), lang) for i in range(300) for lang in [("da", "sv", "fi")[i % 3]]]
+    rows += [(900 + i, " ".join("".join(rng.choices("bcdfghklmpqrwxz", k=6)) for _ in range(40)), None) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == set(range(300))
+
+
 def test_quality_on_unseen_documents(spark):
     rows = []
     for i in range(400):
