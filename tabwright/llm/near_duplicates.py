@@ -9,10 +9,11 @@
    drops pairs that are clearly too different.
 4. The full sets of the remaining pairs decide.
 
-In a list of more than ``LIST`` classes not everybody meets: such lists come from large groups of
-edited copies.  Each member meets the list's most typical members (those with the fewest hashes
-of their own) and its neighbours in order of size.  Copies that share an edit also share that
-edit's shorter list.
+Lists of more than ``LIST`` classes mostly come from large groups of edited copies, where a few links
+join everybody.  So each member first meets the list's most typical members (those with the fewest
+hashes of their own) and its neighbours in order of size.  Members that no chain of links joined by
+then are compared all with all: the list is split into blocks, and every two blocks whose sizes
+can match meet in a task of their own.
 """
 
 from __future__ import annotations
@@ -39,6 +40,10 @@ SHARED = 0.625
 LIST = 64
 #: Typical members, and neighbours by size, that each member of a longer list meets.
 TYPICAL, BESIDE = 16, 4
+#: Classes in a block of a longer list.
+BLOCK = 256
+#: Sizes of near-duplicates differ by less than this factor.
+NEAR_SIZE = 1.25
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -83,8 +88,9 @@ def sketched(docs: DataFrame, key: str, text: str) -> DataFrame:
     return rows.mapInArrow(sketch, "doc long, n_shingles long, digest binary, sketch array<long>")
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of classes that meet in an inverted list; ``classes`` has doc, n_shingles, sketch."""
+def inverted_lists(classes: DataFrame) -> DataFrame:
+    """A written table of each class's rarest hashes: doc, n_shingles, ``value``, its number of ``holders``
+    and ``own``, the class's hashes that nobody else has.  ``classes`` has doc, n_shingles, sketch."""
     retained = classes.select("doc", "n_shingles", F.size("sketch").alias("k"), F.explode("sketch").alias("value"))
     holders = retained.groupBy("value").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     shared = retained.join(holders, "value")
@@ -93,9 +99,13 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
     ranked = shared.withColumn("own", F.col("k") - F.count(F.lit(1)).over(mine)).withColumn(
         "place", F.col("own") + F.row_number().over(mine.orderBy("holders", "value"))
     )
-    entered = written(
+    return written(
         ranked.where(F.col("place") <= F.col("k") - F.floor(F.col("k") * SHARED) + 1).drop("k", "place"), "lists"
     )
+
+
+def candidate_pairs(entered: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of classes that meet in an inverted list; in long lists not everybody does."""
     short, long = entered.where(F.col("holders") <= LIST), entered.where(F.col("holders") > LIST)
 
     def side(lists: DataFrame, name: str) -> DataFrame:
@@ -126,10 +136,58 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
     neighbours = neighbours.mapInArrow(beside, "a long, n_a long, b long, n_b long")
     columns = ["a", "n_a", "b", "n_b"]
     met = all_pairs.select(columns).union(with_hubs.select(columns)).union(neighbours)
-    near_size = 100 * F.least("n_a", "n_b") >= 80 * F.greatest("n_a", "n_b")
+    near_size = NEAR_SIZE * F.least("n_a", "n_b") >= F.greatest("n_a", "n_b")
     return met.where(near_size & (F.col("a") != F.col("b"))).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def unjoined_pairs(entered: DataFrame, classes: DataFrame, component: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` that share a long list and enough of their sketches, but no component yet."""
+    long = entered.where(F.col("holders") > LIST).select("value", "doc", "n_shingles")
+    long = long.join(component.toDF("doc", "part"), "doc", "left").withColumn("part", F.coalesce("part", "doc"))
+    parts = long.groupBy("value", "part").agg(F.count(F.lit(1)).alias("n"))
+    split = parts.groupBy("value").agg(F.max_by("part", F.struct("n", "part")).alias("largest"), F.count(F.lit(1)).alias("parts"))
+    # The largest part is one group already: its members only meet the others.
+    members = long.join(split.where("parts > 1").drop("parts"), "value").select(
+        "value", "doc", "n_shingles", "part", (F.col("part") != F.col("largest")).alias("other"),
+        F.floor(F.log("n_shingles") / F.log(F.lit(NEAR_SIZE))).alias("band"),
+    )
+    members = written(members, "unjoined")
+    kind = ["value", "other", "band"]
+    sizes = members.groupBy(*kind).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    blocks = sizes.select(*kind, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    named = F.struct("other", "band", "block")
+    left, right = blocks.select("value", named.alias("x")), blocks.select("value", named.alias("y"))
+    meet = left.join(right, "value").where("x <= y and y.other and abs(x.band - y.band) <= 1")
+    sent = meet.select("value", "x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("mine"))
+    dealt = members.join(sizes, kind).withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")))
+    dealt = dealt.select("value", named.alias("mine"), "doc", "n_shingles", "part").join(classes.select("doc", "sketch"), "doc")
+    met = dealt.join(sent, ["value", "mine"]).select(
+        "value", "x", "y", (F.col("mine") == F.col("x")).alias("first"), "doc", "n_shingles", "part", "sketch"
+    )
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        first, doc, n, part = (block[c].to_numpy() for c in ("first", "doc", "n_shingles", "part"))
+        sketches = list(_lists(pa.concat_arrays(block["sketch"].chunks)))
+        k = np.array([len(s) for s in sketches])
+        values, column, holders = np.unique(np.concatenate(sketches), return_inverse=True, return_counts=True)
+        shared = holders > 1
+        held = np.zeros((len(doc), int(shared.sum())), np.float32)
+        row = np.repeat(np.arange(len(doc)), k)
+        held[row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]] = 1
+        # A block that meets itself has one side only.
+        x = np.flatnonzero(first)
+        y = x if first.all() else np.flatnonzero(~first)
+        common = held[x] @ held[y].T
+        union = np.minimum(SKETCH, k[x][:, None] + k[y] - common)
+        near = np.minimum(n[x][:, None], n[y]) * NEAR_SIZE >= np.maximum(n[x][:, None], n[y])
+        i, j = np.nonzero(near & (common >= SHARED * union) & (part[x][:, None] != part[y]))
+        a, b = doc[x[i]], doc[y[j]]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return met.groupBy("value", "x", "y").applyInArrow(compare, "a long, b long").distinct()
+
+
 def _estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs whose union sketch has enough hashes of both."""
     sketches = classes.select("doc", "sketch")
@@ -191,9 +249,15 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
         sets.where("n_shingles > 0").join(firsts.select(F.col("first").alias("doc")), "doc", "left_semi").dropDuplicates(["doc"]).drop("digest"),
         "classes",
     )
-    likely = written(_estimated(candidate_pairs(classes), classes), "likely")
+    lists = inverted_lists(classes)
+    likely = written(_estimated(candidate_pairs(lists), classes), "likely")
     links = written(_confirmed(likely, docs, key, text, percent), "confirmed")
-    component = connected_components(links)
+    component = written(connected_components(links), "components")
+    unjoined = written(_estimated(unjoined_pairs(lists, classes, component), classes), "likely")
+    unjoined = unjoined.join(likely, ["a", "b"], "left_anti")  # those were compared
+    if not unjoined.isEmpty():
+        more = written(_confirmed(unjoined, docs, key, text, percent), "confirmed")
+        component = connected_components(component.toDF("a", "b").union(more))
     found = members.join(component.toDF("class", "component"), "class", "left")
     smallest = F.coalesce("component", "class")
     return found.select(

@@ -151,6 +151,25 @@ def test_a_large_group_of_edited_copies(spark):
     assert got == components({i: shingles(t) for i, t in texts.items()})
 
 
+def test_copies_that_meet_only_in_crowded_lists(spark):
+    # 150 changed texts in two versions each crowd the lists of one text's 12 light copies.
+    rng = random.Random(8)
+    base = [f"{w}{i}" for i, w in enumerate(prose(8, 300).split(" "))]
+    texts = {}
+    for i in range(150):
+        at = rng.randrange(260)
+        words = base[:at] + [f"other{i}x{k}" for k in range(20)] + base[at + 20 : 300 - i % 12]
+        texts[2 * i], texts[2 * i + 1] = " ".join([*words, "old"]), " ".join([*words, "new"])
+    for i in range(12):
+        words = base[: 300 - i] + ["end"]
+        words[rng.randrange(20, 130)] = f"edit{i}"
+        words[rng.randrange(150, 270)] = f"change{i}"
+        texts[1000 + i] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(docs).collect()}
+    assert got == {i: 1000 if i >= 1000 else i - i % 2 for i in texts}
+
+
 def covered(texts: dict[int, str | None], length: int) -> dict[int, bytearray]:
     """Marks each byte inside a string of ``length`` bytes that begins at two places."""
     held = {i: (t or "").encode() for i, t in texts.items()}
