@@ -1,13 +1,13 @@
 """Packing documents into fixed-length training sequences with a controlled source mixture.
 
-Each source is a queue of documents.  In every turn of a deficit round-robin a queue earns
-credit in proportion to its target share and sends whole documents while its credit lasts;
-what it couldn't spend carries over.  The sent documents form one stream, which is cut into
-windows, so every window but the last is full and each holds close to the target shares.
-
-A document is sent in the first turn by which its queue has earned all tokens up to the
-document's end.  That turn follows from a running total alone, so the schedule needs no
-sequential pass: deficits carry over windows and partitions because the totals do.
+Each source is a queue of documents, read as one stream of tokens.  In every turn of a deficit
+round-robin a queue earns credit in proportion to its target share, a window's length for all
+queues together, and sends so many tokens, cutting documents where the credit ends.  Only the
+fraction of a token that it couldn't send carries over.  So every window but the last is full and
+holds the target shares, to within a few tokens.
+
+What a queue has sent after any turn follows from its credit alone, so the schedule needs no
+sequential pass, and deficits carry over windows and partitions.
 """
 
 from __future__ import annotations
@@ -53,10 +53,23 @@ def encoded(docs: DataFrame, key: str, source: str, text: str, tokenizer: str, e
     return written(rows.mapInArrow(encode, schema), "encoded")
 
 
+def turns(first: int, n: int, credit: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The turns that send tokens ``first`` to ``first + n`` of a queue, and where each one's part begins and ends."""
+    if credit >= 1:
+        turn = np.arange(int(first / credit), int((first + n) / credit) + 3)
+        begin, end = np.floor((turn - 1) * credit), np.floor(turn * credit)
+    else:  # most turns send nothing
+        end = np.arange(first + 1, first + n + 1)
+        begin, turn = end - 1, np.ceil(end / credit)
+    begin, end = np.maximum(begin, first), np.minimum(end, first + n)
+    sent = end > begin
+    return turn[sent].astype(np.int64), begin[sent].astype(np.int64), end[sent].astype(np.int64)
+
+
 def stream_positions(
     sizes: DataFrame, window: int, mixture: Mapping[str | None, float] | None = None
 ) -> DataFrame:
-    """Where each document starts in the packed stream: ``row`` and ``position``.
+    """Where each document's parts lie in the packed stream: ``row`` and ``parts`` (start, length, position).
 
     ``sizes`` has row, key, queue and doc_tokens.  ``mixture`` gives a queue's target share;
     by default, and for queues it leaves out, that is the queue's share of all tokens.  Once a
@@ -72,11 +85,27 @@ def stream_positions(
         queues = queues.join(F.broadcast(targets), F.col("queue").eqNullSafe(F.col("target_queue")), "left")
         share = F.coalesce(F.col("target"), share)
     queues = queues.select(F.col("queue").alias("_queue"), "_first", (share * window).alias("_credit"))
-    earned = F.col("before") - F.col("_first") + F.col("doc_tokens")
-    turns = placed.join(queues, F.col("queue").eqNullSafe(F.col("_queue"))).select(
-        "row", "key", "queue", "doc_tokens", F.ceil(earned / F.col("_credit")).alias("turn")
+    queued = placed.join(queues, F.col("queue").eqNullSafe(F.col("_queue"))).select(
+        "row", "queue", (F.col("before") - F.col("_first")).alias("first"), "doc_tokens", "_credit"
     )
-    return running_total(turns, ["turn", "queue", "key", "row"], "doc_tokens", "position").select("row", "position")
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            first = b.column(2).to_numpy()
+            parts = [turns(*r) for r in zip(*(c.to_pylist() for c in b.columns[2:]), strict=True)]
+            if not parts:
+                continue
+            of = np.repeat(np.arange(len(parts)), [len(t) for t, _, _ in parts])
+            turn, begin, end = (np.concatenate(c) for c in zip(*parts, strict=True))
+            made = [pa.array(x) for x in (turn, begin, begin - first[of], end - begin)]
+            yield pa.RecordBatch.from_arrays(
+                [*(c.take(pa.array(of)) for c in b.columns[:2]), *made], ["row", "queue", "turn", "place", "start", "length"]
+            )
+
+    parts = queued.mapInArrow(deal, "row long, queue string, turn long, place long, start long, length long")
+    # The ranges are found by a first look at the rows, so the parts are made once and kept.
+    parts = running_total(written(parts, "parts"), ["turn", "queue", "place"], "length", "position")
+    return parts.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "length", "position"))).alias("parts"))
 
 
 def _everything():
@@ -86,6 +115,17 @@ def _everything():
     return Window.partitionBy(F.lit(0))
 
 
+def joined_parts(parts: list[dict]) -> list[tuple[int, int, int]]:
+    """Start, end and position of a document's parts; parts that follow each other in the stream are one."""
+    out: list[tuple[int, int, int]] = []
+    for p in parts:
+        start, at = p["start"], p["position"]
+        if out and at - start == out[-1][2] - out[-1][0]:
+            start, _, at = out.pop()
+        out.append((start, p["start"] + p["length"], at))
+    return out
+
+
 def pack(
     docs: DataFrame,
     key: str = "doc_id",
@@ -112,20 +152,21 @@ def pack(
         for b in batches:
             out: list[tuple] = []
             keys = b.column(0).to_pylist()
-            for k, n, held, at in zip(keys, *(c.to_pylist() for c in b.columns[1:]), strict=True):
+            for k, n, held, parts in zip(keys, *(c.to_pylist() for c in b.columns[1:]), strict=True):
                 ids = np.frombuffer(held, dtype="<u2" if len(held) == 2 * n else "<u4").astype("<u4")
-                start = 0
-                while start < n:
-                    sequence, offset = divmod(at + start, window)
-                    length = min(n - start, window - offset)
-                    out.append((k, start, length, zlib.crc32(ids[start : start + length]), n, sequence, offset))
-                    start += length
-            yield pa.RecordBatch.from_pylist([dict(zip(target.names, r, strict=True)) for r in out], schema=target)
+                for start, end, at in joined_parts(parts):
+                    while start < end:
+                        sequence, offset = divmod(at, window)
+                        length = min(end - start, window - offset)
+                        out.append((k, start, length, zlib.crc32(ids[start : start + length]), n, sequence, offset))
+                        start, at = start + length, at + length
+            columns = zip(*out, strict=True) if out else [[]] * len(target)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, target.types, strict=True)], schema=target)
 
     names = [key, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     key_type = pa.int64() if kind == "bigint" else pa.int32() if kind == "int" else pa.string()
     target = pa.schema([(n, pa.int64() if i else key_type) for i, n in enumerate(names)])
-    joined = table.join(positions, "row").select("key", "doc_tokens", "ids", "position")
+    joined = table.join(positions, "row").select("key", "doc_tokens", "ids", "parts")
     return joined.mapInArrow(cut, f"`{key}` {kind}, {PIECES}")
 
 

@@ -113,6 +113,17 @@ def test_windows_hold_the_sources_shares(spark):
     assert len(middle) > 10 and all(0.15 < x < 0.35 for x in middle)
 
 
+def test_windows_share_out_long_documents(spark):
+    rows = [(i, prose(i, 3000 if i % 10 else 9000), f"s{i % 10}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    packed = packing.pack(docs).join(docs.select("doc_id", "source"), "doc_id")
+    total = {r.source: r.n for r in packed.groupBy("source").agg(F.sum("length").alias("n")).collect()}
+    last = packed.agg(F.max("sequence_id")).first()[0]
+    held = packed.where(F.col("sequence_id") < last).groupBy("sequence_id", "source").agg(F.sum("length").alias("n")).collect()
+    assert len(held) == 10 * last > 100
+    assert all(abs(r.n - 2048 * total[r.source] / sum(total.values())) <= 11 for r in held)
+
+
 def shingles(text: str | None) -> frozenset:
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate({c: c + 32 for c in range(65, 91)}))
     return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
