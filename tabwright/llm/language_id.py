@@ -194,17 +194,18 @@ def fit_languages(
     found = sample.mapInArrow(profile, "lang string, profile binary").toArrow()
     if not len(found):
         return None
-    x = np.frombuffer(b"".join(found["profile"].to_pylist()), np.float16).reshape(-1, BUCKETS).astype(np.float32)
     labels = np.array(found["lang"].to_pylist())
+    x = np.frombuffer(b"".join(found["profile"].to_pylist()), np.float16).reshape(-1, BUCKETS)
+    del found  # only one copy of the profiles stays beside the one that the machines are fitted on
     if not reject_unknown:
-        return LanguageModel.fit(x, labels)
+        return LanguageModel.fit(x.astype(np.float32), labels)
     # Every fifth example of each language, so that none is left without examples to learn from.
     order = np.argsort(labels, kind="stable")
     place = np.empty(len(labels), int)
     place[order] = np.arange(len(labels)) - np.searchsorted(labels[order], labels[order])
     aside = place % 5 == 4
-    model = LanguageModel.fit(x[~aside], labels[~aside])
-    model.set_least_margins(x[aside], labels[aside])
+    model = LanguageModel.fit(x[~aside].astype(np.float32), labels[~aside])
+    model.set_least_margins(x[aside].astype(np.float32), labels[aside])
     return model
 
 
