@@ -37,6 +37,8 @@ ASIDE_NAMES = re.compile(
     r"modal|nav\w*|newsletter|notices?|popup|promo\w*|related|reply|replies|respond|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|toolbar|widget|complementary|contentinfo|search)(?![a-z])"
 )
+#: Elements whose names describe the page or the article, not a part to leave out.
+WHOLE_TAGS = frozenset("html body main article".split())
 MAIN_NAMES = re.compile(r"(?<![a-z])(main|article)(?![a-z])")
 
 # A wrapper node is [label, pages, text digest or None once it varied, characters, characters in links, children].
@@ -98,7 +100,23 @@ def merge(a: Wrapper, b: Wrapper) -> Wrapper:
 
 def _set_aside(label: str) -> bool:
     tag, _, names = label.partition(" ")
-    return tag in ASIDE_TAGS or bool(ASIDE_NAMES.search(names))
+    return tag in ASIDE_TAGS or tag not in WHOLE_TAGS and bool(ASIDE_NAMES.search(names))
+
+
+def _around_article(page: Page) -> set[int]:
+    """The elements around the page's marked article: its main element, or else its longest article."""
+    sizes = [0] * len(page.slots)
+    for slot, text, _ in page.pieces:
+        sizes[slot] += len(text)
+    for i in range(len(page.slots) - 1, 0, -1):
+        sizes[page.slots[i].parent] += sizes[i]
+    tags = [slot.tag for slot in page.slots]
+    marked = [i for i, tag in enumerate(tags) if tag == ("main" if "main" in tags else "article")]
+    around, i = set(), max(marked, key=lambda i: sizes[i], default=0)
+    while i > 0:
+        i = page.slots[i].parent
+        around.add(i)
+    return around
 
 
 def content_slots(page: Page, wrapper: Wrapper | None) -> set[int]:
@@ -115,10 +133,14 @@ def content_slots(page: Page, wrapper: Wrapper | None) -> set[int]:
         align(0, own, wrapper)
     varied = any(w[2] is None and not _set_aside(w[0]) for w in partner.values())
 
+    around = _around_article(page)
+
     def collect(i: int, inside: bool) -> tuple[set[int], set[int]]:
         """Content slots in marked articles, and all others that could be content."""
         slot = page.slots[i]
-        if _set_aside(slot.label) and not (inside and slot.tag == "header") or slot.tag == "head":
+        comment = inside and slot.tag == "article" and bool(ASIDE_NAMES.search(slot.names))
+        aside = _set_aside(slot.label) and i not in around and not (inside and slot.tag == "header")
+        if aside or comment or slot.tag == "head":
             return set(), set()
         inside = inside or slot.tag in ("article", "main") or bool(MAIN_NAMES.search(slot.names))
         w = partner.get(i)

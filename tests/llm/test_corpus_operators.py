@@ -276,6 +276,17 @@ def test_main_text_of_pages(spark):
     assert (got[200], got[201], got[202], got[203]) == ("", "", "cut off", "deep")
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='single has-sidebar'><nav>Menu</nav><article><p>All of it</article></body>",
+    "<body><article class='post category-social'><p>All of it</article><div class=sidebar>Other</div></body>",
+    "<body><div class='layout with-sidebar'><main class=search><p>All of it</main><div class=sidebar>Other</div></div></body>",
+    "<body><article><p>All of it<article class=comment><p>Nice</article></article></body>",
+    "<body class=has-comments><p>All of it</p><div class=comments>Nice</div></body>",
+])
+def test_names_of_the_whole_page_hide_nothing(page):
+    assert main_text.main_text(page) == "All of it"
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = {i: v.tolist() for i, v in enumerate(rng.normal(size=(400, 8)))}
