@@ -28,7 +28,7 @@ CODES = 5
 #: Bits to which an anchor's components are rounded for counting.
 PLANES = 7
 #: Rows and anchors that meet in one block.
-ROWS, ANCHORS = 4096, 1024
+ROWS, ANCHORS = 8192, 512
 _CODED = "id long, label string, vector array<long>, bits binary, alignments array<double>, rest double"
 
 
@@ -83,42 +83,62 @@ def encode_batches(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa
         yield pa.RecordBatch.from_arrays([*b.columns, *made], [*b.schema.names, "bits", "alignments", "rest"])
 
 
-class _Block:
-    """Rows of one block, ready to be compared with one anchor after another."""
+class _Anchors:
+    """Anchors with their components in each rotation, rounded and cut into planes of one bit."""
 
     def __init__(self, table: pa.Table, width: int) -> None:
-        self.ids = table["id"].to_numpy()
-        self.labels = table["label"].to_numpy()
+        self.ids, self.labels = table["id"].to_numpy(), table["label"].to_numpy()
         self.vectors = _vectors(table["vector"], width)
-        self.bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(len(table), CODES, -1)
-        self.alignments = table["alignments"].combine_chunks().flatten().to_numpy().reshape(-1, CODES)
-        self.rest = table["rest"].to_numpy()
-        self.ones = np.bitwise_count(self.bits).sum(axis=2, dtype=np.int64)
-
-    def intervals(self, anchor: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The least and the greatest score that each of ``rows`` can have with ``anchor``."""
-        width, half = len(anchor), 1 << (PLANES - 1)
-        bits, ones, alignments = self.bits[rows], self.ones[rows], self.alignments[rows]
-        middle, reach = np.zeros(len(rows)), self.rest[rows] * np.linalg.norm(anchor)
-        turned = anchor[None, :]
+        self.length = np.linalg.norm(self.vectors, axis=1)
+        planes, units, sums, lost = [], [], [], []
+        half, turned = 1 << (PLANES - 1), self.vectors
         for turn in range(CODES):
             turned = _rotated(turned, turn)
-            unit = max(np.abs(turned).max() / (half - 1), 1e-9)
-            rounded = np.round(turned[0] / unit).astype(np.int64) + half
-            equal = np.zeros(len(rows), np.int64)
-            for plane in range(PLANES):
-                mask = _packed((rounded >> plane) & 1 > 0)
-                equal += np.bitwise_count(bits[:, turn] & mask).sum(axis=1, dtype=np.int64) << plane
+            unit = np.maximum(np.abs(turned).max(axis=1, initial=0) / (half - 1), 1e-9)[:, None]
+            rounded = np.round(turned / unit).astype(np.int64)
+            planes.append(np.stack([_packed((rounded + half) >> p & 1 > 0) for p in range(PLANES)], axis=1))
+            units.append(unit[:, 0])
+            sums.append((rounded + half).sum(axis=1))
+            lost.append(np.linalg.norm(turned - rounded * unit, axis=1))
+        self.planes, self.units, self.sums, self.lost = (np.stack(x, axis=1) for x in (planes, units, sums, lost))
+
+
+class _Rows:
+    """Rows of a block, ready to be compared with one anchor after another."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, bits: np.ndarray, alignments: np.ndarray, rest: np.ndarray) -> None:
+        self.ids, self.vectors, self.rest = ids, vectors, rest
+        #: Per code, word and row; and per code and row.
+        self.bits, self.alignments = np.ascontiguousarray(bits), np.ascontiguousarray(alignments)
+        self.ones = np.bitwise_count(self.bits).sum(axis=1, dtype=np.int32)
+
+    @classmethod
+    def read(cls, table: pa.Table, width: int) -> _Rows:
+        bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(len(table), CODES, -1)
+        alignments = table["alignments"].combine_chunks().flatten().to_numpy().reshape(-1, CODES)
+        vectors = _vectors(table["vector"], width)
+        return cls(table["id"].to_numpy(), vectors, bits.transpose(1, 2, 0), alignments.T, table["rest"].to_numpy())
+
+    def only(self, which: np.ndarray) -> _Rows:
+        return _Rows(self.ids[which], self.vectors[which], self.bits[:, :, which], self.alignments[:, which], self.rest[which])
+
+    def intervals(self, anchors: _Anchors, i: int) -> tuple[np.ndarray, np.ndarray]:
+        """The least and the greatest score that each row can have with anchor ``i``; none with itself."""
+        width, half = self.vectors.shape[1], 1 << (PLANES - 1)
+        middle, reach = np.zeros(len(self.ids)), self.rest * anchors.length[i]
+        for turn in range(CODES):
+            equal = np.zeros(len(self.ids), np.int32)
+            for plane, words in enumerate(anchors.planes[i, turn]):
+                for held, word in zip(self.bits[turn], words, strict=True):
+                    equal += np.left_shift(np.bitwise_count(held & word), plane, dtype=np.int32)
             # The sum of the rounded components, each with the sign that the code gives it.
-            signed = 2 * equal - int(rounded.sum()) - half * (2 * ones[:, turn] - width)
-            middle += alignments[:, turn] * signed * unit
-            lost = np.linalg.norm(turned[0] - (rounded - half) * unit)
-            reach += alignments[:, turn] * np.sqrt(width) * lost
+            signed = 2 * (equal - half * self.ones[turn]) + (half * width - int(anchors.sums[i, turn]))
+            middle += self.alignments[turn] * (signed * anchors.units[i, turn])
+            reach += self.alignments[turn] * (np.sqrt(width) * anchors.lost[i, turn])
         reach += 1e-6 * (np.abs(middle) + reach) + 1e-6  # for rounding in floating point
-        return np.ceil(middle - reach), np.floor(middle + reach)
-
-    def scores(self, anchor: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        return self.vectors[rows] @ anchor
+        low, high = np.ceil(middle - reach), np.floor(middle + reach)
+        low[self.ids == anchors.ids[i]] = high[self.ids == anchors.ids[i]] = -np.inf
+        return low, high
 
 
 def _at_least(values: np.ndarray, n: int) -> float:
@@ -189,17 +209,15 @@ def hard_negatives(
     anchors = rows.where("asks").select("id", "label", "vector")
 
     def find_positives(asked: pa.Table, held: pa.Table) -> pa.Table:
-        block, found = _Block(held, width), []
-        wanted, of, ids = _vectors(asked["vector"], width), asked["label"].to_numpy(), asked["id"].to_numpy()
-        for name in np.unique(of):
-            same = np.flatnonzero(block.labels == name)
-            for i in np.flatnonzero(of == name):
-                others = same[block.ids[same] != ids[i]]
-                low, high = block.intervals(wanted[i], others)
-                others = others[high >= _at_least(low, positives)]
-                scores = block.scores(wanted[i], others)
-                best = _first(scores, block.ids[others], positives)
-                found.append((np.full(len(best), ids[i]), block.ids[others[best]], scores[best]))
+        wanted, block, labels, found = _Anchors(asked, width), _Rows.read(held, width), held["label"].to_numpy(), []
+        for name in np.unique(wanted.labels):
+            same = block.only(labels == name)
+            for i in np.flatnonzero(wanted.labels == name):
+                low, high = same.intervals(wanted, i)
+                left = np.flatnonzero((high >= _at_least(low, positives)) & (high > -np.inf))
+                scores = same.vectors[left] @ wanted.vectors[i]
+                best = _first(scores, same.ids[left], positives)
+                found.append((np.full(len(best), wanted.ids[i]), same.ids[left[best]], scores[best]))
         return _table(found, ["anchor_id", "positive_id", "positive_score"])
 
     near = _in_blocks(anchors, coded, n_anchors, n_rows, find_positives, "anchor_id long, positive_id long, positive_score long")
@@ -210,24 +228,22 @@ def hard_negatives(
     sought = anchors.join(sought, "id").select("*", F.col("_p.positive_id").alias("positive_ids"), F.col("_p.positive_score").alias("positive_scores")).drop("_p")
 
     def find_negatives(asked: pa.Table, held: pa.Table) -> pa.Table:
-        block, found = _Block(held, width), []
-        wanted, of, ids = _vectors(asked["vector"], width), asked["label"].to_numpy(), asked["id"].to_numpy()
+        wanted, block, labels, found = _Anchors(asked, width), _Rows.read(held, width), held["label"].to_numpy(), []
         near_ids, near_scores = asked["positive_ids"].to_pylist(), asked["positive_scores"].to_pylist()
-        for name in np.unique(of):
-            others = np.flatnonzero(block.labels != name)
-            for i in np.flatnonzero(of == name):
-                low, high = block.intervals(wanted[i], others)
+        for name in np.unique(wanted.labels):
+            others = block.only(labels != name)
+            for i in np.flatnonzero(wanted.labels == name):
+                low, high = others.intervals(wanted, i)
                 for positive, score in zip(near_ids[i], near_scores[i], strict=True):
                     least, most = -(-least_percent * score // 100), most_percent * score // 100
-                    inside = (low >= least) & (high <= most)
-                    reach = max(least, _at_least(low[inside], negatives))
-                    rows_left = others[(high >= reach) & (low <= most)]
-                    scores = block.scores(wanted[i], rows_left)
+                    inside = low[(low >= least) & (high <= most)]
+                    left = np.flatnonzero((high >= max(least, _at_least(inside, negatives))) & (low <= most))
+                    scores = others.vectors[left] @ wanted.vectors[i]
                     fits = (scores >= least) & (scores <= most)
-                    rows_left, scores = rows_left[fits], scores[fits]
-                    best = _first(scores, block.ids[rows_left], negatives)
+                    left, scores = left[fits], scores[fits]
+                    best = _first(scores, others.ids[left], negatives)
                     n = len(best)
-                    found.append((np.full(n, ids[i]), np.full(n, positive), block.ids[rows_left[best]], np.full(n, score), scores[best]))
+                    found.append((np.full(n, wanted.ids[i]), np.full(n, positive), others.ids[left[best]], np.full(n, score), scores[best]))
         return _table(found, ["anchor_id", "positive_id", "negative_id", "positive_score", "negative_score"])
 
     schema = "anchor_id long, positive_id long, negative_id long, positive_score long, negative_score long"

@@ -154,9 +154,9 @@ def test_intervals_hold_every_score_and_drop_most_pairs():
         [pa.array(np.arange(3000)), pa.array(["a"] * 3000), pa.array(vectors.tolist())], ["id", "label", "vector"]
     )
     table = pa.Table.from_batches(list(hard_negatives.encode_batches([rows], 64)))
-    block, everyone = hard_negatives._Block(table, 64), np.arange(3000)
-    for anchor in vectors[:40]:
-        low, high = block.intervals(anchor, everyone)
-        scores = vectors @ anchor
-        assert (low <= scores).all() and (scores <= high).all()
+    block, wanted = hard_negatives._Rows.read(table, 64), hard_negatives._Anchors(table.slice(0, 40), 64)
+    for i in range(40):
+        low, high = block.intervals(wanted, i)
+        scores, others = vectors @ vectors[i], np.arange(3000) != i
+        assert (low <= scores)[others].all() and (scores <= high)[others].all() and high[i] == -np.inf
         assert (high >= np.sort(low)[-5]).mean() < 0.2
