@@ -1,43 +1,51 @@
-"""Logistic regression fits, k-fold tuning and scoring.
-
-Fits use ``pyspark.ml.classification.LogisticRegression`` (distributed L-BFGS / OWL-QN with
-tree aggregation).  A fitted model is a handful of numbers, so scoring applies it as a
-column expression (``intercept + w . x`` through the logistic function): scoring stays
-in whole-stage code generation and needs no model object on the executors.
-
-Tuning runs every fold's fits concurrently from driver threads (Spark schedules the jobs
-side by side) over one persisted, fold-weighted copy of the input, and scores all folds and
-candidates in one aggregate pass.  Candidates whose
-objective is identical share one fit: with ``reg_param = 0`` the mixing parameter weights
-no penalty, so all such candidates are the same unpenalised model.
+"""Logistic regression models: fitting, k-fold tuning and scoring.
+
+A fitted model is a handful of numbers, so scoring applies it as a column expression
+(``intercept + w . x`` through the logistic function): it stays in whole-stage code generation
+and needs no model object on the executors.
+
+Tuning fits every candidate on every fold in the same passes over one persisted input (see
+``regression``) and scores all of them in one aggregate pass.  Candidates whose objective is
+identical share one fit: with ``reg_param = 0`` the mixing parameter weights no penalty.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
+
+from tabwright.operators.regression import Fit, Fitted, fit_together
 
 
 @dataclass
 class LinearModel:
-    """A fitted logistic regression: intercept and one weight per feature slot."""
+    """A fitted logistic regression: intercept and one weight per feature slot.
+
+    With ``fill``, a missing slot counts as that slot's fill value.
+    """
 
     intercept: float
     weights: list[float]
     reg_param: float = 0.0
     elastic_net: float = 0.0
+    fill: list[float] | None = None
+
+    @classmethod
+    def of(cls, fitted: Fitted, fit: Fit = Fit(), fill: bool = False) -> LinearModel:
+        return cls(fitted.intercept, fitted.weights, fit.reg_param, fit.elastic_net, fitted.fill if fill else None)
+
+    def _slot(self, features: str, i: int) -> Column:
+        value = F.get(F.col(features), i)
+        if self.fill is None:
+            return value
+        return F.coalesce(F.nanvl(value, F.lit(None).cast("double")), F.lit(self.fill[i]))
 
     def margin(self, features: str = "features") -> Column:
-        x = F.col(features)
-        terms = [F.get(x, i) * F.lit(w) for i, w in enumerate(self.weights)]
+        terms = [self._slot(features, i) * F.lit(w) for i, w in enumerate(self.weights) if w != 0.0]
         return sum(terms, F.lit(self.intercept))
 
     def probability(self, features: str = "features") -> Column:
@@ -64,75 +72,19 @@ class LinearModel:
         return cls.from_json(spark.read.text(path).first()[0])
 
 
-def _estimator(reg_param: float, elastic_net: float, weight: str | None, standardization: bool,
-               max_iter: int, tol: float) -> LogisticRegression:
-    lr = LogisticRegression(
-        featuresCol="_x",
-        labelCol="_y",
-        regParam=reg_param,
-        elasticNetParam=elastic_net,
-        standardization=standardization,
-        maxIter=max_iter,
-        tol=tol,
-        family="binomial",
-    )
-    return lr.setWeightCol(weight) if weight else lr
-
-
-def _linear(fitted, reg_param: float, elastic_net: float) -> LinearModel:
-    return LinearModel(
-        intercept=float(fitted.intercept),
-        weights=[float(w) for w in fitted.coefficients.toArray()],
-        reg_param=reg_param,
-        elastic_net=elastic_net,
-    )
-
-
 def fit_logistic(
-    df: DataFrame,
-    features: str,
-    label: str,
-    reg_param: float = 0.0,
-    elastic_net: float = 0.0,
-    standardization: bool = True,
-    max_iter: int = 100,
-    tol: float = 1e-6,
+    df: DataFrame, features: str, label: str, reg_param: float = 0.0, elastic_net: float = 0.0
 ) -> LinearModel:
     """Fit ``P(label = 1) = 1 / (1 + exp(-(b + w . x)))`` with an intercept.
 
     The penalty is ``reg_param * (elastic_net * |w|_1 + (1 - elastic_net) / 2 * |w|_2^2)``
     on standardised inputs (never on the intercept), added to the mean log-loss.
     """
-    data = df.select(array_to_vector(F.col(features)).alias("_x"), F.col(label).cast("double").alias("_y"))
-    fitted = _estimator(reg_param, elastic_net, None, standardization, max_iter, tol).fit(data)
-    return _linear(fitted, reg_param, elastic_net)
-
-
-def fold_weighted_input(df: DataFrame, features: str, label: str, fold: str, folds: Sequence[int]) -> DataFrame:
-    """Feature vectors, labels and one weight column per fold (0 on the fold's own rows,
-    1 elsewhere), persisted once for all fold fits.
-
-    A zero weight removes a row from the objective exactly, so fitting with weight column
-    ``_w<f>`` equals fitting on the other folds' rows.  Every fit reads this one persisted
-    table directly, instead of each concurrent fit caching its own copy of four folds.
-    """
-    cols = [array_to_vector(F.col(features)).alias("_x"), F.col(label).cast("double").alias("_y")]
-    cols += [F.when(F.col(fold) != f, 1.0).otherwise(0.0).alias(f"_w{f}") for f in folds]
-    return df.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def fit_prepared(
-    data: DataFrame,
-    weight: str | None = None,
-    reg_param: float = 0.0,
-    elastic_net: float = 0.0,
-    standardization: bool = True,
-    max_iter: int = 100,
-    tol: float = 1e-6,
-) -> LinearModel:
-    """Fit on a table from ``fold_weighted_input`` (optionally weighted by one fold's column)."""
-    fitted = _estimator(reg_param, elastic_net, weight, standardization, max_iter, tol).fit(data)
-    return _linear(fitted, reg_param, elastic_net)
+    fit = Fit(reg_param=reg_param, elastic_net=elastic_net)
+    fitted = fit_together(df, features, label, [fit])[0]
+    if fitted is None:
+        raise ValueError("there are no rows to fit a model on")
+    return LinearModel.of(fitted, fit)
 
 
 def effective_penalty(reg_param: float, elastic_net: float) -> tuple[float, float]:
@@ -140,14 +92,6 @@ def effective_penalty(reg_param: float, elastic_net: float) -> tuple[float, floa
     return (float(reg_param), float(elastic_net) if reg_param > 0 else 0.0)
 
 
-def fit_many(jobs: Sequence[tuple], fit, parallelism: int) -> list:
-    """Run independent fits from driver threads; Spark interleaves their jobs."""
-    if parallelism <= 1 or len(jobs) <= 1:
-        return [fit(*j) for j in jobs]
-    with ThreadPoolExecutor(max_workers=min(parallelism, len(jobs))) as pool:
-        return list(pool.map(lambda j: fit(*j), jobs))
-
-
 def fold_accuracies(
     df: DataFrame,
     models: dict[tuple[int, tuple[float, float]], LinearModel],
@@ -202,38 +146,28 @@ def cross_validate(
     fold: str,
     candidates: Sequence[tuple[float, float]],
     folds: Sequence[int] | None = None,
-    parallelism: int = 8,
-    refit_first: bool = False,
-) -> tuple[TuningResult, LinearModel | None]:
-    """k-fold accuracy of each ``(reg_param, elastic_net)`` candidate.
-
-    Each fold's model is fitted on the other folds' rows (through zero weights on the
-    fold's own rows, see ``fold_weighted_input``); fold accuracy is the share of the fold's
-    rows whose prediction equals the label, and a candidate's score is the unweighted mean
-    over folds.  With ``refit_first`` and a single effective penalty among the candidates,
-    the refit on all rows runs in the same pool and is returned second.
+) -> tuple[TuningResult, dict[tuple[float, float], LinearModel]]:
+    """k-fold accuracy of each ``(reg_param, elastic_net)`` candidate, and its model on all rows.
+
+    Fold accuracy is the share of the fold's rows whose prediction, by a model fitted on the other
+    folds, equals the label; a candidate's score is the unweighted mean over folds.  Models on all
+    rows are given by effective penalty.
     """
     if folds is None:
         folds = sorted(r[0] for r in df.select(fold).distinct().collect())
     penalties = sorted({effective_penalty(r, e) for r, e in candidates})
-    data = fold_weighted_input(df, features, label, fold, folds)
-    # One job per (fold, penalty); a fold of None is the refit on all rows.
-    jobs = [(f, p) for f in folds for p in penalties]
-    if refit_first and len(penalties) == 1:
-        jobs.append((None, penalties[0]))
-
-    def fit(f, p):
-        return fit_prepared(data, None if f is None else f"_w{f}", p[0], p[1])
-
-    done = fit_many(jobs, fit, parallelism)
-    data.unpersist()
-    fitted = {job: model for job, model in zip(jobs, done) if job[0] is not None}
-    extra = done[-1] if jobs[-1][0] is None else None
+    jobs = [(f, p) for f in [*folds, None] for p in penalties]
+    fits = [Fit(without=f, reg_param=p[0], elastic_net=p[1]) for f, p in jobs]
+    done = fit_together(df, features, label, fits, part=fold)
+    if None in done:
+        raise ValueError("every fold needs rows in the other folds")
+    models = {job: LinearModel.of(fitted, fit) for job, fitted, fit in zip(jobs, done, fits)}
     sizes: dict[int, int] = {}
-    acc = fold_accuracies(df, fitted, features, label, fold, sizes)
+    acc = fold_accuracies(df, {job: m for job, m in models.items() if job[0] is not None}, features, label, fold, sizes)
     per_candidate = [[acc[(f, effective_penalty(r, e))] for f in folds] for r, e in candidates]
     means = [sum(a) / len(a) for a in per_candidate]
-    return TuningResult(list(candidates), means, per_candidate, [sizes[f] for f in folds]), extra
+    result = TuningResult(list(candidates), means, per_candidate, [sizes[f] for f in folds])
+    return result, {p: models[(None, p)] for p in penalties}
 
 
 def accuracy_of(df: DataFrame, model: LinearModel, features: str, label: str) -> float:

@@ -26,9 +26,9 @@ from tabwright.operators.models import (
     cross_validate,
     effective_penalty,
     fit_logistic,
-    fit_many,
     fold_accuracies,
 )
+from tabwright.operators.regression import Fit, fit_together
 from tabwright.plans.common import (
     CATEGORICAL,
     KEY,
@@ -57,7 +57,6 @@ FOLDS = [0, 1, 2, 3, 4]
 MIXING_GRID = [(0.0, i / 10) for i in range(11)]
 # Penalty strengths crossed with mixing values.
 PENALTY_GRID = [(r, e) for r in (0.0, 0.001, 0.01, 0.1, 1.0) for e in (0.0, 0.5, 1.0)]
-PARALLELISM = 8
 # Functions below that build the model's input row sets rather than run a job.
 INPUT_SETS = ("training_rows", "holdout_rows", "scoring_rows")
 
@@ -104,23 +103,15 @@ def model_input_train(spark: SparkSession, t: DataFrame, fm: FeatureModel) -> Da
     return fm.transform(t, keep=keep).select(*keep, "pcs").persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def tune(
-    spark: SparkSession, folder: str, grid=MIXING_GRID, parallelism: int = PARALLELISM
-) -> ChosenModel:
-    """Fit the feature stages on T, score the grid by 5-fold accuracy, refit the first
-    best candidate on all of T.
-
-    When every candidate has the same effective penalty the winner is known before the
-    folds are scored, so the refit runs alongside the fold fits.
-    """
+def tune(spark: SparkSession, folder: str, grid=MIXING_GRID) -> ChosenModel:
+    """Fit the feature stages on T, score the grid by 5-fold accuracy, and take the first best
+    candidate's model on all of T."""
     t = training_rows(spark, folder)
     fm = fit_features(t)
     train = model_input_train(spark, t, fm)
-    result, early = cross_validate(train, "pcs", "Survived", "fold", grid, FOLDS, parallelism, refit_first=True)
+    result, models = cross_validate(train, "pcs", "Survived", "fold", grid, FOLDS)
     best = result.best_index()
-    reg, mix = grid[best]
-    model = early if early is not None else fit_logistic(train, "pcs", "Survived", reg_param=reg, elastic_net=mix)
-    return ChosenModel(fm, train, result, best, model)
+    return ChosenModel(fm, train, result, best, models[effective_penalty(*grid[best])])
 
 
 def scored(df: DataFrame, fm: FeatureModel, model: LinearModel, keep: list[str]) -> DataFrame:
@@ -216,7 +207,7 @@ def param_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     t = training_rows(spark, folder)
     fm = fit_features(t)
     train = model_input_train(spark, t, fm)
-    result, _ = cross_validate(train, "pcs", "Survived", "fold", MIXING_GRID, FOLDS, PARALLELISM)
+    result, _ = cross_validate(train, "pcs", "Survived", "fold", MIXING_GRID, FOLDS)
     train.unpersist()
     return tuning_table(spark, result)
 
@@ -252,7 +243,7 @@ def tune_regularization(spark: SparkSession, folder: str) -> DataFrame:
     t = training_rows(spark, folder)
     fm = fit_features(t)
     train = model_input_train(spark, t, fm)
-    result, _ = cross_validate(train, "pcs", "Survived", "fold", PENALTY_GRID, FOLDS, PARALLELISM)
+    result, _ = cross_validate(train, "pcs", "Survived", "fold", PENALTY_GRID, FOLDS)
     train.unpersist()
     best = result.best_index()  # the grid is ordered by strength, then mixing
     rows = [
@@ -262,24 +253,26 @@ def tune_regularization(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "reg_param double, elastic_net double, mean_accuracy double, chosen boolean")
 
 
-def leak_free_scores(
-    t: DataFrame, layout, candidates, parallelism: int = PARALLELISM
-) -> dict[tuple[int, tuple[float, float]], float]:
+def leak_free_scores(t: DataFrame, layout, candidates) -> dict[tuple[int, tuple[float, float]], float]:
     """Fold accuracy per ``(fold, effective penalty)`` with the whole chain refitted inside
     each fold: indexes, scaling and components are fitted on the other folds only, and a
-    category unseen there gets zero indicators.  ``t`` should be persisted."""
-    penalties = sorted({effective_penalty(r, e) for r, e in candidates})
+    category unseen there gets zero indicators.  ``t`` should be persisted.
 
-    def run_fold(f):
+    Each fold's components take their own slots of one array, so all models are fitted together.
+    """
+    penalties = sorted({effective_penalty(r, e) for r, e in candidates})
+    wide = t
+    for f in FOLDS:
         fm = fit_feature_model(t.where(F.col("fold") != f), layout, k=COMPONENTS, unseen="zeros")
-        feats = fm.transform(t, keep=["Survived", "fold"])
-        models = {(f, p): fit_logistic(feats.where(F.col("fold") != f), "pcs", "Survived", p[0], p[1]) for p in penalties}
-        return fold_accuracies(feats.where(F.col("fold") == f), models, "pcs", "Survived", "fold")
-
-    acc: dict = {}
-    for part in fit_many([(f,) for f in FOLDS], run_fold, parallelism):
-        acc.update(part)
-    return acc
+        stages = fm.transform(wide, keep=wide.columns).withColumnRenamed("pcs", f"pcs{f}")
+        wide = stages.drop("features", "scaled")
+    feats = wide.select("Survived", "fold", F.concat(*[F.col(f"pcs{f}") for f in FOLDS]).alias("pcs"))
+    jobs = [(f, p) for f in FOLDS for p in penalties]
+    slots = {f: tuple(range(i * COMPONENTS, (i + 1) * COMPONENTS)) for i, f in enumerate(FOLDS)}
+    fits = [Fit(without=f, slots=slots[f], reg_param=p[0], elastic_net=p[1]) for f, p in jobs]
+    fitted = fit_together(feats, "pcs", "Survived", fits, part="fold")
+    models = {job: LinearModel.of(m, fit) for job, m, fit in zip(jobs, fitted, fits)}
+    return fold_accuracies(feats, models, "pcs", "Survived", "fold")
 
 
 def _mean_over_folds(acc, reg: float, mix: float) -> float:

@@ -105,7 +105,7 @@ def test_mixing_grid_without_penalty_ties_and_first_wins(spark, t_rows):
     t, _ = t_rows
     fm = M.fit_features(t)
     train = fm.transform(t, keep=["Survived", "fold"]).cache()
-    result, _ = cross_validate(train, "pcs", "Survived", "fold", M.MIXING_GRID, M.FOLDS, 4)
+    result, _ = cross_validate(train, "pcs", "Survived", "fold", M.MIXING_GRID, M.FOLDS)
     assert len(set(round(a, 12) for a in result.mean_accuracy)) == 1
     assert result.best_index() == 0
     train.unpersist()
@@ -124,7 +124,7 @@ def test_fold_accuracy_matches_numpy(spark, t_rows):
         margin = w[0] + pcs[folds == f] @ w[1:]
         accs.append(np.mean((margin > 0).astype(float) == y[folds == f]))
     train = fm.transform(t, keep=["Survived", "fold"]).cache()
-    result, _ = cross_validate(train, "pcs", "Survived", "fold", [(0.0, 0.0)], M.FOLDS, 4)
+    result, _ = cross_validate(train, "pcs", "Survived", "fold", [(0.0, 0.0)], M.FOLDS)
     train.unpersist()
     assert result.mean_accuracy[0] == pytest.approx(np.mean(accs), abs=2e-3)
 
@@ -247,10 +247,10 @@ def test_fitted_state_survives_repartitioning(spark, t_rows):
         np.testing.assert_allclose(other.std, base.std, atol=1e-9)
         np.testing.assert_allclose(other.components, base.components, atol=1e-8)
     train = base.transform(t.repartition(9), keep=["Survived", "fold"]).cache()
-    moved, _ = cross_validate(train, "pcs", "Survived", "fold", [(0.0, 0.0)], M.FOLDS, 4)
+    moved, _ = cross_validate(train, "pcs", "Survived", "fold", [(0.0, 0.0)], M.FOLDS)
     train.unpersist()
     train = base.transform(t, keep=["Survived", "fold"]).cache()
-    kept, _ = cross_validate(train, "pcs", "Survived", "fold", [(0.0, 0.0)], M.FOLDS, 4)
+    kept, _ = cross_validate(train, "pcs", "Survived", "fold", [(0.0, 0.0)], M.FOLDS)
     train.unpersist()
     assert moved.fold_rows == kept.fold_rows
     assert moved.mean_accuracy[0] == pytest.approx(kept.mean_accuracy[0], abs=1e-3)
