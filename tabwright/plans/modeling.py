@@ -11,6 +11,7 @@ filters and the feature expressions.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -258,21 +259,21 @@ def leak_free_scores(t: DataFrame, layout, candidates) -> dict[tuple[int, tuple[
     each fold: indexes, scaling and components are fitted on the other folds only, and a
     category unseen there gets zero indicators.  ``t`` should be persisted.
 
-    Each fold's components take their own slots of one array, so all models are fitted together.
+    The folds have components of their own, so each has its own jobs; Spark runs them side by side.
     """
     penalties = sorted({effective_penalty(r, e) for r, e in candidates})
-    wide = t
-    for f in FOLDS:
+
+    def run_fold(f: int) -> dict[tuple[int, tuple[float, float]], float]:
         fm = fit_feature_model(t.where(F.col("fold") != f), layout, k=COMPONENTS, unseen="zeros")
-        stages = fm.transform(wide, keep=wide.columns).withColumnRenamed("pcs", f"pcs{f}")
-        wide = stages.drop("features", "scaled")
-    feats = wide.select("Survived", "fold", F.concat(*[F.col(f"pcs{f}") for f in FOLDS]).alias("pcs"))
-    jobs = [(f, p) for f in FOLDS for p in penalties]
-    slots = {f: tuple(range(i * COMPONENTS, (i + 1) * COMPONENTS)) for i, f in enumerate(FOLDS)}
-    fits = [Fit(without=f, slots=slots[f], reg_param=p[0], elastic_net=p[1]) for f, p in jobs]
-    fitted = fit_together(feats, "pcs", "Survived", fits, part="fold")
-    models = {job: LinearModel.of(m, fit) for job, m, fit in zip(jobs, fitted, fits)}
-    return fold_accuracies(feats, models, "pcs", "Survived", "fold")
+        feats = fm.transform(t, keep=["Survived", "fold"]).select("Survived", "fold", "pcs")
+        fits = [Fit(without=f, reg_param=p[0], elastic_net=p[1]) for p in penalties]
+        fitted = fit_together(feats, "pcs", "Survived", fits, part="fold")
+        models = {(f, p): LinearModel.of(m, fit) for p, m, fit in zip(penalties, fitted, fits)}
+        return fold_accuracies(feats.where(F.col("fold") == f), models, "pcs", "Survived", "fold")
+
+    with ThreadPoolExecutor(len(FOLDS)) as pool:
+        scores = list(pool.map(run_fold, FOLDS))
+    return {key: value for part in scores for key, value in part.items()}
 
 
 def _mean_over_folds(acc, reg: float, mix: float) -> float:
