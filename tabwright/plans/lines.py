@@ -289,13 +289,27 @@ def lines_to_table(spark: SparkSession, folder: str) -> DataFrame:
 # --- validation and quarantine -------------------------------------------------------------
 
 
+def _checked(df: DataFrame) -> DataFrame:
+    """Lines with the CSV record ``_r`` and ``reason``: why it is not well-formed (null when it is)."""
+    parsed = records.parse_once(df, records.csv_fields("value", PASSENGER_COLUMNS), "_r")
+    return parsed.withColumn("reason", records.rejection_reason("value", "_r", WHOLE_COLUMNS, NUMBER_COLUMNS))
+
+
 def with_rejection(df: DataFrame) -> DataFrame:
     """Lines with ``reason``: why each is not a well-formed record (null when it is)."""
-    parsed = records.parse_once(df, records.csv_fields("value", PASSENGER_COLUMNS), "_r")
-    return parsed.withColumn(
-        "reason",
-        records.rejection_reason("value", "_r", WHOLE_COLUMNS, NUMBER_COLUMNS),
-    ).drop("_r")
+    return _checked(df).drop("_r")
+
+
+def well_formed_records(df: DataFrame) -> DataFrame:
+    """The well-formed lines as typed passengers (empty fields are null), each distinct line once
+    with the earliest ``received_at`` of its copies."""
+    once = df.groupBy("value").agg(F.min("received_at").alias("received_at"))
+    good = _checked(once).where(F.col("reason").isNull())
+    types = {c: "int" for c in WHOLE_COLUMNS} | {c: "double" for c in NUMBER_COLUMNS} | {"PassengerId": "bigint"}
+    return good.select(
+        *[(F.trim(f"_r.{c}").try_cast(types[c]) if c in types else F.col(f"_r.{c}")).alias(c) for c in PASSENGER_COLUMNS],
+        "received_at",
+    )
 
 
 def quarantine(df: DataFrame) -> DataFrame:

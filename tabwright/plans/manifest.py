@@ -7,6 +7,8 @@ a DataFrame.  The ``*_SQL`` constants state the same results in plain SQL over t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -343,10 +345,11 @@ FROM r
 """
 
 
-def clean_manifest(df: DataFrame) -> DataFrame:
+def clean_manifest(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Select, recode and impute one manifest: Sex coded and never filled, the port coded
-    with unknowns as 0, Age filled with 30; Fare is left as it is."""
-    cols = [c for c in PREPARED_COLUMNS if c in df.columns]
+    with unknowns as 0, Age filled with 30; Fare is left as it is.  ``keep`` names further
+    columns to pass on."""
+    cols = [c for c in PREPARED_COLUMNS if c in df.columns] + list(keep)
     coded = df.select(*cols).withColumns(
         {
             "Sex": recode("Sex", SEX_CODES),
