@@ -62,22 +62,34 @@ PENALTY_GRID = [(r, e) for r in (0.0, 0.001, 0.01, 0.1, 1.0) for e in (0.0, 0.5,
 INPUT_SETS = ("training_rows", "holdout_rows", "scoring_rows")
 
 
+def complete_training_rows(train: DataFrame) -> DataFrame:
+    """The rows of a training manifest that have all model columns, with their fold."""
+    return prepare.drop_missing_rows(train, [KEY] + MODEL_COLUMNS).withColumn("fold", fold_of())
+
+
+def complete_labelled_rows(holdout: DataFrame, labels: DataFrame) -> DataFrame:
+    """Hold-out rows with each of their label records, complete on the model columns."""
+    return prepare.drop_missing_rows(prepare.attach_labels(holdout, labels, KEY), [KEY] + MODEL_COLUMNS)
+
+
+def complete_passengers(holdout: DataFrame) -> DataFrame:
+    """One hold-out row per passenger number with all seven model inputs (no label needed)."""
+    return prepare.drop_missing_rows(holdout, [KEY] + MODEL_INPUTS).dropDuplicates([KEY])
+
+
 def training_rows(spark: SparkSession, folder: str) -> DataFrame:
     """T: complete training rows with their fold."""
-    t = prepare.drop_missing_rows(passengers(spark, folder), [KEY] + MODEL_COLUMNS)
-    return t.withColumn("fold", fold_of())
+    return complete_training_rows(passengers(spark, folder))
 
 
 def holdout_rows(spark: SparkSession, folder: str) -> DataFrame:
     """H: hold-out rows with each of their label records, complete on the model columns."""
-    joined = prepare.attach_labels(holdout_passengers(spark, folder), holdout_labels(spark, folder), KEY)
-    return prepare.drop_missing_rows(joined, [KEY] + MODEL_COLUMNS)
+    return complete_labelled_rows(holdout_passengers(spark, folder), holdout_labels(spark, folder))
 
 
 def scoring_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One hold-out row per passenger number with all seven model inputs (no label needed)."""
-    h = prepare.drop_missing_rows(holdout_passengers(spark, folder), [KEY] + MODEL_INPUTS)
-    return h.dropDuplicates([KEY])
+    return complete_passengers(holdout_passengers(spark, folder))
 
 
 def fit_features(t: DataFrame, unseen: str = "error") -> FeatureModel:
@@ -96,7 +108,7 @@ class ChosenModel:
         self.train.unpersist()
 
 
-def model_input_train(spark: SparkSession, t: DataFrame, fm: FeatureModel) -> DataFrame:
+def model_input_train(t: DataFrame, fm: FeatureModel) -> DataFrame:
     """T's components with key, label, class and fold, persisted for the fits (only the
     three components are kept, not the wider feature arrays).  Its lineage is one narrow
     scan, filter and projection, so a partition lost with an executor is recomputed cheaply."""
@@ -105,11 +117,15 @@ def model_input_train(spark: SparkSession, t: DataFrame, fm: FeatureModel) -> Da
 
 
 def tune(spark: SparkSession, folder: str, grid=MIXING_GRID) -> ChosenModel:
-    """Fit the feature stages on T, score the grid by 5-fold accuracy, and take the first best
-    candidate's model on all of T."""
-    t = training_rows(spark, folder)
+    """The model chosen on the folder's training rows."""
+    return choose_model(training_rows(spark, folder), grid)
+
+
+def choose_model(t: DataFrame, grid=MIXING_GRID) -> ChosenModel:
+    """Fit the feature stages on ``t`` (see ``complete_training_rows``), score the grid by 5-fold
+    accuracy, and take the first best candidate's model on all of ``t``."""
     fm = fit_features(t)
-    train = model_input_train(spark, t, fm)
+    train = model_input_train(t, fm)
     result, models = cross_validate(train, "pcs", "Survived", "fold", grid, FOLDS)
     best = result.best_index()
     return ChosenModel(fm, train, result, best, models[effective_penalty(*grid[best])])
@@ -189,7 +205,7 @@ def logistic_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Unpenalised logistic regression of survival on T's components, applied to T."""
     t = training_rows(spark, folder)
     fm = fit_features(t)
-    train = model_input_train(spark, t, fm)
+    train = model_input_train(t, fm)
     model = fit_logistic(train, "pcs", "Survived")
     out = train.select(
         KEY, "Survived", model.probability("pcs").alias("probability"), model.prediction("pcs").alias("prediction")
@@ -207,7 +223,7 @@ def param_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """5-fold accuracy of each elastic-net mixing value (no penalty strength)."""
     t = training_rows(spark, folder)
     fm = fit_features(t)
-    train = model_input_train(spark, t, fm)
+    train = model_input_train(t, fm)
     result, _ = cross_validate(train, "pcs", "Survived", "fold", MIXING_GRID, FOLDS)
     train.unpersist()
     return tuning_table(spark, result)
@@ -243,7 +259,7 @@ def tune_regularization(spark: SparkSession, folder: str) -> DataFrame:
     the smaller strength, then the smaller mixing)."""
     t = training_rows(spark, folder)
     fm = fit_features(t)
-    train = model_input_train(spark, t, fm)
+    train = model_input_train(t, fm)
     result, _ = cross_validate(train, "pcs", "Survived", "fold", PENALTY_GRID, FOLDS)
     train.unpersist()
     best = result.best_index()  # the grid is ordered by strength, then mixing
@@ -354,13 +370,18 @@ def score_holdout_batch(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/predictions")
 
 
+def judged_passengers(run: ChosenModel, holdout: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each labelled hold-out passenger once: probability, prediction and latest label."""
+    preds = scored(complete_passengers(holdout), run.features, run.model, [KEY])
+    return preds.join(current_labels(labels).select(KEY, "Survived"), on=KEY, how="inner")
+
+
 def evaluate_with_latest_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out accuracy with one prediction and one (latest) label per passenger."""
     run = tune(spark, folder)
     run.release()
-    preds = scored(scoring_rows(spark, folder), run.features, run.model, [KEY])
-    labels = current_labels(holdout_labels(spark, folder)).select(KEY, "Survived")
-    return accuracy(preds.join(labels, on=KEY, how="inner"), "Survived", "prediction")
+    judged = judged_passengers(run, holdout_passengers(spark, folder), holdout_labels(spark, folder))
+    return accuracy(judged, "Survived", "prediction")
 
 
 def build_model_input(spark: SparkSession, folder: str) -> DataFrame:
@@ -385,8 +406,19 @@ def train_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     lines, one folder per report) beside the one-row result: training rows, hold-out rows
     and hold-out accuracy.
     """
+    found = train_on_tables(passengers(spark, folder), holdout_passengers(spark, folder), holdout_labels(spark, folder))
+    return found.select("train_rows", "holdout_rows", "accuracy")
+
+
+def train_on_tables(train: DataFrame, holdout: DataFrame, labels: DataFrame) -> DataFrame:
+    """``train_and_evaluate`` on given tables, wherever they were read from.
+
+    The one row also has the components' ``explained_variance`` and the model's ``intercept`` and
+    ``weights``.
+    """
+    spark = train.sparkSession
     out = fresh_path(spark, "train_and_evaluate")
-    run = tune(spark, folder)
+    run = choose_model(complete_training_rows(train))
     write_reports(
         {
             "explained_variance": explained_variance_table(spark, run.features),
@@ -396,10 +428,13 @@ def train_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     )
     train_rows = sum(run.tuning.fold_rows)  # every row of T lies in exactly one fold
     run.release()
-    h = scored(holdout_rows(spark, folder), run.features, run.model, [KEY, "Survived"])
+    h = scored(complete_labelled_rows(holdout, labels), run.features, run.model, [KEY, "Survived"])
     result = accuracy(h, "Survived", "prediction").select(
         F.lit(train_rows).cast("bigint").alias("train_rows"),
         F.col("rows").alias("holdout_rows"),
+        F.lit(run.features.explained_variance()).cast("array<double>").alias("explained_variance"),
+        F.lit(run.model.intercept).alias("intercept"),
+        F.lit(run.model.weights).cast("array<double>").alias("weights"),
         F.col("accuracy"),
     )
     write_parquet(result, f"{out}/result")
