@@ -9,5 +9,7 @@
 * ``features``  -- category indexes, indicators, standardisation and principal components,
   fitted in one pass and applied as column expressions.
 * ``models``    -- logistic regression fits, k-fold tuning and scoring expressions.
-* ``versioned`` -- keyed upserts into a Parquet table kept as committed versions.
+* ``keyed_table`` -- keyed Parquet tables that grow by small parts, merged on reading.
+* ``regression`` -- many logistic regressions fitted together over one persisted input.
+* ``running`` -- running totals over a table of any size.
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators import prepare
-from tabwright.operators.versioned import upsert_by_key
+from tabwright.operators.keyed_table import KeyedTable
 from tabwright.plans.common import HOLDOUT_COLUMNS, KEY, holdout_labels, holdout_passengers
 from tabwright.session import fresh_path
 
@@ -36,12 +36,14 @@ def merge_labels(spark: SparkSession, labels: DataFrame, target: str) -> DataFra
     passenger's records among the labels given there.
     """
 
-    def newest(rows: DataFrame, key: str) -> DataFrame:
-        return prepare.latest_per_key(rows, key, ["recorded_at", "Survived"], ["records"]).select(
-            key, "Survived", "recorded_at", "records"
+    def newest(rows: DataFrame) -> DataFrame:
+        return prepare.latest_per_key(rows, KEY, ["recorded_at", "Survived"], ["records"]).select(
+            KEY, "Survived", "recorded_at", "records"
         )
 
-    return upsert_by_key(spark, target, current_labels(labels), KEY, keep=newest)
+    table = KeyedTable(target, (KEY,), keep=newest)
+    table.add(current_labels(labels))
+    return table.read(spark)
 
 
 def latest_labels(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -45,6 +45,7 @@ from tabwright.plans.common import (
 from tabwright.plans.labels import accuracy, current_labels
 from tabwright.plans.manifest import TITLE_PATTERN, write_reports
 from tabwright.session import fresh_path
+from tabwright.sources.csv import read_csv
 
 # Slot order of the feature array: Pclass, Sex indicators, Age, SibSp, Parch, Fare,
 # Embarked indicators.
@@ -439,3 +440,8 @@ def train_on_tables(train: DataFrame, holdout: DataFrame, labels: DataFrame) ->
     )
     write_parquet(result, f"{out}/result")
     return spark.read.parquet(f"{out}/result")
+
+
+def train_on_csv(spark: SparkSession, train: str, holdout: str, labels: str) -> DataFrame:
+    """``train_on_tables`` on CSV files with a header line, their column types inferred."""
+    return train_on_tables(*(read_csv(spark, path) for path in (train, holdout, labels)))

@@ -104,22 +104,22 @@ def test_latest_label_wins_whatever_the_arrival_order(spark):
 def test_upsert_rerun_leaves_table_unchanged(spark):
     import tempfile
 
-    from tabwright.operators.versioned import read_current, upsert_by_key
+    from tabwright.operators.keyed_table import KeyedTable
 
-    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/current"
+    table = KeyedTable(tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/current", ("PassengerId",), merge_after=3)
     t = dt.datetime(2026, 2, 1)
     first = spark.createDataFrame([(1, 0, t), (2, 1, t)], "PassengerId bigint, Survived int, recorded_at timestamp")
-    upsert_by_key(spark, target, first, "PassengerId")
-    before = sorted(read_current(spark, target).collect())
-    upsert_by_key(spark, target, first, "PassengerId")
-    assert sorted(read_current(spark, target).collect()) == before
+    table.add(first)
+    before = sorted(table.read(spark).collect())
+    table.add(first)
+    assert sorted(table.read(spark).collect()) == before
     update = spark.createDataFrame([(2, 0, t), (3, 1, t)], "PassengerId bigint, Survived int, recorded_at timestamp")
-    upsert_by_key(spark, target, update, "PassengerId")
-    got = {r.PassengerId: r.Survived for r in read_current(spark, target).collect()}
+    table.add(update)
+    got = {r.PassengerId: r.Survived for r in table.read(spark).collect()}
     assert got == {1: 0, 2: 0, 3: 1}
     # Replaying the last merge changes nothing.
-    upsert_by_key(spark, target, update, "PassengerId")
-    assert {r.PassengerId: r.Survived for r in read_current(spark, target).collect()} == got
+    table.add(update)
+    assert {r.PassengerId: r.Survived for r in table.read(spark).collect()} == got
 
 
 def test_reports_of_different_shapes_are_written_in_one_table(spark):

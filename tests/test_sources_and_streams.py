@@ -14,7 +14,7 @@ import pytest
 from tabwright.sources.csv import read_csv, write_csv
 from tabwright.sources.text import read_lines, write_lines
 from tabwright.streaming.ingest import run_until_caught_up, start_lines_to_table
-from tabwright.streaming.labels import current_table, start_daily_label_counts, start_label_upsert
+from tabwright.streaming.labels import daily_counts, label_table, start_daily_label_counts, start_label_upsert
 from tests.test_records import EDGE_LINES, lines_df
 
 ODD_ROWS = [
@@ -82,7 +82,7 @@ def test_label_upsert_survives_restarts_late_and_resent_rows(spark, scratch):
         run_until_caught_up(start_label_upsert(spark, landing, target, ckpt))
     # A restart with nothing new changes nothing.
     run_until_caught_up(start_label_upsert(spark, landing, target, ckpt))
-    got = {r.PassengerId: (r.Survived, r.recorded_at) for r in current_table(spark, target).collect()}
+    got = {r.PassengerId: (r.Survived, r.recorded_at) for r in label_table(target).read(spark).collect()}
     assert got == {1: (1, t), 2: (1, t), 3: (1, t + dt.timedelta(hours=1))}
 
 
@@ -93,7 +93,7 @@ def test_daily_counts_include_late_rows(spark, scratch):
     for rows in ([(1, 1, d1), (2, 0, d2)], [(3, 1, d2)], [(4, 1, d1 - dt.timedelta(hours=5))]):
         _land(spark, rows, LABELS, landing)
         run_until_caught_up(start_daily_label_counts(spark, landing, target, ckpt))
-    got = {str(r.day): (r.labels, r.positives) for r in current_table(spark, target).collect()}
+    got = {str(r.day): (r.labels, r.positives) for r in daily_counts(target).read(spark).collect()}
     assert got == {"2026-03-01": (2, 2), "2026-03-02": (2, 1)}
 
 
@@ -175,8 +175,7 @@ def test_command_line_lists_jobs_but_not_row_sets():
 
 
 def test_a_new_checkpoint_keeps_the_rows_of_an_old_table(spark):
-    from tabwright.operators.versioned import read_current
-    from tabwright.streaming.labels import start_label_upsert
+    from tabwright.streaming.labels import label_table, start_label_upsert
 
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     schema = "PassengerId bigint, Survived int, recorded_at timestamp"
@@ -184,4 +183,4 @@ def test_a_new_checkpoint_keeps_the_rows_of_an_old_table(spark):
         row = spark.sql(f"select {passenger}L as PassengerId, 1 as Survived, timestamp'2026-01-05' as recorded_at")
         row.to(spark.createDataFrame([], schema).schema).write.parquet(f"{root}/landing-{run}")
         start_label_upsert(spark, f"{root}/landing-{run}", f"{root}/labels", f"{root}/checkpoint-{run}").awaitTermination()
-    assert {r.PassengerId for r in read_current(spark, f"{root}/labels").collect()} == {1, 2}
+    assert {r.PassengerId for r in label_table(f"{root}/labels").read(spark).collect()} == {1, 2}
