@@ -13,8 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text handled at once; a longer text makes a run of its own.
-RUN_BYTES = 2 << 20
+#: Bytes and rows of text handled at once; a longer text makes a run of its own.  Hashing takes some
+#: 60 bytes per byte of text, and counting some kilobytes per row.
+RUN_BYTES = 512 << 10
+RUN_ROWS = 512
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15 | 1
 _U = np.uint64
@@ -32,7 +34,7 @@ def byte_runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int
     row = 0
     while row < len(texts):
         end = int(np.searchsorted(offsets, offsets[row] + run_bytes, side="right")) - 1
-        end = min(len(texts), max(row + 1, end))
+        end = min(len(texts), row + RUN_ROWS, max(row + 1, end))
         yield row, held[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
 
