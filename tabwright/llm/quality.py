@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.labelled_sample import sample_per_label
 from tabwright.llm.language_id import held_out_fold
+from tabwright.llm.staging import written
 from tabwright.llm.text_arrays import byte_runs, counts, lowered, span_hashes, split_words
 from tabwright.sources.tables import read_table
 
@@ -137,13 +138,17 @@ class QualityModel:
 
 
 def fit_quality(
-    labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", per_label: int = SAMPLE_PER_LABEL
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", per_label: int = SAMPLE_PER_LABEL
 ) -> QualityModel | None:
     """Fit on a sample of about ``per_label`` documents of each label (0 or 1), weighted back to the
-    labels' real shares.  Null labels are no examples; without any there is no model."""
-    known = labelled.select(key, text, label).where(F.col(label).isNotNull())
+    labels' real shares.  Null labels are no examples; without any there is no model.
+
+    The sample is drawn from ``labels`` (key and label), and only its texts are taken from ``docs``.
+    """
+    known = labels.select(key, label).where(F.col(label).isNotNull())
     sizes = {r[label]: r["n"] for r in known.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    sample = sample_per_label(known, key, label, per_label).select(F.col(label).cast("int"), text).coalesce(8)
+    chosen = F.broadcast(sample_per_label(known, key, label, per_label))  # about 2 * per_label keys
+    sample = written(docs.select(key, text).join(chosen, key).select(F.col(label).cast("int"), text), "quality-sample")
     index = index_vectors()
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,6 +204,6 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", "quality")
     held_out = held_out_fold("doc_id", 5, 0)
-    model = fit_quality(docs.join(labels.where(~held_out), "doc_id"))
+    model = fit_quality(docs, labels.where(~held_out))
     scored = score_quality(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
