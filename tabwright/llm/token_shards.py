@@ -3,11 +3,12 @@
 A corpus folder holds pairs of files, one pair per shard:
 
 ``<shard>.ids``
-    the ids of its documents one after another, little-endian unsigned 32-bit, nothing else;
+    the ids of its documents one after another, little-endian and unsigned, nothing else: 16-bit if
+    the vocabulary fits, else 32-bit;
 ``<shard>.idx``
     a NumPy archive: ``keys`` and ``bounds`` (document i of the shard holds the ids from
-    ``bounds[i]`` up to ``bounds[i + 1]``), ``keyed`` (false where a key is null), and the
-    index: the levels of a minimal perfect hash, and for each of its slots the document's
+    ``bounds[i]`` up to ``bounds[i + 1]``), ``keyed`` (false where a key is null), ``id_bytes``, and
+    the index: the levels of a minimal perfect hash, and for each of its slots the document's
     number and a 32-bit fingerprint of its key.
 
 ``manifest`` is a Parquet table with a row per shard.  Shards follow each other in ascending
@@ -51,8 +52,9 @@ def _fingerprints(keys: np.ndarray) -> np.ndarray:
 class _ShardWriter:
     """Collects the documents of one shard; ids go to the payload file as they come."""
 
-    def __init__(self, folder: str) -> None:
+    def __init__(self, folder: str, id_type: np.dtype) -> None:
         self._files, root = fs.FileSystem.from_uri(folder)
+        self._id_type = np.dtype(id_type).newbyteorder("<")
         self.name = uuid.uuid4().hex
         self._path = f"{root}/{self.name}"
         self._payload = self._files.open_output_stream(f"{self._path}.ids")
@@ -64,7 +66,7 @@ class _ShardWriter:
         return self._bounds[-1]
 
     def add(self, key: int | None, ids: np.ndarray) -> None:
-        self._payload.write(ids.astype("<u4").tobytes())
+        self._payload.write(ids.astype(self._id_type).tobytes())
         self._keys.append(key)
         self._bounds.append(self._bounds[-1] + len(ids))
 
@@ -80,7 +82,7 @@ class _ShardWriter:
         document[slots], print_[slots] = numbers, _fingerprints(distinct)
         held = io.BytesIO()
         np.savez(
-            held, keys=keys, keyed=keyed, bounds=np.array(self._bounds), document=document, fingerprint=print_,
+            held, keys=keys, keyed=keyed, id_bytes=self._id_type.itemsize, bounds=np.array(self._bounds), document=document, fingerprint=print_,
             level_sizes=np.array([len(x) for x in index.levels], dtype=np.int64),
             levels=np.packbits(np.concatenate([*index.levels, np.zeros(0, bool)])),
         )
@@ -115,7 +117,7 @@ def write_shards(
                 if shard and shard.n_ids >= shard_ids:
                     done.append(shard.close())
                     shard = None
-                shard = shard or _ShardWriter(folder)
+                shard = shard or _ShardWriter(folder, encoder.id_type)
                 shard.add(k, np.concatenate([ids, closing]))
         if shard:
             done.append(shard.close())
@@ -154,6 +156,7 @@ class _Shard:
         with self._files.open_input_stream(f"{root}/{name}.idx") as f:
             held = np.load(io.BytesIO(f.read()))
         self.keys, self.keyed, self.bounds = held["keys"], held["keyed"], held["bounds"]
+        self._id_bytes = int(held["id_bytes"])
         self._document, self._fingerprint = held["document"], held["fingerprint"]
         sizes = held["level_sizes"]
         bits = np.unpackbits(held["levels"], count=int(sizes.sum())).astype(bool)
@@ -163,14 +166,37 @@ class _Shard:
         """The ids of the documents numbered ``first`` up to ``last`` in a row."""
         a, b = int(self.bounds[first]), int(self.bounds[last])
         with self._files.open_input_file(self._path) as f:
-            return np.frombuffer(f.read_at(4 * (b - a), 4 * a), dtype="<u4")
+            ids = np.frombuffer(f.read_at(self._id_bytes * (b - a), self._id_bytes * a), dtype=f"<u{self._id_bytes}")
+        return ids.astype("<u4")
+
+    def locate(self, keys: np.ndarray) -> np.ndarray:
+        """The number of the document that the index gives for each key; -1 for a key not held."""
+        slots = self._index.slots(keys)
+        held = slots >= 0
+        held[held] = self._fingerprint[slots[held]] == _fingerprints(keys[held])
+        numbers = np.full(len(keys), -1, np.int64)
+        numbers[held] = self._document[slots[held]]
+        numbers[held & (self.keys[numbers] != keys)] = -1
+        return numbers
 
     def find(self, key: int) -> np.ndarray | None:
-        slot = int(self._index.slots(np.array([key]))[0])
-        if slot < 0 or self._fingerprint[slot] != _fingerprints(np.array([key]))[0]:
-            return None
-        number = int(self._document[slot])
-        return self.read(number, number + 1) if self.keys[number] == key else None
+        number = int(self.locate(np.array([key]))[0])
+        return self.read(number, number + 1) if number >= 0 else None
+
+    def through_index(self, first: int, last: int) -> np.ndarray:
+        """The numbers ``first`` up to ``last``, each found by its key.
+
+        Documents without a key, and all but the first of a repeated key, can't be looked up and
+        stand for themselves.
+        """
+        numbers = np.arange(first, last)
+        keys, keyed = self.keys[first:last], self.keyed[first:last]
+        again = (numbers > 0) & (keys == self.keys[numbers - 1]) & self.keyed[numbers - 1]
+        own = keyed & ~again
+        numbers[own] = self.locate(keys[own])
+        if (numbers < first).any() or (numbers >= last).any():
+            raise ValueError("the index doesn't lead to every document of its shard")
+        return numbers
 
 
 class TokenShards:
@@ -188,8 +214,11 @@ class TokenShards:
 
 
 def read_documents(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
-    """Read every shard through: per document its key, ``start`` (ids before it in the corpus),
-    ``n_tokens`` and ``ids_crc32`` (unsigned CRC-32 of its stored bytes)."""
+    """Look up every document: per document its key, ``start`` (ids before it in the corpus),
+    ``n_tokens`` and ``ids_crc32`` (unsigned CRC-32 of its ids as little-endian 32-bit numbers).
+
+    Shards are read in large blocks; where a document lies in them comes from the index.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -200,14 +229,15 @@ def read_documents(spark: SparkSession, folder: str, key: str = "doc_id") -> Dat
                     last = int(np.searchsorted(shard.bounds, shard.bounds[first] + READ_IDS, side="right")) - 1
                     last = min(n, max(first + 1, last))
                     ids = shard.read(first, last)
-                    bounds = shard.bounds[first : last + 1]
-                    cuts = bounds - bounds[0]
-                    sums = [zlib.crc32(ids[i:j]) for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+                    found = shard.through_index(first, last)
+                    starts, ends = shard.bounds[found], shard.bounds[found + 1]
+                    before = shard.bounds[first]
+                    sums = [zlib.crc32(ids[i:j]) for i, j in zip(starts - before, ends - before, strict=True)]
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array(shard.keys[first:last], mask=~shard.keyed[first:last]),
-                            pa.array(row["start"] + bounds[:-1]),
-                            pa.array(np.diff(bounds)),
+                            pa.array(row["start"] + starts),
+                            pa.array(ends - starts),
                             pa.array(sums, pa.int64()),
                         ],
                         [key, "start", "n_tokens", "ids_crc32"],

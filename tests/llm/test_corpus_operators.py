@@ -79,6 +79,17 @@ def test_shards_round_trip_and_keyed_access(spark, docs, ids):
     assert all(shards.get(i) is None for i in (-99, 0, 18, 10**12))
 
 
+def test_a_broken_index_is_noticed(spark, docs):
+    folder = fresh_path(spark, "test-shards")
+    token_shards.write_shards(docs, folder)
+    shard = token_shards._Shard(folder, token_shards.read_manifest(spark, folder).first().shard)
+    n = len(shard.keys)
+    assert shard.through_index(0, n).tolist() == list(range(n)) and shard._id_bytes == 2
+    shard._document = np.roll(shard._document, 1)
+    with pytest.raises(ValueError, match="index"):
+        shard.through_index(0, n)
+
+
 def test_shards_keep_null_and_repeated_keys(spark):
     rows = spark.createDataFrame([(None, "a"), (None, "b"), (5, "c"), (5, "d e")], "doc_id long, text string")
     folder = fresh_path(spark, "test-shards")
@@ -342,7 +353,7 @@ def test_quality_on_unseen_documents(spark):
         rows.append((i, text if i % 3 else " ".join(w.upper() + "!!" for w in text.split()), int(i % 3 > 0)))
     rows += [(900, None, None), (901, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    model = quality.fit_quality(docs.where("doc_id % 5 <> 0"))
+    model = quality.fit_quality(docs.drop("quality"), docs.where("doc_id % 5 <> 0"))
     got = {r.doc_id: r.score for r in quality.score_quality(docs.drop("quality"), model).collect()}
     assert all((got[i] >= 0.3) == (i % 3 > 0) for i in range(0, 400, 5)) and len(got) == 402
     assert all(0 <= s <= 1 for s in got.values())
