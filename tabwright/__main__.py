@@ -15,9 +15,9 @@ import argparse
 import inspect
 import sys
 
-from tabwright.plans import keyed, labels, lines, manifest, modeling
+from tabwright.plans import evaluation, keyed, labels, lines, manifest, modeling, retraining, survival
 
-MODULES = (manifest, labels, keyed, lines, modeling)
+MODULES = (manifest, labels, keyed, lines, modeling, survival, evaluation, retraining)
 
 
 def jobs() -> dict[str, object]:
