@@ -5,4 +5,7 @@
 * ``keyed``    -- key/value pairs: sums, scaled sums, means, text output.
 * ``lines``    -- raw manifest lines: tokens, typed records, features, quarantine.
 * ``modeling`` -- feature stages, logistic regression tuning, hold-out scoring.
+* ``survival`` -- a model that scores every passenger, its calibration, and tests by input and week.
+* ``evaluation`` -- ranking and cut-offs, drift of the inputs, comparison with other learners.
+* ``retraining`` -- refitting with new manifests and promoting the better model.
 """

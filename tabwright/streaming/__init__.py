@@ -2,6 +2,5 @@
 
 Every stream keeps its progress in a checkpoint folder, so a stopped query restarts where
 it left off: file sinks commit each micro-batch exactly once through their metadata log,
-and keyed merges write one table version per batch id, which a replayed batch never
-writes twice.
+and keyed tables take a replayed batch again without changing their rows.
 """
