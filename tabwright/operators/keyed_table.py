@@ -54,22 +54,29 @@ class KeyedTable:
         parts = {n: p for n, p in found["part"].items() if n > covered}
         return max(parts, default=covered), found["base"].get(covered), parts
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """The current row of every key, or None when nothing has been added yet."""
+    def read(self, spark: SparkSession, only: DataFrame | None = None) -> DataFrame | None:
+        """The current row of every key, or None when nothing has been added yet.
+
+        With ``only``, just the keys found there are read; other rows are dropped before any are reduced.
+        """
         _, base, parts = self._committed(spark)
         folders = [*([base] if base else []), *parts.values()]
         if not folders:
             return None
-        if self.keep is not None:
-            return self.keep(spark.read.parquet(*folders))
-        if len(folders) == 1:
-            return spark.read.parquet(folders[0])
         number = F.regexp_extract(F.col("_metadata.file_path"), r"/(?:part|base)=(\d+)-", 1).cast("int")
         rows = spark.read.parquet(*folders)
-        values = [c for c in rows.columns if c not in self.key]
-        newest = F.max(F.struct(F.col("_number"), *values)).alias("_w")
-        kept = rows.withColumn("_number", number).groupBy(*self.key).agg(newest)
-        return kept.select(*[F.col(c) if c in self.key else F.col(f"_w.{c}").alias(c) for c in rows.columns])
+        columns = rows.columns
+        if self.keep is None and len(folders) > 1:
+            rows = rows.withColumn("_number", number)
+        if only is not None:
+            rows = rows.join(only.select(*self.key), [*self.key], "left_semi")
+        if self.keep is not None:
+            return self.keep(rows)
+        if len(folders) == 1:
+            return rows
+        newest = F.max(F.struct("_number", *[c for c in columns if c not in self.key])).alias("_w")
+        kept = rows.groupBy(*self.key).agg(newest)
+        return kept.select(*[F.col(c) if c in self.key else F.col(f"_w.{c}").alias(c) for c in columns])
 
     def add(self, updates: DataFrame) -> None:
         """Write ``updates``, at most one row per key unless ``keep`` reduces them, as the next part."""

@@ -92,3 +92,32 @@ def test_accuracy_moves_with_corrected_labels(spark, tmp_path, backwards):
             correct[t.date()] += s == p % 2
     got = {r.day: (r.labelled, r.correct, r.accuracy) for r in streams.accuracy_by_day(spark, f"{tmp_path}/changes").collect()}
     assert got == {d: (n, correct[d], correct[d] / n) for d, n in labelled.items()}
+
+
+def test_a_repeated_batch_of_labels_moves_nobody_twice(spark, tmp_path):
+    """The stream stops after its work but before its checkpoint says so, and starts again."""
+    rows = arrivals(3)
+    spark.range(50).select(F.col("id").alias("PassengerId"), F.lit(1.0).alias("prediction")).write.parquet(f"{tmp_path}/predictions")
+
+    def start(s, landing, checkpoint):
+        return streams.start_accuracy_monitor(s, landing, f"{tmp_path}/predictions", f"{tmp_path}/changes", checkpoint)
+
+    run(spark, tmp_path, rows, start)
+    want = sorted(map(tuple, streams.accuracy_by_day(spark, f"{tmp_path}/changes").collect()))
+    for name in ("2", ".2.crc"):
+        os.remove(f"{tmp_path}/checkpoint/commits/{name}")
+    start(spark, f"{tmp_path}/landing", f"{tmp_path}/checkpoint").awaitTermination()
+    assert sorted(map(tuple, streams.accuracy_by_day(spark, f"{tmp_path}/changes").collect())) == want
+    assert sum(n for _, n, _, _ in want) == len({p for p, _, _ in rows if p < 50})
+
+
+def test_labels_are_judged_without_python_for_each_passenger(spark, tmp_path):
+    """Thousands of passengers in one batch; starting Python for each took minutes."""
+    n = 300_000
+    spark.range(n).select(F.col("id").alias("PassengerId"), F.lit(1.0).alias("prediction")).write.parquet(f"{tmp_path}/predictions")
+    day = F.timestamp_seconds(F.lit(1_770_000_000)).alias("recorded_at")
+    spark.range(n).select(F.col("id").alias("PassengerId"), (F.col("id") % 2).cast("int").alias("Survived"), day).write.parquet(f"{tmp_path}/landing")
+    stream = streams.start_accuracy_monitor(spark, f"{tmp_path}/landing", f"{tmp_path}/predictions", f"{tmp_path}/changes", f"{tmp_path}/checkpoint")
+    assert stream.awaitTermination(60)
+    [found] = streams.accuracy_by_day(spark, f"{tmp_path}/changes").collect()
+    assert (found.labelled, found.correct) == (n, n // 2)
