@@ -56,12 +56,6 @@ def _by_part(part: str, values: dict[int, Column | None]) -> Column:
     return out
 
 
-def _loss(margin: Column, label: Column) -> Column:
-    """``-ln(p)`` of the probability given to ``label``, from the margin so that it can't overflow."""
-    against = F.when(label == 1, -margin).otherwise(margin)
-    return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
-
-
 # --- every hold-out passenger ------------------------------------------------------------------
 
 
@@ -148,23 +142,22 @@ def calibrate_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def input_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy and log-loss over all training rows with all inputs and without each of them.
 
-    Every row is judged by a model fitted on the other folds.  All 40 models are fitted together
-    and judged in one pass.
+    Every row is judged by a model fitted on the other folds.  All 40 models are fitted and judged
+    together.
     """
     rows = model_rows(passengers(spark, folder)).withColumn("fold", fold_of())
     omitted = ["none", *MODEL_INPUTS]
-    jobs = [(name, f) for name in omitted for f in FOLDS]
     slots = {name: tuple(i for i, c in enumerate(MODEL_INPUTS) if c != name) for name in omitted}
-    fitted = fit_together(rows, "x", "Survived", [Fit(without=f, slots=slots[name]) for name, f in jobs], "fold")
-    models = {job: _model(m) for job, m in zip(jobs, fitted)}
-    margins = [_by_part("fold", {f: (m := models[(name, f)]) and m.margin("x") for f in FOLDS}).alias(name) for name in omitted]
-    label = F.col("Survived")
-    judged = rows.select(label, F.explode(F.array(*[F.struct(F.lit(n).alias("omitted"), m.alias("margin")) for n, m in zip(omitted, margins)])).alias("j"))
-    judged = judged.select(label, "j.omitted", "j.margin")
-    found = judged.groupBy("omitted").agg(
-        F.avg(((F.col("margin") > 0) == (label == 1)).cast("double")).alias("accuracy"), F.avg(_loss(F.col("margin"), label)).alias("log_loss")
-    )
-    return found
+    fits = [Fit(without=f, slots=slots[name]) for name in omitted for f in FOLDS]
+    fitted = fit_together(rows, "x", "Survived", fits, "fold")
+    found = []
+    for i, name in enumerate(omitted):
+        own = [m for m in fitted[i * len(FOLDS) : (i + 1) * len(FOLDS)] if m]
+        n = sum(m.unseen for m in own)
+        found.append((name, sum(m.right for m in own) / n if n else None, sum(m.loss for m in own) / n if n else None))
+    if not any(fitted) and rows.isEmpty():
+        found = []
+    return spark.createDataFrame(found, "omitted string, accuracy double, log_loss double")
 
 
 # --- week after week ---------------------------------------------------------------------------

@@ -10,7 +10,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tabwright.operators.regression import Fit, fit_together
+from tabwright.operators.regression import Fit, _shared_columns, _State, fit_together
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +55,28 @@ def test_one_label_no_rows_and_separable_rows(spark):
     assert every.weights[0] > 5 and 4 < -every.intercept / every.weights[0] < 5
     assert first.intercept == -math.inf and first.weights == [0.0] and none is None
     assert fit_together(df.limit(0), "x", "y", [Fit()]) == [None]
+
+
+def test_models_are_judged_on_the_part_they_did_not_learn_from(spark, rows):
+    gaps = rows.withColumn("x", F.transform("x", lambda v, i: F.when((i == 1) & (F.get("x", 0) > 1), F.lit(None)).otherwise(v)))
+    for model, part in zip(fit_together(gaps, "x", "y", [Fit(without=0), Fit(without=2, slots=(0, 1))], "part"), (0, 2)):
+        own = gaps.where(F.col("part") == part).toPandas()
+        x = np.array([[f if v is None or np.isnan(v) else v for v, f in zip(row, model.fill)] for row in own["x"]])
+        margin = model.intercept + x @ np.array(model.weights)
+        y = own["y"].to_numpy()
+        assert (model.unseen, model.right) == (len(own), int(((margin > 0) == (y == 1)).sum()))
+        assert model.loss == pytest.approx(float((np.logaddexp(0, margin) - y * margin).sum()), rel=1e-9)
+
+
+def test_many_models_with_gaps_take_the_products_of_columns_once():
+    """Forty models with rows, slots and fills of their own use the same 15 columns."""
+    rng = np.random.default_rng(5)
+    x = np.where(rng.random((20_000, 7)) < 0.1, np.nan, rng.normal(size=(20_000, 7)))
+    y, part = (rng.random(20_000) < 0.4).astype(float), (np.arange(20_000) % 5).astype(float)
+    slots = [tuple(j for j in range(7) if j != out) for out in range(-1, 7)]
+    models = [_State(Fit(without=f), s, 1, tuple(rng.normal(size=7)), np.ones(len(s)), rng.normal(size=1 + len(s))) for s in slots for f in range(5)]
+    columns, used, maps = _shared_columns(models, x, np.zeros(7), np.ones(7))
+    assert columns.shape == (20_000, 15)
+    for m, own, to in zip(models, used, maps):
+        filled = np.where(np.isnan(x), np.array(m.fill), x)[:, list(m.slots)]
+        np.testing.assert_allclose(columns[:, own] @ to, np.column_stack([np.ones(20_000), filled]), atol=1e-12)
