@@ -21,6 +21,7 @@ which makes the projection repeatable across runs and engines.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -152,6 +153,41 @@ class FeatureModel:
         return cls.from_json(spark.read.text(path).first()[0])
 
 
+def components_of_all(df: DataFrame, models: Sequence[FeatureModel], keep: Sequence[str]) -> DataFrame:
+    """``keep`` columns and ``pcs``: the components of each model in turn, in one array.
+
+    The models have one layout, and categories they don't know get zero indicators.  What a category
+    adds to every component is looked up once per row and column, however many categories there are.
+    """
+    numbers: dict[str, list[float]] = {}
+    known: dict[str, dict[str, list[float]]] = {}
+    start: list[float] = []
+    for m in models:
+        weights = np.array(m.components) * np.divide(1.0, m.std, out=np.zeros(len(m.std)), where=np.array(m.std) > 0)
+        first, slot = len(start), 0
+        start += (-weights @ np.array(m.mean)).tolist()
+        for kind, c in m.layout:
+            if kind == "num":
+                numbers.setdefault(c, []).extend(weights[:, slot].tolist())
+                slot += 1
+                continue
+            for v in m.categories[c][:-1]:
+                added = known.setdefault(c, {}).setdefault(v, [0.0] * sum(len(o.components) for o in models))
+                added[first : len(start)] = weights[:, slot].tolist()
+                slot += 1
+    looked_up = [
+        F.try_element_at(F.create_map(*[F.lit(x) for pair in values.items() for x in pair]), F.col(c).cast("string")).alias(f"_{c}")
+        for c, values in known.items()
+    ]
+    rows = df.select(*keep, *[F.col(c).cast("double").alias(f"_{c}") for c in numbers], *looked_up)
+    pcs = []
+    for i, constant in enumerate(start):
+        terms = [F.col(f"_{c}") * F.lit(w[i]) for c, w in numbers.items()]
+        terms += [F.coalesce(F.get(f"_{c}", F.lit(i)), F.lit(0.0)) for c in known]
+        pcs.append(sum(terms, F.lit(constant)))
+    return rows.select(*keep, F.array(*pcs).alias("pcs"))
+
+
 def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, value, count)`` of every non-null value of ``columns``, one pass."""
     pairs = F.explode(
@@ -193,32 +229,32 @@ def _ordered_categories(totals: dict[str, dict[str, int]]) -> tuple[dict[str, li
 
 
 def _sums_by_category_pair(rows: DataFrame, cats: int, centres: Sequence[float]) -> DataFrame:
-    """Counts and centred sums of ``_x<k>`` over all rows (``a = b = -1``), per category
-    (``a = b``) and per pair of categories of two columns (``a < b``).
+    """Per ``_part``, counts and centred sums of ``_x<k>`` over all rows (``a = b = -1``), per
+    category (``a = b``) and per pair of categories of two columns (``a < b``).
 
     Rows are first summed per combination of categories, before the shuffle, so that a frequent
     category costs one row per task.
     """
     nums = range(len(centres))
     centred = rows.select(
-        *[f"_c{i}" for i in range(cats)], *[(F.col(f"_x{k}") - F.lit(m)).alias(f"_x{k}") for k, m in enumerate(centres)]
+        "_part", *[f"_c{i}" for i in range(cats)], *[(F.col(f"_x{k}") - F.lit(m)).alias(f"_x{k}") for k, m in enumerate(centres)]
     )
     sums = [F.sum(f"_x{k}").alias(f"s{k}") for k in nums]
     sums += [F.sum(F.col(f"_x{k}") * F.col(f"_x{m}")).alias(f"p{k}_{m}") for k in nums for m in nums if k <= m]
-    groups = centred.groupBy(*[f"_c{i}" for i in range(cats)]).agg(F.count(F.lit(1)).alias("n"), *sums)
+    groups = centred.groupBy("_part", *[f"_c{i}" for i in range(cats)]).agg(F.count(F.lit(1)).alias("n"), *sums)
 
     def pair(a: int, b: int):
         value = [F.col(f"_c{i}") if i >= 0 else F.lit(None).cast("string") for i in (a, b)]
         return F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), value[0].alias("va"), value[1].alias("vb"))
 
     pairs = [pair(-1, -1)] + [pair(a, b) for a in range(cats) for b in range(a, cats)]
-    totals = [c for c in groups.columns if not c.startswith("_c")]
+    totals = [c for c in groups.columns if not c.startswith("_")]
     return (
-        groups.select(F.explode(F.array(*pairs)).alias("pair"), *totals)
+        groups.select("_part", F.explode(F.array(*pairs)).alias("pair"), *totals)
         .where("pair.a < 0 OR (pair.va IS NOT NULL AND pair.vb IS NOT NULL)")
-        .groupBy("pair")
+        .groupBy("_part", "pair")
         .agg(*[F.sum(c).alias(c) for c in totals])
-        .select("pair.*", *totals)
+        .select("_part", "pair.*", *totals)
     )
 
 
@@ -232,21 +268,61 @@ def fit_feature_model(
     column and value, ``"zeros"`` gives all-zero indicators.  The covariance matrix, one row
     and column per slot, has to fit in the driver's memory.
     """
+    return fit_feature_models(df, layout, [None], None, k, unseen)[0]
+
+
+def fit_feature_models(
+    df: DataFrame, layout: Sequence[tuple[str, str]], without: Sequence[int | None], part: str | None, k: int = 3, unseen: str = "error"
+) -> list[FeatureModel]:
+    """``fit_feature_model`` on all rows but those of one ``part``, for each part in ``without``
+    (None leaves nothing out).  Each part is summed up once, whatever the number of models."""
     cat_cols = [c for kind, c in layout if kind == "cat"]
     num_cols = [c for kind, c in layout if kind == "num"]
     xs = [f"_x{i}" for i in range(len(num_cols))]
     rows = df.select(
+        (F.col(part) if part else F.lit(0)).alias("_part"),
         *[F.col(c).cast("string").alias(f"_c{i}") for i, c in enumerate(cat_cols)],
         *[F.col(c).cast("double").alias(x) for x, c in zip(xs, num_cols)],
     ).dropna(subset=xs)
-    ranges = rows.agg(F.count(F.lit(1)), *[f(x) for x in xs for f in (F.avg, F.min, F.max)]).first()
-    n = int(ranges[0])
+    ranges = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("n"), *[f(x) for x in xs for f in (F.avg, F.min, F.max)]).collect()
+    n = sum(r["n"] for r in ranges)
+    centres = [math.fsum(r["n"] * r[2 + 3 * i] for r in ranges) / max(1, n) for i in range(len(xs))]
+    for i in range(len(xs)):
+        if len({v for r in ranges for v in r[3 + 3 * i : 5 + 3 * i]}) == 1:
+            centres[i] = ranges[0][3 + 3 * i]
+    sums = _sums_by_category_pair(rows, len(cat_cols), centres).collect()
+    return [
+        _feature_model(
+            [r for r in ranges if p is None or r["_part"] != p], _added([r for r in sums if p is None or r["_part"] != p]), layout, centres, k, unseen
+        )
+        for p in without
+    ]
+
+
+def _added(sums: list) -> list[dict]:
+    """The sums of several parts per pair of categories."""
+    out: dict[tuple, dict] = {}
+    for r in sums:
+        new = r.asDict()
+        held = out.setdefault((r["a"], r["b"], r["va"], r["vb"]), new)
+        if held is not new:
+            for c in held:
+                if c == "n" or c[0] in "sp":
+                    held[c] += new[c]
+    return list(out.values())
+
+
+def _feature_model(
+    ranges: list, sums: list[dict], layout: Sequence[tuple[str, str]], centres: Sequence[float], k: int, unseen: str
+) -> FeatureModel:
+    """The stages that follow from the rows' ranges and sums."""
+    cat_cols = [c for kind, c in layout if kind == "cat"]
+    num_cols = [c for kind, c in layout if kind == "num"]
+    n = sum(r["n"] for r in ranges)
     if n < 2:
         raise ValueError("at least two training rows are needed to fit the feature stages")
-    low, high = np.array(ranges[2::3], float), np.array(ranges[3::3], float)
-    centres = np.where(low == high, low, np.array(ranges[1::3], float))
-
-    sums = _sums_by_category_pair(rows, len(cat_cols), centres.tolist()).collect()
+    low = np.array([min(r[3 + 3 * i] for r in ranges) for i in range(len(num_cols))], float)
+    high = np.array([max(r[4 + 3 * i] for r in ranges) for i in range(len(num_cols))], float)
     totals: dict[str, dict[str, int]] = {c: {} for c in cat_cols}
     for r in sums:
         if r["a"] == r["b"] >= 0:
@@ -284,7 +360,7 @@ def fit_feature_model(
 
     cov = (gram - np.outer(total, total) / n) / (n - 1)
     mean = total / n
-    mean[num_slot] += centres
+    mean[num_slot] = np.where(low == high, low, mean[num_slot] + centres)
     std = np.sqrt(np.clip(np.diag(cov), 0.0, None))
     std[np.array(num_slot, int)[low == high]] = 0.0
     inv = np.divide(1.0, std, out=np.zeros(width), where=std > 0)

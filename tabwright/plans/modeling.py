@@ -11,7 +11,6 @@ filters and the feature expressions.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from tabwright.operators import prepare
-from tabwright.operators.features import FeatureModel, category_counts, fit_feature_model
+from tabwright.operators.features import FeatureModel, category_counts, components_of_all, fit_feature_model, fit_feature_models
 from tabwright.operators.models import (
     LinearModel,
     TuningResult,
@@ -27,7 +26,6 @@ from tabwright.operators.models import (
     cross_validate,
     effective_penalty,
     fit_logistic,
-    fold_accuracies,
 )
 from tabwright.operators.regression import Fit, fit_together
 from tabwright.plans.common import (
@@ -276,21 +274,18 @@ def leak_free_scores(t: DataFrame, layout, candidates) -> dict[tuple[int, tuple[
     each fold: indexes, scaling and components are fitted on the other folds only, and a
     category unseen there gets zero indicators.  ``t`` should be persisted.
 
-    The folds have components of their own, so each has its own jobs; Spark runs them side by side.
+    Every row carries the components of all folds, so the folds share each pass over the rows.
     """
     penalties = sorted({effective_penalty(r, e) for r, e in candidates})
-
-    def run_fold(f: int) -> dict[tuple[int, tuple[float, float]], float]:
-        fm = fit_feature_model(t.where(F.col("fold") != f), layout, k=COMPONENTS, unseen="zeros")
-        feats = fm.transform(t, keep=["Survived", "fold"]).select("Survived", "fold", "pcs")
-        fits = [Fit(without=f, reg_param=p[0], elastic_net=p[1]) for p in penalties]
-        fitted = fit_together(feats, "pcs", "Survived", fits, part="fold")
-        models = {(f, p): LinearModel.of(m, fit) for p, m, fit in zip(penalties, fitted, fits)}
-        return fold_accuracies(feats.where(F.col("fold") == f), models, "pcs", "Survived", "fold")
-
-    with ThreadPoolExecutor(len(FOLDS)) as pool:
-        scores = list(pool.map(run_fold, FOLDS))
-    return {key: value for part in scores for key, value in part.items()}
+    stages = fit_feature_models(t, layout, FOLDS, "fold", k=COMPONENTS, unseen="zeros")
+    feats = components_of_all(t, stages, keep=["Survived", "fold"])
+    slots, width = {}, 0
+    for f, fm in zip(FOLDS, stages):
+        slots[f] = tuple(range(width, width := width + len(fm.components)))
+    jobs = [(f, p) for f in FOLDS for p in penalties]
+    fits = [Fit(without=f, slots=slots[f], reg_param=p[0], elastic_net=p[1]) for f, p in jobs]
+    fitted = fit_together(feats, "pcs", "Survived", fits, part="fold")
+    return {job: m.right / m.unseen if m.unseen else float("nan") for job, m in zip(jobs, fitted)}
 
 
 def _mean_over_folds(acc, reg: float, mix: float) -> float:

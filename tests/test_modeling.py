@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tabwright.operators.features import fit_feature_model
+from tabwright.operators.features import components_of_all, fit_feature_model, fit_feature_models
 from tabwright.operators.models import cross_validate, fit_logistic
 from tabwright.plans import modeling as M
 from tabwright.plans.common import KEY, MODEL_COLUMNS
@@ -263,3 +263,21 @@ def test_row_index_follows_the_category_order(spark, t_rows):
     got = got.sort_values(ORDER).reset_index(drop=True)
     want = pdf["Sex"].map({v: float(i) for i, v in enumerate(fm.categories["Sex"])})
     assert (got["i"].to_numpy() == want.to_numpy()).all()
+
+
+def test_stages_of_all_folds_from_one_set_of_sums(spark):
+    """Each fold's stages equal those fitted on its rows alone, also where a category or a second value is only in one fold."""
+    rows = [(i % 3, "abcd"[i % 4] if i % 3 else "abz"[i % 7 % 3], float(i * i % 17), 5.0 if i % 3 else float(i), 1e6 + i % 5) for i in range(200)]
+    df = spark.createDataFrame(rows, "fold int, c string, x double, flat double, large double").cache()
+    layout = [("num", "x"), ("cat", "c"), ("num", "flat"), ("num", "large")]
+    together = fit_feature_models(df, layout, [0, 1, 2, None], "fold", k=2, unseen="zeros")
+    alone = [fit_feature_model(df.where(f"fold <> {f}"), layout, k=2, unseen="zeros") for f in range(3)] + [fit_feature_model(df, layout, k=2, unseen="zeros")]
+    for a, b in zip(together, alone):
+        assert (a.categories, a.counts) == (b.categories, b.counts)
+        np.testing.assert_allclose(a.mean, b.mean, rtol=1e-9)
+        np.testing.assert_allclose(a.std, b.std, rtol=1e-9, atol=1e-12)
+        np.testing.assert_allclose(a.components, b.components, atol=1e-8)
+    assert together[0].std[together[0].width - 2] == 0.0
+    got = np.array([r.pcs for r in components_of_all(df, together, ["fold", "x"]).collect()])
+    want = [np.array([r.pcs for r in m.transform(df, keep=["fold", "x"]).collect()]) for m in together]
+    np.testing.assert_allclose(got, np.hstack(want), atol=1e-6)
