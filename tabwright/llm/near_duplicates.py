@@ -13,7 +13,7 @@ Lists of more than ``LIST`` classes mostly come from large groups of edited copi
 join everybody.  So each member first meets the list's most typical members (those with the fewest
 hashes of their own) and its neighbours in order of size.  Members that no chain of links joined by
 then are compared all with all: the list is split into blocks, and every two blocks whose sizes
-can match meet in a task of their own.
+can match meet in a task of their own, which only passes on what would join two groups.
 """
 
 from __future__ import annotations
@@ -41,7 +41,12 @@ LIST = 64
 #: Typical members, and neighbours by size, that each member of a longer list meets.
 TYPICAL, BESIDE = 16, 4
 #: Classes in a block of a longer list.
-BLOCK = 256
+BLOCK = 512
+#: Hashes kept of the sets that are compared in blocks, and how many fewer than expected two
+#: near-duplicates may have in common there: five standard deviations.
+WIDE, WIDE_MARGIN = 1024, 57
+#: Hashes looked at together when blocks are compared.
+COLUMNS = 2048
 #: Sizes of near-duplicates differ by less than this factor.
 NEAR_SIZE = 1.25
 
@@ -68,8 +73,8 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
                     yield np.zeros(0, np.uint64)
 
 
-def sketched(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``doc``, ``n_shingles``, ``digest`` (equal for equal sets) and ``sketch``."""
+def sketched(docs: DataFrame, key: str, text: str, size: int = SKETCH) -> DataFrame:
+    """``doc``, ``n_shingles``, ``digest`` (equal for equal sets) and ``sketch``, the ``size`` smallest hashes."""
     import hashlib
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +83,7 @@ def sketched(docs: DataFrame, key: str, text: str) -> DataFrame:
             for s in shingle_sets(b.column(1)):
                 sizes.append(len(s))
                 digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
-                kept.append(s[:SKETCH].view(np.int64))
+                kept.append(s[:size].view(np.int64))
             offsets = np.append(0, np.cumsum([len(k) for k in kept])).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *kept])))
             columns = [b.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists]
@@ -140,52 +145,80 @@ def candidate_pairs(entered: DataFrame) -> DataFrame:
     return met.where(near_size & (F.col("a") != F.col("b"))).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def unjoined_pairs(entered: DataFrame, classes: DataFrame, component: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` that share a long list and enough of their sketches, but no component yet."""
-    long = entered.where(F.col("holders") > LIST).select("value", "doc", "n_shingles")
+def unjoined_pairs(
+    entered: DataFrame, component: DataFrame, docs: DataFrame, key: str, text: str, percent: int
+) -> DataFrame:
+    """Pairs ``a < b`` that share a long list, but no component yet, and would join two components.
+
+    Lists with the same most typical member are compared as one, since a group's lists hold much the
+    same classes.  Wide sketches are whole sets for most texts, so tasks settle those pairs themselves
+    and report one for every two components; of longer texts they report every pair that may be near.
+    """
+    long = entered.where(F.col("holders") > LIST).select("value", "own", "doc", "n_shingles")
     long = long.join(component.toDF("doc", "part"), "doc", "left").withColumn("part", F.coalesce("part", "doc"))
-    parts = long.groupBy("value", "part").agg(F.count(F.lit(1)).alias("n"))
-    split = parts.groupBy("value").agg(F.max_by("part", F.struct("n", "part")).alias("largest"), F.count(F.lit(1)).alias("parts"))
+    split = long.groupBy("value").agg(
+        F.min(F.struct("own", "doc")).alias("hub"), (F.min("part") < F.max("part")).alias("open")
+    )
+    members = long.join(split.where("open").select("value", "hub.doc").toDF("value", "hub"), "value")
+    members = written(members.select("hub", "doc", "n_shingles", "part").distinct(), "unjoined")
     # The largest part is one group already: its members only meet the others.
-    members = long.join(split.where("parts > 1").drop("parts"), "value").select(
-        "value", "doc", "n_shingles", "part", (F.col("part") != F.col("largest")).alias("other"),
+    parts = members.groupBy("hub", "part").agg(F.count(F.lit(1)).alias("n"))
+    largest = parts.groupBy("hub").agg(F.max_by("part", F.struct("n", "part")).alias("largest"))
+    banded = members.join(largest, "hub").select(
+        "hub", "doc", "n_shingles", "part", (F.col("part") != F.col("largest")).alias("other"),
         F.floor(F.log("n_shingles") / F.log(F.lit(NEAR_SIZE))).alias("band"),
     )
-    members = written(members, "unjoined")
-    kind = ["value", "other", "band"]
-    sizes = members.groupBy(*kind).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    kind = ["hub", "other", "band"]
+    sizes = banded.groupBy(*kind).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     blocks = sizes.select(*kind, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     named = F.struct("other", "band", "block")
-    left, right = blocks.select("value", named.alias("x")), blocks.select("value", named.alias("y"))
-    meet = left.join(right, "value").where("x <= y and y.other and abs(x.band - y.band) <= 1")
-    sent = meet.select("value", "x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("mine"))
-    dealt = members.join(sizes, kind).withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")))
-    dealt = dealt.select("value", named.alias("mine"), "doc", "n_shingles", "part").join(classes.select("doc", "sketch"), "doc")
-    met = dealt.join(sent, ["value", "mine"]).select(
-        "value", "x", "y", (F.col("mine") == F.col("x")).alias("first"), "doc", "n_shingles", "part", "sketch"
+    left, right = blocks.select("hub", named.alias("x")), blocks.select("hub", named.alias("y"))
+    meet = left.join(right, "hub").where("x <= y and y.other and abs(x.band - y.band) <= 1")
+    sent = meet.select("hub", "x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("mine"))
+    texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    texts = texts.join(members.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"])
+    wide = written(sketched(texts, "doc", "text", WIDE).select("doc", "sketch"), "wide-sketches")
+    dealt = banded.join(sizes, kind).withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")))
+    dealt = dealt.select("hub", named.alias("mine"), "doc", "n_shingles", "part")
+    met = dealt.join(sent, ["hub", "mine"]).join(wide, "doc").select(
+        "hub", "x", "y", (F.col("mine") == F.col("x")).alias("first"), "doc", "n_shingles", "part", "sketch"
     )
 
     def compare(block: pa.Table) -> pa.Table:
-        block = block.combine_chunks()
         first, doc, n, part = (block[c].to_numpy() for c in ("first", "doc", "n_shingles", "part"))
-        sketches = list(_lists(pa.concat_arrays(block["sketch"].chunks)))
-        k = np.array([len(s) for s in sketches])
-        values, column, holders = np.unique(np.concatenate(sketches), return_inverse=True, return_counts=True)
-        shared = holders > 1
-        held = np.zeros((len(doc), int(shared.sum())), np.float32)
-        row = np.repeat(np.arange(len(doc)), k)
-        held[row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]] = 1
         # A block that meets itself has one side only.
         x = np.flatnonzero(first)
         y = x if first.all() else np.flatnonzero(~first)
-        common = held[x] @ held[y].T
-        union = np.minimum(SKETCH, k[x][:, None] + k[y] - common)
-        near = np.minimum(n[x][:, None], n[y]) * NEAR_SIZE >= np.maximum(n[x][:, None], n[y])
-        i, j = np.nonzero(near & (common >= SHARED * union) & (part[x][:, None] != part[y]))
-        a, b = doc[x[i]], doc[y[j]]
+        common = _common(list(_lists(pa.concat_arrays(block["sketch"].chunks))), x, y)
+        longer = np.maximum(n[x][:, None], n[y])
+        # What near-duplicates of these sizes have in common, and how much of it the sketches hold.
+        needed = percent * (n[x][:, None] + n[y]) / (100 + percent) * np.minimum(1, WIDE / longer)
+        whole = longer <= WIDE
+        near = (common >= needed - np.where(whole, 1e-6, WIDE_MARGIN)) & (part[x][:, None] != part[y])
+        i, j = np.nonzero(near & whole)
+        _, one = np.unique(np.sort(np.column_stack([part[x[i]], part[y[j]]]), axis=1), axis=0, return_index=True)
+        more_i, more_j = np.nonzero(near & ~whole)
+        a, b = doc[x[np.append(i[one], more_i)]], doc[y[np.append(j[one], more_j)]]
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
-    return met.groupBy("value", "x", "y").applyInArrow(compare, "a long, b long").distinct()
+    return met.groupBy("hub", "x", "y").applyInArrow(compare, "a long, b long").distinct()
+
+
+def _common(sets: list[np.ndarray], x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """How many values each of the sets numbered ``x`` shares with each of those numbered ``y``."""
+    values, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shared = (holders > 1)[column]
+    column, row = (np.cumsum(holders > 1) - 1)[column[shared]], row[shared]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    out = np.zeros((len(x), len(y)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        here = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        held = np.zeros((len(sets), COLUMNS), np.float32)
+        held[row[here], column[here] - start] = 1
+        out += held[x] @ held[y].T
+    return out
 
 
 def _estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -253,7 +286,7 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     likely = written(_estimated(candidate_pairs(lists), classes), "likely")
     links = written(_confirmed(likely, docs, key, text, percent), "confirmed")
     component = written(connected_components(links), "components")
-    unjoined = written(_estimated(unjoined_pairs(lists, classes, component), classes), "likely")
+    unjoined = written(unjoined_pairs(lists, component, docs, key, text, percent), "likely")
     unjoined = unjoined.join(likely, ["a", "b"], "left_anti")  # those were compared
     if not unjoined.isEmpty():
         more = written(_confirmed(unjoined, docs, key, text, percent), "confirmed")

@@ -192,6 +192,30 @@ def test_copies_that_meet_only_in_crowded_lists(spark):
     assert got == {i: 1000 if i >= 1000 else i - i % 2 for i in texts}
 
 
+@pytest.mark.parametrize("size", [200, 1200])
+def test_alike_texts_that_are_no_copies_make_few_pairs(spark, monkeypatch, size):
+    # Each of 130 texts has another fiftieth of the same base text's words changed, so a tenth of its shingles.
+    base = [f"{w}{i}" for i, w in enumerate(prose(8, size).split(" "))]
+    rng, texts = random.Random(3), []
+    for i in range(130):
+        words = list(base)
+        for k in range(size // 50):
+            words[rng.randrange(size)] = f"other{i}x{k}"
+        texts.append(" ".join(words))
+    rows, write = {}, near_duplicates.written
+
+    def counted(df, name):
+        table = write(df, name)
+        rows[name] = table.count()
+        return table
+
+    monkeypatch.setattr(near_duplicates, "written", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(docs).collect()}
+    assert got == components({i: shingles(t) for i, t in enumerate(texts)})
+    assert rows["likely"] <= 2 * len(texts)  # the last of them: pairs of those that nothing joined
+
+
 def covered(texts: dict[int, str | None], length: int) -> dict[int, bytearray]:
     """Marks each byte inside a string of ``length`` bytes that begins at two places."""
     held = {i: (t or "").encode() for i, t in texts.items()}
