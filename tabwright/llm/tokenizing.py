@@ -11,16 +11,21 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from string import ascii_letters, punctuation
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 #: A vocabulary file in the folder that TOKENIZER_DIR names in every Python process.
 DEFAULT_TOKENIZER = "$TOKENIZER_DIR/word_bpe_49k.json"
 #: Bytes of text encoded at once.
-RUN_BYTES = 8 << 20
-#: Words kept with their ids before the store starts afresh.
+RUN_BYTES = 4 << 20
+#: Words kept with their ids before the store starts afresh.  They stay in a worker's memory after its task.
 STORE_WORDS = 600_000
 #: A character that no ordinary word holds; it marks where one word ends and the next begins.
 MARK = "\x1e"
@@ -46,6 +51,7 @@ class TextEncoder:
         if suffix:
             self._ends = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
             self._ends[[i for word, i in self._tokenizer.get_vocab().items() if word.endswith(suffix)]] = True
+        self._look_at_letters()
         self.by_word = self._mark is not None and all(
             np.array_equal(self._direct([p])[0], np.concatenate(self._direct(p.split()))) for p in _PROBES
         )
@@ -55,8 +61,8 @@ class TextEncoder:
         """The smallest little-endian unsigned type that holds every id."""
         return "<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
-    def _direct(self, texts: list[str]) -> list[np.ndarray]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _direct(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[np.ndarray]:
+        found = (tokenizer or self._tokenizer).encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype=np.uint32) for x in found]
 
     def _learn(self, words: list[str]) -> None:
@@ -65,20 +71,65 @@ class TextEncoder:
         A word of letters alone ends at its only end-of-word id, so such words need no mark
         between them; that halves the work for most words.
         """
-        letters = [w for w in words if self._ends is not None and w.isalpha()]
-        taken = set(letters)
-        self._learn_joined(letters, " ", lambda ids: np.flatnonzero(self._ends[ids]) + 1)
+        # Letters with symbols behind them: both parts are often known, or needed for other words too.
+        ended: dict[str, tuple[str, str]] = {}
+        if self._parts_symbols:
+            for w in words:
+                stem = w.rstrip(punctuation)
+                if len(stem) < len(w) and stem.isalpha():
+                    ended[w] = stem, w[len(stem) :]
+            parts = {part for both in ended.values() for part in both}
+            words = [w for w in parts.union(words) if w not in ended and w not in self._store]
+        plain = [w for w in words if self._plain is not None and w.isascii() and w.isalpha()]
+        if plain:
+            same = {w: w.lower() if self._lowers else w for w in plain}
+            self._learn_joined([w for w in set(same.values()) if w not in self._store], " ", self._word_ends, self._plain)
+            self._store.update([(w, self._store[known]) for w, known in same.items()])
+        taken = set(plain)
+        letters = [w for w in words if self._ends is not None and w not in taken and w.isalpha()]
+        self._learn_joined(letters, " ", self._word_ends)
+        taken.update(letters)
         others = [w for w in words if w not in taken and MARK not in w]
         self._learn_joined(others, f" {MARK} ", lambda ids: np.flatnonzero(np.append(ids, self._mark) == self._mark))
         odd = [w for w in words if MARK in w]
         if odd:
             self._keep(odd, self._direct(odd))
+        self._store.update([(w, self._store[stem] + self._store[tail]) for w, (stem, tail) in ended.items()])
+
+    def _word_ends(self, ids: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(self._ends[ids]) + 1
 
-    def _learn_joined(self, words: list[str], between: str, ends_of: Callable[[np.ndarray], np.ndarray]) -> None:
+    def _look_at_letters(self) -> None:
+        """Find out what the tokenizer does to ASCII letters before its model sees them.
+
+        If that is at most lower-casing, words of such letters go to the model without the other
+        steps.  If letters are always parted from symbols behind them, each part is encoded alone.
+        """
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        whole = self._tokenizer
+        self._plain, self._lowers, self._parts_symbols = None, False, False
+        added = [t.content for t in whole.get_added_tokens_decoder().values()]
+        if whole.pre_tokenizer is None or any(t.rstrip(punctuation).isalpha() or not t.strip(punctuation) for t in added):
+            return  # an added token could be part of such a word
+
+        def pieces(text: str) -> list[str]:
+            return [piece for piece, _ in whole.pre_tokenizer.pre_tokenize_str(text)]
+
+        seen = whole.normalizer.normalize_str(ascii_letters) if whole.normalizer else ascii_letters
+        self._parts_symbols = all(pieces(f"ab{c}") == ["ab", c] for c in punctuation)
+        if self._ends is not None and seen in (ascii_letters, ascii_letters.lower()) and pieces(seen) == [seen]:
+            self._lowers = seen != ascii_letters
+            self._plain = Tokenizer(whole.model)
+            self._plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+
+    def _learn_joined(
+        self, words: list[str], between: str, ends_of: Callable[[np.ndarray], np.ndarray], tokenizer: Tokenizer | None = None
+    ) -> None:
         skipped = 0 if between == " " else 1
         for i in range(0, len(words), 500):
             group = words[i : i + 500]
-            ids = self._direct([between.join(group)])[0]
+            ids = self._direct([between.join(group)], tokenizer)[0]
             ends = ends_of(ids)
             if len(ends) == len(group):
                 starts = np.append(0, ends[:-1] + skipped)

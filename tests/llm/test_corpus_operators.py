@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tabwright.llm import decontamination, language_id, main_text, near_duplicates, nearest, packing, quality
 from tabwright.llm import repeated_passages, token_counts, token_shards
-from tabwright.llm.tokenizing import DEFAULT_TOKENIZER
+from tabwright.llm.tokenizing import DEFAULT_TOKENIZER, TextEncoder
 from tabwright.session import fresh_path
 
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "tu", "re") for b in ("n", "s", "rt") for c in ("a", "o", "um", "")]
@@ -60,6 +60,16 @@ def crc(ids: list[int]) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
+def test_words_with_symbols_and_capitals_keep_their_ids():
+    import pyarrow as pa
+
+    encoder = TextEncoder(DEFAULT_TOKENIZER)
+    texts = ["Don't STOP'S !!'s it's' x'' we'll. 'll. ab_ _ab a1. A.b", "<|endoftext|> a<|endoftext|>. <| |>", "\u0130stanbul. \u03a3\u0391\u03a3. Stra\u00dfe!? e\u0301. \ufb01n"]
+    plain = Tokenizer.from_file(os.path.expandvars(DEFAULT_TOKENIZER))
+    want = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in encoder.ids(pa.array(texts))] == want
+
+
 def test_token_counts(docs, ids):
     got = {r.doc_id: (r.n_bytes, r.n_tokens, r.over_limit) for r in token_counts.count_tokens(docs).collect()}
     assert got == {i: (len((t or "").encode()), len(ids[i]), len(ids[i]) > 2048) for i, t in TEXTS.items()}
