@@ -2,14 +2,16 @@
 
 Where a tokenizer drops white space and never merges across it, a text's ids are the ids of its
 white-space separated words in a row.  ``TextEncoder`` then encodes each distinct word once,
-many words per call, and puts texts together from the results.  For any other tokenizer it
-encodes whole texts.  Either way the ids are those that the tokenizers library gives.
+many words per call, and puts texts together from the results.  Words and ids stay in Arrow and
+NumPy arrays throughout, which takes a few bytes per id and no Python loop over words.  For any
+other tokenizer it encodes whole texts.  Either way the ids are those that the tokenizers library
+gives.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from string import ascii_letters, punctuation
 from typing import TYPE_CHECKING
@@ -25,8 +27,10 @@ if TYPE_CHECKING:
 DEFAULT_TOKENIZER = "$TOKENIZER_DIR/word_bpe_49k.json"
 #: Bytes of text encoded at once.
 RUN_BYTES = 4 << 20
-#: Words kept with their ids before the store starts afresh.  They stay in a worker's memory after its task.
+#: Words and parts of words kept with their ids before the store starts afresh; a worker keeps them after its task.
 STORE_WORDS = 600_000
+#: Words encoded in one call.
+CALL_WORDS = 500
 #: A character that no ordinary word holds; it marks where one word ends and the next begins.
 MARK = "\x1e"
 #: Texts that show whether white space is dropped and never merged across.
@@ -43,7 +47,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(os.path.expandvars(path))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._store: dict[str, bytes] = {}
+        self._forget()
         mark = self._direct([MARK])[0]
         self._mark = int(mark[0]) if len(mark) == 1 else None
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
@@ -65,39 +69,51 @@ class TextEncoder:
         found = (tokenizer or self._tokenizer).encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype=np.uint32) for x in found]
 
-    def _learn(self, words: list[str]) -> None:
-        """Store the ids of ``words``, encoded many to a call.
+    def _forget(self) -> None:
+        """Start the store afresh: words, their ids end to end, and where each word's ids begin and end."""
+        self._known = pa.array([], pa.large_string())
+        self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Store ``words`` with their ids and tell in which order.
 
         A word of letters alone ends at its only end-of-word id, so such words need no mark
         between them; that halves the work for most words.
         """
-        # Letters with symbols behind them: both parts are often known, or needed for other words too.
-        ended: dict[str, tuple[str, str]] = {}
-        if self._parts_symbols:
-            for w in words:
-                stem = w.rstrip(punctuation)
-                if len(stem) < len(w) and stem.isalpha():
-                    ended[w] = stem, w[len(stem) :]
-            parts = {part for both in ended.values() for part in both}
-            words = [w for w in parts.union(words) if w not in ended and w not in self._store]
-        plain = [w for w in words if self._plain is not None and w.isascii() and w.isalpha()]
-        if plain:
-            same = {w: w.lower() if self._lowers else w for w in plain}
-            self._learn_joined([w for w in set(same.values()) if w not in self._store], " ", self._word_ends, self._plain)
-            self._store.update([(w, self._store[known]) for w, known in same.items()])
-        taken = set(plain)
-        letters = [w for w in words if self._ends is not None and w not in taken and w.isalpha()]
-        self._learn_joined(letters, " ", self._word_ends)
-        taken.update(letters)
-        others = [w for w in words if w not in taken and MARK not in w]
-        self._learn_joined(others, f" {MARK} ", lambda ids: np.flatnonzero(np.append(ids, self._mark) == self._mark))
-        odd = [w for w in words if MARK in w]
-        if odd:
-            self._keep(odd, self._direct(odd))
-        self._store.update([(w, self._store[stem] + self._store[tail]) for w, (stem, tail) in ended.items()])
-
-    def _word_ends(self, ids: np.ndarray) -> np.ndarray:
-        return np.flatnonzero(self._ends[ids]) + 1
+        kinds = [(pc.invert(pc.match_substring(words, MARK)), f" {MARK} ", self._tokenizer)]
+        if self._ends is not None:
+            kinds.insert(0, (pc.utf8_is_alpha(words), " ", self._tokenizer))
+        if self._plain is not None:
+            kinds.insert(0, (_ascii_letters(words), " ", self._plain))
+        left, order, found = np.ones(len(words), bool), [], []
+        for fitting, between, tokenizer in kinds:
+            taken = np.flatnonzero(left & fitting.to_numpy(zero_copy_only=False))
+            left[taken] = False
+            order.append(taken)
+            group = words.take(pa.array(taken))
+            found += [self._joined_ids(group.slice(i, CALL_WORDS), between, tokenizer) for i in range(0, len(group), CALL_WORDS)]
+        order.append(np.flatnonzero(left))
+        found.append(self._each_ids(words.take(pa.array(order[-1]))))
+        order = np.concatenate(order)
+        self._known = pa.concat_arrays([self._known, words.take(pa.array(order))])
+        self._ids = np.concatenate([self._ids, *(ids for ids, _ in found)])
+        self._bounds = np.append(self._bounds, self._bounds[-1] + np.cumsum(np.concatenate([sizes for _, sizes in found])))
+        return order
+
+    def _joined_ids(self, words: pa.Array, between: str, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``words`` end to end and how many each has, from one call."""
+        ids = self._direct([between.join(words.to_pylist())], tokenizer)[0]
+        if between == " ":
+            sizes = np.diff(np.flatnonzero(self._ends[ids]), prepend=-1)
+        else:
+            marks = ids == self._mark
+            sizes = np.diff(np.flatnonzero(np.append(marks, True)), prepend=-1) - 1
+            ids = ids[~marks]
+        return (ids, sizes) if len(sizes) == len(words) else self._each_ids(words)  # some word holds such an id itself
+
+    def _each_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = self._direct(words.to_pylist())
+        return np.concatenate([np.zeros(0, np.uint32), *ids]), np.array([len(x) for x in ids], np.int64)
 
     def _look_at_letters(self) -> None:
         """Find out what the tokenizer does to ASCII letters before its model sees them.
@@ -123,36 +139,39 @@ class TextEncoder:
             self._plain = Tokenizer(whole.model)
             self._plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
 
-    def _learn_joined(
-        self, words: list[str], between: str, ends_of: Callable[[np.ndarray], np.ndarray], tokenizer: Tokenizer | None = None
-    ) -> None:
-        skipped = 0 if between == " " else 1
-        for i in range(0, len(words), 500):
-            group = words[i : i + 500]
-            ids = self._direct([between.join(group)], tokenizer)[0]
-            ends = ends_of(ids)
-            if len(ends) == len(group):
-                starts = np.append(0, ends[:-1] + skipped)
-                self._keep(group, [ids[a:b] for a, b in zip(starts, ends, strict=True)])
-            else:  # some word holds such an id itself
-                self._keep(group, self._direct(group))
-
-    def _keep(self, words: list[str], ids: list[np.ndarray]) -> None:
-        self._store.update(zip(words, (x.tobytes() for x in ids), strict=True))
-
-    def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Per text where its words start, per word the number of its distinct form, and their ids."""
+    def _parts(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """What of each word is encoded alone: letters and the symbols behind them, or the whole word and nothing."""
+        tails = pa.repeat(pa.scalar("", words.type), len(words))
+        if self._parts_symbols:
+            # Both parts are often known, or needed for other words too.
+            stems, symbols = pc.ascii_rtrim(words, punctuation), pc.ascii_ltrim(words, ascii_letters)
+            whole = pc.equal(pc.add(pc.binary_length(stems), pc.binary_length(symbols)), pc.binary_length(words))
+            parted = pc.and_(whole, _ascii_letters(stems))
+            words, tails = pc.if_else(parted, stems, words), pc.if_else(parted, symbols, tails)
+        if self._plain is not None and self._lowers:
+            words = pc.if_else(_ascii_letters(words), pc.ascii_lower(words), words)
+        return words, tails
+
+    def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Per text where its words start, per word the number of its distinct form, and the forms' ids
+        end to end with their bounds."""
         flat = texts
         for space in "\n\t\r":
             flat = pc.replace_substring(flat, space, " ")
         split = pc.split_pattern(flat, " ")
         offsets = split.offsets.to_numpy()
         coded = split.flatten().dictionary_encode()
-        forms = coded.dictionary.to_pylist()
-        if len(self._store) > STORE_WORDS:
-            self._store.clear()
-        self._learn([w for w in forms if w not in self._store])
-        return offsets - offsets[0], coded.indices.to_numpy(), [self._store[w] for w in forms]
+        if len(self._known) > STORE_WORDS:
+            self._forget()
+        parts = pa.concat_arrays(self._parts(coded.dictionary)).dictionary_encode()
+        place = pc.fill_null(pc.index_in(parts.dictionary, value_set=self._known), -1).to_numpy().copy()
+        new = np.flatnonzero(place < 0)
+        if len(new):
+            known = len(self._known)
+            place[new[self._learn(parts.dictionary.take(pa.array(new)))]] = np.arange(known, known + len(new))
+        both = place[parts.indices.to_numpy()].reshape(2, -1).T.ravel()
+        ids, bounds = _picked(self._ids, self._bounds, both)
+        return offsets - offsets[0], coded.indices.to_numpy(), ids, bounds[::2]
 
     def _runs(self, texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         """Texts in runs of even bytes, each with its first row.
@@ -175,6 +194,7 @@ class TextEncoder:
                 yield row, pa.array([text[at:cut]])
                 at = cut
             row += 1
+        pa.default_memory_pool().release_unused()  # a worker process stays after its task
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text; null counts as empty."""
@@ -182,9 +202,8 @@ class TextEncoder:
         out = np.zeros(len(texts), dtype=np.int64)
         for row, run in self._runs(texts):
             if self.by_word:
-                offsets, codes, ids = self._words(run)
-                sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-                ends = np.append(0, np.cumsum(sizes[codes]))
+                offsets, codes, _, bounds = self._words(run)
+                ends = np.append(0, np.cumsum(np.diff(bounds)[codes]))
                 out[row : row + len(run)] += ends[offsets[1:]] - ends[offsets[:-1]]
             else:
                 found = self._tokenizer.encode_batch_fast(run.to_pylist(), add_special_tokens=False)
@@ -212,15 +231,22 @@ class TextEncoder:
     def _run_ids(self, run: pa.Array) -> list[np.ndarray]:
         if not self.by_word:
             return self._direct(run.to_pylist())
-        offsets, codes, ids = self._words(run)
-        flat = np.frombuffer(b"".join(ids), dtype=np.uint32)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        starts = np.cumsum(sizes) - sizes
-        taken = sizes[codes]
-        ends = np.append(0, np.cumsum(taken))
-        picked = flat[np.repeat(starts[codes] - ends[:-1], taken) + np.arange(ends[-1])]
+        offsets, codes, ids, bounds = self._words(run)
+        ids, ends = _picked(ids, bounds, codes)
         bounds = ends[offsets]
-        return [picked[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        return [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
+def _ascii_letters(words: pa.Array) -> pa.Array:
+    """Whether each word is made of ASCII letters alone."""
+    return pc.and_(pc.string_is_ascii(words), pc.ascii_is_alpha(words))
+
+
+def _picked(ids: np.ndarray, bounds: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the given entries end to end, and their bounds; entry i has ids[bounds[i]:bounds[i+1]]."""
+    sizes = np.diff(bounds)[entries]
+    ends = np.append(0, np.cumsum(sizes))
+    return ids[np.repeat(bounds[entries] - ends[:-1], sizes) + np.arange(ends[-1])], ends
 
 
 @lru_cache(maxsize=2)

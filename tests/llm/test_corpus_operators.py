@@ -70,6 +70,22 @@ def test_words_with_symbols_and_capitals_keep_their_ids():
     assert [ids.tolist() for ids in encoder.ids(pa.array(texts))] == want
 
 
+def test_an_encoder_keeps_few_bytes_for_each_word():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    encoder = TextEncoder(DEFAULT_TOKENIZER)
+    letters = np.random.default_rng(1).integers(97, 123, (40_000, 8), np.uint8)
+    texts = pa.array([" ".join(bytes(word).decode() for word in letters)])
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    encoder.lengths(texts)
+    kept = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert kept < 80 * len(letters)
+
+
 def test_token_counts(docs, ids):
     got = {r.doc_id: (r.n_bytes, r.n_tokens, r.over_limit) for r in token_counts.count_tokens(docs).collect()}
     assert got == {i: (len((t or "").encode()), len(ids[i]), len(ids[i]) > 2048) for i, t in TEXTS.items()}
