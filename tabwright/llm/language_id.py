@@ -81,9 +81,8 @@ def profiles(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def fit_machine(x: np.ndarray, positive: np.ndarray, penalty: float = 1e-4, steps: int = 120) -> np.ndarray:
-    """Weights (the last one the intercept) of a linear support vector machine with squared hinge
-    loss, both sides weighted alike, by accelerated gradient descent."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+    """Weights of a linear support vector machine with squared hinge loss, both sides weighted alike,
+    by accelerated gradient descent.  The last column of ``x`` is all ones: its weight is the intercept."""
     sign = np.where(positive, 1.0, -1.0).astype(np.float32)
     share = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum())).astype(np.float32)
     w = np.zeros(x.shape[1], np.float32)
@@ -108,6 +107,7 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, x: np.ndarray, labels: np.ndarray) -> LanguageModel:
+        """Fit on profiles that have a column of ones behind them."""
         languages = sorted(set(labels))
         family = np.array([family_of(x) for x in labels])
         names = sorted(set(family))
@@ -195,20 +195,30 @@ def fit_languages(
     if not len(found):
         return None
     labels = np.array(found["lang"].to_pylist())
-    x = np.frombuffer(b"".join(found["profile"].to_pylist()), np.float16).reshape(-1, BUCKETS)
-    del found  # only one copy of the profiles stays beside the one that the machines are fitted on
-    if not reject_unknown:
-        return LanguageModel.fit(x.astype(np.float32), labels)
-    # Every fifth example of each language, so that none is left without examples to learn from.
-    order = np.argsort(labels, kind="stable")
-    place = np.empty(len(labels), int)
-    place[order] = np.arange(len(labels)) - np.searchsorted(labels[order], labels[order])
-    aside = place % 5 == 4
-    model = LanguageModel.fit(x[~aside].astype(np.float32), labels[~aside])
-    model.set_least_margins(x[aside].astype(np.float32), labels[aside])
+    aside = np.zeros(len(labels), bool)
+    if reject_unknown:
+        # Every fifth example of each language, so that none is left without examples to learn from.
+        order = np.argsort(labels, kind="stable")
+        place = np.empty(len(labels), int)
+        place[order] = np.arange(len(labels)) - np.searchsorted(labels[order], labels[order])
+        aside = place % 5 == 4
+    examples, unseen = _stacked(found["profile"], ~aside, ones=1), _stacked(found["profile"], aside)
+    del found  # the driver holds each profile once while the machines are fitted
+    model = LanguageModel.fit(examples, labels[~aside])
+    del examples
+    if reject_unknown:
+        model.set_least_margins(unseen, labels[aside])
     return model
 
 
+def _stacked(found: pa.ChunkedArray, chosen: np.ndarray, ones: int = 0) -> np.ndarray:
+    """The chosen profiles as rows of one matrix, with so many columns of ones behind them."""
+    out = np.ones((np.count_nonzero(chosen), BUCKETS + ones), np.float32)
+    for row, i in zip(out, np.flatnonzero(chosen).tolist(), strict=True):
+        row[:BUCKETS] = np.frombuffer(found[i].as_buffer(), np.float16)
+    return out
+
+
 def has_letters(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 

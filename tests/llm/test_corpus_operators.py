@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -386,6 +387,17 @@ def test_languages_are_told_apart(spark):
     assert language_id.fit_languages(docs.limit(0)) is None
 
 
+def test_fitting_languages_holds_each_example_once(spark):
+    own = {"sv": "inte vad mycket och jag", "fi": "ja ettei hyvin talossa"}
+    rows = [(i, f"{own[lang]} {prose(i, 5)}", lang) for i in range(2000) for lang in [("sv", "fi")[i % 2]]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    tracemalloc.start()
+    model = language_id.fit_languages(docs, reject_unknown=True)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert model.languages == ["fi", "sv"] and peak < 1.75 * len(rows) * language_id.BUCKETS * 4
+
+
 def test_the_corpus_keeps_only_languages_it_knows(spark):
     # Invented languages: two of one family, one of another, and letters that belong to none.
     own = {"da": "ikke hvad meget og jeg", "sv": "inte vad mycket och jag", "fi": "ja ettei hyvin talossa"}
