@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import PredictionModel, Predictor
+from pyspark.ml import PipelineModel, PredictionModel, Predictor
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -123,22 +124,68 @@ def holdout_drift_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- other learners ----------------------------------------------------------------------------
 
-TREES: dict[str, Callable[[], Predictor]] = {
-    "decision_tree": lambda: DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=20, seed=1),
-    "random_forest": lambda: RandomForestClassifier(numTrees=20, maxDepth=6, minInstancesPerNode=10, seed=1),
-    "gradient_boosting": lambda: GBTClassifier(maxIter=10, maxDepth=4, minInstancesPerNode=20, seed=1),
+#: Steps into which the trees cut the values of a feature, the learners' own default.
+STEPS = 32
+
+
+def _share(least: int, rows: float) -> float:
+    """The share of ``rows`` that ``least`` rows are; half a row less, so that rounding never costs one."""
+    return min((least - 0.5) / max(rows, 1), 0.499)
+
+
+#: Each kind of trees for a number of training rows, of which a leaf keeps at least 20 or 10.
+TREES: dict[str, Callable[[float], Predictor]] = {
+    "decision_tree": lambda n: DecisionTreeClassifier(maxDepth=6, minWeightFractionPerNode=_share(20, n), weightCol="rows", seed=1),
+    "random_forest": lambda n: RandomForestClassifier(
+        numTrees=20, maxDepth=6, minWeightFractionPerNode=_share(10, n), weightCol="rows", seed=1
+    ),
+    "gradient_boosting": lambda n: GBTClassifier(
+        maxIter=10, maxDepth=4, minWeightFractionPerNode=_share(20, n), weightCol="rows", seed=1
+    ),
 }
 
 
-def _right(model: PredictionModel, rows: DataFrame) -> DataFrame:
-    return accuracy(model.transform(rows), "label", "prediction")
+def value_steps(df: DataFrame, columns: list[str]) -> Bucketizer:
+    """Cuts each column into at most ``STEPS`` steps with about as many rows each.
+
+    A column with few values gets a step for each; only values rarer than a thousandth may share one.
+    """
+    splits = []
+    for values in df.approxQuantile(columns, [k / 1000 for k in range(1001)], 0.0001):
+        starts = sorted(set(values))
+        if len(starts) > STEPS:
+            starts = sorted({values[k * 1000 // STEPS] for k in range(STEPS)})
+        inner = [v for v in starts[1:] if math.isfinite(v)] or [0.0]
+        splits.append([-math.inf, *inner, math.inf])
+    return Bucketizer(splitsArray=splits, inputCols=columns, outputCols=[f"{c}_step" for c in columns])
+
+
+def counted(df: DataFrame, steps: Bucketizer, by: list[str]) -> DataFrame:
+    """``by``, the steps as ``features``, and how many ``rows`` are alike in all of them.
+
+    Trees can't tell such rows apart, so they learn the same from their number.
+    """
+    alike = steps.transform(df).groupBy(*by, *steps.getOutputCols()).agg(F.count(F.lit(1)).cast("double").alias("rows"))
+    return _vector(steps).transform(alike).select(*by, "features", "rows")
+
+
+def _vector(steps: Bucketizer) -> VectorAssembler:
+    return VectorAssembler(inputCols=steps.getOutputCols(), outputCol="features")
+
+
+def _right(model: PredictionModel, alike: DataFrame) -> tuple[int, float | None]:
+    """Number of rows, and the share of them whose label the model predicts."""
+    right = F.sum(F.when(F.col("prediction") == F.col("label"), F.col("rows")).otherwise(0.0))
+    n, k = model.transform(alike).agg(F.sum("rows"), right).first()
+    return int(n or 0), k / n if n else None
 
 
 def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validated and hold-out accuracy of the logistic regression and of three kinds of trees.
 
     The best by cross-validation is chosen and saved; hold-out labels play no part in that.  Trees
-    learn from the assembled features, persisted once for all folds.
+    learn from the assembled features in steps.  Rows that are alike in them are counted once for
+    all fits, so the trees' work depends on how varied the passengers are, not on their number.
     """
     out = fresh_path(spark, "compare_classifiers")
     run = modeling.tune(spark, folder)
@@ -147,17 +194,21 @@ def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     judged = accuracy(modeling.judged_passengers(run, holdout_passengers(spark, folder), labels), "Survived", "prediction").first()
     found = {"logistic": (run.tuning.mean_accuracy[run.chosen], judged["rows"], judged["accuracy"])}
 
-    vector = array_to_vector(run.features.features_expr()).alias("features")
-    train = modeling.training_rows(spark, folder).select(F.col("Survived").cast("double").alias("label"), "fold", vector)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    holdout = modeling.scoring_rows(spark, folder).join(current_labels(labels).select(KEY, "Survived"), KEY)
-    holdout = holdout.select(F.col("Survived").cast("double").alias("label"), vector).persist(StorageLevel.MEMORY_AND_DISK)
+    slots = [f"slot{i}" for i in range(run.features.width)]
+    inputs = [F.col("Survived").cast("double").alias("label"), *(e.alias(c) for e, c in zip(run.features.slot_exprs(), slots, strict=True))]
+    rows = modeling.training_rows(spark, folder).select("fold", *inputs)
+    steps = value_steps(rows, slots)
+    train = counted(rows, steps, ["label", "fold"]).persist(StorageLevel.MEMORY_AND_DISK)
+    holdout = modeling.scoring_rows(spark, folder).join(current_labels(labels).select(KEY, "Survived"), KEY).select(*inputs)
+    holdout = counted(holdout, steps, ["label"]).persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = {r["fold"]: r["n"] for r in train.groupBy("fold").agg(F.sum("rows").alias("n")).collect()}
 
     def fit(kind: str, fold: int | None) -> PredictionModel:
-        return TREES[kind]().fit(train if fold is None else train.where(F.col("fold") != fold))
+        learner = TREES[kind](sum(n for f, n in sizes.items() if f != fold))
+        return learner.fit(train if fold is None else train.where(F.col("fold") != fold))
 
     def fold_accuracy(kind: str, fold: int) -> float | None:
-        return _right(fit(kind, fold), train.where(F.col("fold") == fold)).first()["accuracy"]
+        return _right(fit(kind, fold), train.where(F.col("fold") == fold))[1]
 
     jobs = [(kind, fold) for kind in TREES for fold in modeling.FOLDS]
     with ThreadPoolExecutor(4) as pool:  # each fit caches its own binned rows while it runs
@@ -165,13 +216,15 @@ def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
         models = dict(zip(TREES, pool.map(lambda kind: fit(kind, None), TREES)))
     for kind, model in models.items():
         folds = [a for f in modeling.FOLDS if (a := scores[kind, f]) is not None]
-        on_holdout = _right(model, holdout).first()
-        found[kind] = (sum(folds) / len(folds), on_holdout["rows"], on_holdout["accuracy"])
+        found[kind] = (sum(folds) / len(folds), *_right(model, holdout))
     train.unpersist()
     holdout.unpersist()
 
     best = max(found, key=lambda kind: found[kind][0])  # the first of equals
     run.features.save(spark, f"{out}/feature_stages")
-    (run.model.save(spark, f"{out}/{best}") if best == "logistic" else models[best].save(f"{out}/{best}"))
-    rows = [(kind, float(cv), n, None if a is None else float(a), kind == best) for kind, (cv, n, a) in found.items()]
-    return spark.createDataFrame(rows, "model string, cv_accuracy double, holdout_rows long, holdout_accuracy double, chosen boolean")
+    if best == "logistic":
+        run.model.save(spark, f"{out}/{best}")
+    else:
+        PipelineModel([steps, _vector(steps), models[best]]).save(f"{out}/{best}")
+    table = [(kind, float(cv), n, None if a is None else float(a), kind == best) for kind, (cv, n, a) in found.items()]
+    return spark.createDataFrame(table, "model string, cv_accuracy double, holdout_rows long, holdout_accuracy double, chosen boolean")

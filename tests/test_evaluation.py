@@ -102,3 +102,13 @@ def test_classifiers(spark, tiny):
         assert r.holdout_rows == count
         if r.model != "logistic":
             assert r.cv_accuracy > sum(folds) / len(folds) - 0.05 and r.holdout_accuracy > accuracy - 0.05
+
+
+def test_rows_that_trees_cannot_tell_apart_are_counted_once(spark):
+    """Many rows with ever new numbers become few, and none is lost."""
+    df = spark.range(50_000).selectExpr("CAST(id % 2 AS DOUBLE) AS label", "CAST(id % 7 AS DOUBLE) AS few", "CAST(id AS DOUBLE) AS many")
+    steps = evaluation.value_steps(df, ["few", "many"])
+    few, many = steps.getSplitsArray()
+    assert few[1:-1] == [1.0, 2.0, 3.0, 4.0, 5.0, 6.0] and len(many) == evaluation.STEPS + 1
+    alike = evaluation.counted(df, steps, ["label"]).collect()
+    assert sum(r.rows for r in alike) == 50_000 and len(alike) == 2 * 7 * evaluation.STEPS
